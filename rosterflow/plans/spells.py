@@ -306,3 +306,48 @@ FINAL_PERMISSION_CODE_SQL = f"SELECT local_student_id, ppc_final FROM ({SPELL_JO
 
 WRITE_CSV_EXTRACT_SQL = "SELECT " + ", ".join(
     f"coalesce({c}, '') AS {c}" for c in SPELL_JOB_COLUMNS) + f" FROM ({SPELL_JOB_SQL})"
+
+_EACH_SQL = f"""la AS (SELECT line_no, source_file, file_modified, {_TOKENED} FROM spell_deliveries),
+fa AS (SELECT *, last_value(race IGNORE NULLS) OVER (PARTITION BY source_file ORDER BY line_no
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS race_f FROM la),
+la2 AS (SELECT * EXCLUDE (race, race_f), race_f AS race FROM fa),
+cura AS (SELECT source_file, local_student_id, end_date AS spell_end, years_in_us_schools AS spell_yuss,
+  elp_designation AS spell_designation, parent_permission_code AS spell_ppc
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_file, local_student_id
+        ORDER BY end_date IS NULL DESC, end_date DESC, line_no DESC) AS rn FROM la2 WHERE start_date IS NOT NULL)
+  WHERE rn = 1),
+firsta AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, local_student_id
+    ORDER BY start_date IS NULL, line_no) AS rn FROM la2) WHERE rn = 1),
+smaxa AS (SELECT source_file, local_student_id, max(start_date) AS spell_start_max FROM la2 GROUP BY ALL),
+ja AS (SELECT firsta.source_file, firsta.file_modified, firsta.local_student_id, race, start_date, end_date,
+        years_in_us_schools, elp_designation, parent_permission_code, smaxa.spell_start_max, cura.spell_end,
+        cura.spell_yuss, cura.spell_designation, cura.spell_ppc
+      FROM firsta JOIN smaxa USING (source_file, local_student_id)
+      LEFT JOIN cura USING (source_file, local_student_id)),
+sa AS (SELECT *, {_SPELL_STATUS_CASE} AS spell_status FROM ja),
+each AS (SELECT *, CASE WHEN spell_status IN ('Monitored_Year_1', 'Monitored_Year_2', 'Monitored_Year_3',
+  'Monitored_Year_4', 'Fully_Exited') THEN ' ' ELSE spell_ppc END AS ppc_final FROM sa),
+files AS (SELECT source_file, row_number() OVER (ORDER BY file_modified, source_file) AS delivery_no
+  FROM (SELECT DISTINCT source_file, file_modified FROM spell_deliveries)),
+ranked AS (SELECT each.*, files.delivery_no FROM each JOIN files USING (source_file))"""
+
+SPELL_STATUS_UPSERT_SQL = f"""WITH {_EACH_SQL}
+SELECT {', '.join(SPELL_JOB_COLUMNS)}, source_file FROM (SELECT *, row_number() OVER (
+  PARTITION BY local_student_id ORDER BY delivery_no DESC) AS rn FROM ranked) WHERE rn = 1"""
+
+STATUS_CHANGE_BETWEEN_DELIVERIES_SQL = f"""WITH {_EACH_SQL}
+SELECT a.source_file AS file_from, b.source_file AS file_to, a.local_student_id, a.spell_status AS status_from,
+  b.spell_status AS status_to
+FROM ranked a JOIN ranked b ON a.local_student_id = b.local_student_id AND b.delivery_no = a.delivery_no + 1
+WHERE a.spell_status IS DISTINCT FROM b.spell_status"""
+
+SPELL_STATUS_HISTORY_SQL = f"""WITH {_EACH_SQL},
+marks AS (SELECT *, CASE WHEN lag(delivery_no) OVER w IS NULL OR lag(spell_status) OVER w IS DISTINCT FROM spell_status
+  THEN 1 ELSE 0 END AS new_period FROM ranked WINDOW w AS (PARTITION BY local_student_id ORDER BY delivery_no)),
+periods AS (SELECT *, sum(new_period) OVER (PARTITION BY local_student_id ORDER BY delivery_no
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period FROM marks),
+g AS (SELECT local_student_id, period, arg_min(file_modified, delivery_no) AS valid_from,
+  arg_min_null(spell_status, delivery_no) AS spell_status FROM periods GROUP BY ALL)
+SELECT local_student_id, valid_from, spell_status,
+  lead(valid_from) OVER (PARTITION BY local_student_id ORDER BY period) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY local_student_id ORDER BY period) IS NULL AS is_current FROM g"""
