@@ -42,6 +42,66 @@ def duplicate_pairs(registry: DataFrame) -> DataFrame:
             .select("student_id_a", "student_id_b", "birth_date"))
 
 
+@pandas_udf(StringType())
+def _letters_key(names: pd.Series) -> pd.Series:
+    def fold(s):
+        if s is None:
+            return None
+        plain = unicodedata.normalize("NFKD", s.strip().lower())
+        return "".join(ch for ch in plain if ch.isalnum())
+    return names.map(fold)
+
+
+def letters_key(c: Column) -> Column:
+    """Lower-case letters and digits only, accents removed (compatibility decomposition)."""
+    return _letters_key(c)
+
+
+# Blocking keys for fuzzy matching: each pass joins records that share the
+# birth date and one phonetic or prefix key, so every block stays small.
+FUZZY_MIN_SIMILARITY = 0.75
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    longest = F.greatest(F.length(a), F.length(b))
+    return F.when(longest > 0, 1 - F.levenshtein(a, b) / longest)
+
+
+def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARITY) -> DataFrame:
+    """Likely duplicate records despite misspelt, re-spaced, re-accented or swapped names.
+
+    Candidates share the birth date and at least one blocking key (sound of
+    the family name, sound of the given name, or the first three letters of
+    both); they are then scored by edit-distance similarity of the folded
+    full name, the better of the two name orders.
+    """
+    keyed = (registry.where(F.col("birth_date").isNotNull())
+             .select("student_id", "birth_date", letters_key(F.col("given_name")).alias("g"),
+                     letters_key(F.col("family_name")).alias("f"))
+             .withColumn("full", F.concat_ws(" ", "g", "f"))
+             .withColumn("swapped", F.concat_ws(" ", "f", "g"))
+             .checkpoint(eager=True))
+    blocks = [F.soundex("f"), F.soundex("g"), F.concat(F.substring("f", 1, 3), F.lit("|"), F.substring("g", 1, 3))]
+    candidates = None
+    for n, block in enumerate(blocks):
+        side = keyed.select("student_id", "birth_date", block.alias("_block"))
+        a = side.withColumnRenamed("student_id", "student_id_a")
+        b = side.withColumnRenamed("student_id", "student_id_b")
+        pairs = (a.join(b, ["birth_date", "_block"]).where(F.col("student_id_a") < F.col("student_id_b"))
+                 .select("student_id_a", "student_id_b", "birth_date"))
+        candidates = pairs if candidates is None else candidates.unionByName(pairs)
+    candidates = candidates.distinct()
+    left = keyed.select(F.col("student_id").alias("student_id_a"), F.col("full").alias("_fa"),
+                        F.col("swapped").alias("_sa"))
+    right = keyed.select(F.col("student_id").alias("student_id_b"), F.col("full").alias("_fb"))
+    scored = candidates.join(left, "student_id_a").join(right, "student_id_b")
+    similarity = F.greatest(_similarity(F.col("_fa"), F.col("_fb")), _similarity(F.col("_sa"), F.col("_fb")))
+    return (scored.withColumn("similarity", similarity.cast("double"))
+            .where(F.col("similarity") >= min_similarity)
+            .withColumn("exact", F.col("_fa") == F.col("_fb"))
+            .select("student_id_a", "student_id_b", "birth_date", "similarity", "exact"))
+
+
 def reassign_moves(tickets: DataFrame) -> DataFrame:
     """Each student's move: the target of its latest reassignment ticket."""
     t = tickets.where((F.col("kind") == "reassign") & F.col("to_student_id").isNotNull())
@@ -56,6 +116,10 @@ def duplicate_student_candidates(spark: SparkSession, tables_dir: str) -> DataFr
     return duplicate_pairs(read_table(spark, tables_dir, "student_registry"))
 
 
+def fuzzy_duplicate_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fuzzy_pairs(read_table(spark, tables_dir, "student_registry"))
+
+
 def student_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = duplicate_pairs(read_table(spark, tables_dir, "student_registry")).select(
         F.col("student_id_a").alias("src"), F.col("student_id_b").alias("dst"))
