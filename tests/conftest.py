@@ -45,5 +45,7 @@ def sf0001(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    inside = os.path.join(data_root, "odd")
+    beside = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    return inside if os.path.isdir(inside) else beside
