@@ -69,22 +69,32 @@ def forward_fill(df: DataFrame, value: str, order: Sequence[Column], within: Seq
     """
     name = name or value
     within = list(within)
-    seq = sequence_rows(df, order, partitions).checkpoint(eager=True)
+    n = partitions or _partitions(df)
+    seq = sequence_rows(df, order, n).checkpoint(eager=True)
     seg = ["_part"] + within
     running = Window.partitionBy(*seg).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     filled = seq.withColumn("_fill", F.last(F.col(value), ignorenulls=True).over(running))
     # One row per (partition, group): the last non-NULL value inside it.
     tails = (seq.where(F.col(value).isNotNull())
              .groupBy(*seg).agg(F.max_by(F.col(value), F.col("_local")).alias("_tail")))
+    if not within:
+        # One tail per partition: the carries become a literal array indexed by partition.
+        dtype = seq.schema[value].dataType
+        last_of = dict(tails.collect())
+        carries, carry = [], None
+        for part in range(n):
+            carries.append(carry)
+            carry = last_of.get(part, carry)
+        carry_col = F.element_at(F.array(*[F.lit(c).cast(dtype) for c in carries]), F.col("_part") + 1)
+        out = filled.withColumn(name, F.coalesce(F.col(value), F.col("_fill"), carry_col))
+        return out.drop("_part", "_local", "_fill")
     before = (Window.partitionBy(*within).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
     starts = (seq.select(*seg).distinct()
               .join(tails, seg, "left")
               .withColumn("_carry", F.last("_tail", ignorenulls=True).over(before))
               .select(*seg, "_carry"))
-    # Without ``within`` the start table has one row per partition; with it,
-    # one more row per group, so its size is checked before broadcasting.
-    starts = F.broadcast(starts) if not within else broadcast_if_small(starts)
-    out = (filled.join(starts, seg, "left")
+    # One row per partition and group, so its size is checked before broadcasting.
+    out = (filled.join(broadcast_if_small(starts), seg, "left")
            .withColumn(name, F.coalesce(F.col(value), F.col("_fill"), F.col("_carry"))))
     return out.drop("_part", "_local", "_fill", "_carry")

@@ -71,8 +71,8 @@ def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARIT
     """Likely duplicate records despite misspelt, re-spaced, re-accented or swapped names.
 
     Candidates share the birth date and at least one blocking key (sound of
-    the family name, sound of the given name, or the first three letters of
-    both); they are then scored by edit-distance similarity of the folded
+    the family name, sound of the given name, the first three letters of
+    both, or the two sounds in either order); they are then scored by edit-distance similarity of the folded
     full name, the better of the two name orders.
     """
     keyed = (registry.where(F.col("birth_date").isNotNull())
@@ -81,7 +81,9 @@ def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARIT
              .withColumn("full", F.concat_ws(" ", "g", "f"))
              .withColumn("swapped", F.concat_ws(" ", "f", "g"))
              .checkpoint(eager=True))
-    blocks = [F.soundex("f"), F.soundex("g"), F.concat(F.substring("f", 1, 3), F.lit("|"), F.substring("g", 1, 3))]
+    sf, sg = F.soundex("f"), F.soundex("g")
+    blocks = [sf, sg, F.concat(F.substring("f", 1, 3), F.lit("|"), F.substring("g", 1, 3)),
+              F.concat(F.least(sf, sg), F.lit("|"), F.greatest(sf, sg))]
     candidates = None
     for n, block in enumerate(blocks):
         side = keyed.select("student_id", "birth_date", block.alias("_block"))
