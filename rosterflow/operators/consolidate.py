@@ -24,6 +24,12 @@ def row_struct(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
     return F.struct(*[qcol(c) for c in cols])
 
 
+def _unpack(grouped: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Key columns straight from the grouping (keeping its hash partitioning), the rest from the row."""
+    out = [qcol(c) if c in keys else F.col("_row")[c].alias(c) for c in cols]
+    return grouped.select(*out)
+
+
 def first_row_per_key(df: DataFrame, key: str | Sequence[str], order: str | Column,
                       columns: Iterable[str] | None = None) -> DataFrame:
     """The whole row with the smallest ``order`` value of each key.
@@ -34,9 +40,10 @@ def first_row_per_key(df: DataFrame, key: str | Sequence[str], order: str | Colu
     keys = _keys(key)
     cols = list(columns) if columns is not None else df.columns
     order = qcol(order) if isinstance(order, str) else order
-    return (df.groupBy(*[qcol(k) for k in keys])
-            .agg(F.min_by(row_struct(df, cols), order).alias("_row"))
-            .select("_row.*"))
+    value_cols = [c for c in cols if c not in keys]
+    grouped = (df.groupBy(*[qcol(k) for k in keys])
+               .agg(F.min_by(row_struct(df, value_cols), order).alias("_row")))
+    return _unpack(grouped, keys, cols if set(keys) <= set(cols) else keys + value_cols)
 
 
 def last_row_per_key(df: DataFrame, key: str | Sequence[str], order: str | Column,
@@ -45,9 +52,10 @@ def last_row_per_key(df: DataFrame, key: str | Sequence[str], order: str | Colum
     keys = _keys(key)
     cols = list(columns) if columns is not None else df.columns
     order = qcol(order) if isinstance(order, str) else order
-    return (df.groupBy(*[qcol(k) for k in keys])
-            .agg(F.max_by(row_struct(df, cols), order).alias("_row"))
-            .select("_row.*"))
+    value_cols = [c for c in cols if c not in keys]
+    grouped = (df.groupBy(*[qcol(k) for k in keys])
+               .agg(F.max_by(row_struct(df, value_cols), order).alias("_row")))
+    return _unpack(grouped, keys, cols if set(keys) <= set(cols) else keys + value_cols)
 
 
 def best_valid_value(values: Column, placeholders: Sequence[str]) -> Column:
