@@ -35,3 +35,16 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, left_key: str, right_k
                       *[F.col(f"`{c}`").alias(c + suffixes[1] if c in overlap else c) for c in r_cols])
     joined = lx.join(ry, lx[f"`{left_key}`"] == ry[rk], "left").drop(rk)
     return joined
+
+
+def left_join_present_keys(left: DataFrame, right: DataFrame, condition_key: str, right_key: str) -> DataFrame:
+    """Left join where rows with a NULL key skip the join entirely.
+
+    A NULL key can never match, but under hash partitioning every NULL-key row
+    would land in one task; routing them around the join keeps that task from
+    becoming the hot spot.  ``right`` columns are NULL for those rows.
+    """
+    present = left.where(F.col(condition_key).isNotNull())
+    absent = left.where(F.col(condition_key).isNull())
+    joined = present.join(right, F.col(condition_key) == F.col(right_key), "left")
+    return joined.unionByName(absent, allowMissingColumns=True)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.text import qcol, recode_level, tenant_label
+from rosterflow.operators.joins import left_join_present_keys
 from rosterflow.plans.sql_text import parse_date_sql
 from rosterflow.session import new_run_dir
 from rosterflow.sources.delivery import (scan_files_by_header, unprocessed_files, unprocessed_rows)
@@ -117,7 +118,7 @@ def quality_flags(canonical: DataFrame, registry_ids: DataFrame, default_date: s
     missing = sid.isNull() | (F.trim(sid) == "")
     known = registry_ids.select(F.col("local_student_id").alias("_known_id")).distinct() \
         .withColumn("_known", F.lit(True))
-    flagged = canonical.join(known, sid == F.col("_known_id"), "left").drop("_known_id")
+    flagged = left_join_present_keys(canonical, known, "StudentLocalID", "_known_id").drop("_known_id")
     return (flagged.withColumn("TestDate", date)
             .withColumn("missing_id", missing)
             .withColumn("bad_date", parse_date(F.col("TestDate")).isNull())
@@ -208,9 +209,8 @@ def score_student_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     norm = registry.select(F.col("local_student_id").alias("_norm_local"), F.col("student_id").alias("_norm_id"))
     trimmed = F.regexp_replace(F.col("student_id"), r"^\s+|\s+$", "")
     padded = F.when(trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 9, "0"))
-    joined = (rows.withColumn("_padded", padded)
-              .join(exact, F.col("student_id") == F.col("_exact_local"), "left")
-              .join(norm, F.col("_padded") == F.col("_norm_local"), "left"))
+    joined = left_join_present_keys(rows.withColumn("_padded", padded), exact, "student_id", "_exact_local")
+    joined = left_join_present_keys(joined, norm, "_padded", "_norm_local")
     kind = (F.when(F.col("_exact_local").isNotNull(), "exact")
             .when(F.col("_norm_local").isNotNull(), "normalised").otherwise("none"))
     return joined.select(

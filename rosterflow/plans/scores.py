@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.dates import parse_date
 from rosterflow.operators.consolidate import first_row_per_key
 from rosterflow.operators.corrections import write_version
+from rosterflow.operators.joins import left_join_present_keys
 from rosterflow.operators.ordering import global_position
 from rosterflow.plans.assessments import standardise
 from rosterflow.plans.corrections import COPY_COLUMNS
@@ -34,10 +35,9 @@ def match_students(ids: DataFrame, registry: DataFrame, id_col: str) -> DataFram
     norm = registry.select(F.col("local_student_id").alias("_n_local"), F.col("student_id").alias("_n_id"))
     trimmed = F.regexp_replace(F.col(id_col), r"^\s+|\s+$", "")
     padded = F.when(trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 9, "0"))
-    return (ids.withColumn("_padded", padded)
-            .join(exact, F.col(id_col) == F.col("_e_local"), "left")
-            .join(norm, F.col("_padded") == F.col("_n_local"), "left")
-            .withColumn("matched_student_id", F.coalesce("_e_id", "_n_id"))
+    joined = left_join_present_keys(ids.withColumn("_padded", padded), exact, id_col, "_e_local")
+    joined = left_join_present_keys(joined, norm, "_padded", "_n_local")
+    return (joined.withColumn("matched_student_id", F.coalesce("_e_id", "_n_id"))
             .drop("_padded", "_e_local", "_e_id", "_n_local", "_n_id"))
 
 
