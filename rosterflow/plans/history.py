@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions import rules
 from rosterflow.functions.dates import monitoring_year, parse_date
 from rosterflow.functions.text import qcol
+from rosterflow.operators.columns import rename_columns
 from rosterflow.operators.consolidate import best_valid_value, last_row_per_key
 from rosterflow.operators.ordering import global_position
 from rosterflow.plans.sql_text import AS_OF_SQL, monitoring_year_sql, parse_date_sql
@@ -38,6 +39,24 @@ LAST_ROW_FIELDS = ["lep_start_date", "lep_end_date", "first_entry_dt", "years_in
                    "bil_lote_credit_met_date", "home_lang", "refused_services", "parent_permission_codes",
                    "lep_status", "program_participation"]
 
+# Delivered header names of the two files, mapped to the column names used here.
+STUDENT_FILE_HEADERS = {
+    "LocalStudentID": "local_student_id", "Grade": "grade", "NativeLanguage": "native_language",
+    "Dyslexia_Identified": "dyslexia_identified", "Dyslexia_Dismissal_Date": "dyslexia_dismissal_date",
+    "StudentStatus": "student_status", "Campus": "campus", "HomeLang": "home_lang",
+    "YearsInUSSchools": "years_in_us_schools", "DateEnteredInUS": "date_entered_in_us",
+    "EnrolledDate": "enrolled_date", "GraduationDate": "graduation_date", "LEPStartDate": "lep_start_date",
+    "LEPEndDate": "lep_end_date", "LEPMonitoringStartDate": "lep_monitoring_start_date",
+    "IsBilLoteCredit": "is_bil_lote_credit", "First Entry Dt": "first_entry_dt",
+}
+HISTORY_FILE_HEADERS = {
+    "LocalStudentID": "local_student_id", "LEPStartDate": "lep_start_date", "LEPEndDate": "lep_end_date",
+    "First Entry Dt": "first_entry_dt", "YearsInUSSchools": "years_in_us_schools",
+    "IsBilLoteCredit Assessment Met Date": "bil_lote_credit_met_date", "HomeLang": "home_lang",
+    "RefusedServices": "refused_services", "ParentPermissionCodes": "parent_permission_codes",
+    "LEPStatus": "lep_status", "Program Participation": "program_participation",
+}
+
 HISTORY_JOB_COLUMNS = [
     "local_student_id", "grade", "native_language", "dyslexia_identified", "dyslexia_dismissal_date",
     "student_status", "campus", "lep_start_date", "lep_end_date", "first_entry_dt", "years_in_us_schools",
@@ -126,8 +145,8 @@ def run_history_job(spark: SparkSession, students_path: str, history_path: str,
     ``-processed`` before the extension.  Returns its path.
     """
     del district  # the district names the tenant; the files are already that district's
-    students = scan_csv(spark, students_path)
-    history = scan_csv(spark, history_path)
+    students = rename_columns(scan_csv(spark, students_path), STUDENT_FILE_HEADERS)
+    history = rename_columns(scan_csv(spark, history_path), HISTORY_FILE_HEADERS)
     result = history_job_frame(students, history, as_of)
     path = output_path or processed_name(students_path)
     write_csv_extract(result, path)

@@ -8,6 +8,7 @@ choose the default token list or a delivery's own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def latest_file(spark: SparkSession, pattern: str) -> str:
     row = listing.agg(F.max(F.struct("modificationTime", "path")).alias("m")).collect()[0]["m"]
     if row is None:
         raise FileNotFoundError(f"no delivery matches {pattern}")
-    return row["path"]
+    return unquote(row["path"])
 
 
 def unprocessed_rows(df: DataFrame, file_col: str = "source_file", marker: str = PROCESSED_MARKER) -> DataFrame:
@@ -102,7 +103,8 @@ def unprocessed_files(spark: SparkSession, pattern: str, marker: str = PROCESSED
     """Paths matching ``pattern`` whose path lacks ``marker``; fails when none is left."""
     listing = (spark.read.format("binaryFile").load(pattern).select("path")
                .where(~F.col("path").contains(marker)))
-    paths = [r["path"] for r in listing.collect()]
+    # Listed paths are URIs (a space is %20); readers take plain paths.
+    paths = [unquote(r["path"]) for r in listing.collect()]
     if not paths:
         raise NoUnprocessedFiles("There are no files to be processed.")
     return sorted(paths)
@@ -126,7 +128,7 @@ def scan_files_by_header(spark: SparkSession, paths: Sequence[str], tokens: Iter
               .groupBy("path").agg(F.min_by("value", "_mid").alias("header")))
     groups: dict[str, list[str]] = {}
     for row in firsts.collect():
-        groups.setdefault(row["header"], []).append(row["path"])
+        groups.setdefault(row["header"], []).append(unquote(row["path"]))
     frames = []
     for group_paths in groups.values():
         df = scan_csv(spark, sorted(group_paths), tokens)

@@ -131,3 +131,75 @@ def test_latest_scores_stream_equals_batch(spark, sf0001, folder):
     got = score_stream.current_scores(spark, f"{folder}/u")
     expected = score_stream.latest_results(scores)
     assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
+
+
+def test_command_line_reassign_and_purge(spark, sf0001, folder):
+    from rosterflow.cli import main
+    audit = main(["reassign", "--tables", sf0001, "--output", f"{folder}/r", "--from", "1", "--to", "100000",
+                  "--date", "2026-04-08", "--types", "77,79,84", "--changed-by", "247847"])
+    assert audit["target_after"] == audit["target_before"] + audit["matched_before"]
+    assert audit["rows_after"] == audit["rows_before"]
+    counts = main(["purge", "--tables", sf0001, "--output", f"{folder}/p", "--accommodation", "1",
+                   "--day", "2025-02-18"])
+    total = read_table(spark, sf0001, "test_accommodations").count()
+    assert counts["removed"] + counts["remaining"] == total
+
+
+def test_spell_job_from_landing_folder(spark, sf0001, folder):
+    deliveries = read_table(spark, sf0001, "spell_deliveries")
+    headers = {"local_student_id": "Local Student ID", "race": "Race", "start_date": "Start Date",
+               "end_date": "End Date", "years_in_us_schools": "Years in U.S. Schools",
+               "elp_designation": "ELP Designation", "parent_permission_code": "Parent Permission Code"}
+    files = deliveries.select("source_file", "file_modified").distinct().orderBy("file_modified").collect()
+    for f in files:
+        rows = (deliveries.where(F.col("source_file") == f.source_file).orderBy("line_no")
+                .select(*[F.col(k).alias(v) for k, v in headers.items()]).toPandas())
+        # Missing values are written as the delivery's own tokens.
+        rows.fillna("NA").to_csv(os.path.join(folder, f.source_file), index=False)
+        stamp = f.file_modified.replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(os.path.join(folder, f.source_file), (stamp, stamp))
+    out = spells.run_spell_job(spark, os.path.join(folder, "*.csv"), dt.date(2026, 7, 1), "ca-district",
+                               os.path.join(folder, "out.csv"))
+    got = read_csv_extract(spark, out)
+    expected = spells.spell_job(spark, sf0001)
+    assert got.count() == expected.count()
+    exp = {r.local_student_id: r.spell_status for r in expected.collect()}
+    assert {r.local_student_id: r.spell_status for r in got.collect()} == {k: v or "" for k, v in exp.items()}
+
+
+def test_history_job_from_delivered_files(spark, sf0001, folder):
+    students = read_table(spark, sf0001, "sis_students").drop("line_no")
+    hist = read_table(spark, sf0001, "lep_history").drop("line_no")
+    back_s = {v: k for k, v in history.STUDENT_FILE_HEADERS.items()}
+    back_h = {v: k for k, v in history.HISTORY_FILE_HEADERS.items()}
+    to_csv(students.select(*[F.col(c).alias(back_s.get(c, c)) for c in students.columns]),
+           os.path.join(folder, "students.csv"))
+    to_csv(hist.select(*[F.col(c).alias(back_h.get(c, c)) for c in hist.columns]),
+           os.path.join(folder, "history.csv"))
+    out = history.run_history_job(spark, os.path.join(folder, "students.csv"), os.path.join(folder, "history.csv"),
+                                  dt.date(2026, 7, 1), "tx-district")
+    assert out.endswith("students-processed.csv")
+    got = read_csv_extract(spark, out)
+    assert got.count() == history.history_job(spark, sf0001).count()
+
+
+def test_assessment_job_from_files(spark, sf0001, folder):
+    scores = read_table(spark, sf0001, "score_deliveries")
+    headers = assessments.ORAL_FILE_HEADERS
+    names = [r.source_file for r in scores.select("source_file").distinct().collect()]
+    for n, name in enumerate(names):
+        cols = list(headers)
+        if n % 2:
+            cols = cols[::-1]  # the column order differs between files
+        pdf = scores.where(F.col("source_file") == name).orderBy("line_no").select(
+            *[F.col(c).alias(headers[c]) for c in cols]).toPandas()
+        pdf.to_csv(os.path.join(folder, name), index=False)
+    out = assessments.run_assessment_job(spark, os.path.join(folder, "*.csv"),
+                                         os.path.join(sf0001, "student_registry.parquet"),
+                                         os.path.join(folder, "out"), "tx-district")
+    got = spark.read.parquet(out["canonical"])
+    expected = assessments.assessment_job(spark, sf0001)
+    cols = [c for c in expected.columns if c != "SourceFile"]
+    assert multiset(got.select(*cols).collect()) == multiset(expected.select(*cols).collect())
+    counts = spark.read.parquet(out["counts"])
+    assert counts.agg(F.sum("rows")).first()[0] == expected.count()
