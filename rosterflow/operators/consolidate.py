@@ -82,3 +82,25 @@ def copy_groups(df: DataFrame, columns: Sequence[str], id_col: str, min_copies:
     return (df.groupBy(*[qcol(c) for c in columns])
             .agg(F.count(F.lit(1)).alias(copies_name), F.min(qcol(id_col)).alias(first_name))
             .where(F.col(copies_name) >= min_copies))
+
+
+def _key_present(key: str | Sequence[str]) -> Column:
+    present = F.lit(True)
+    for k in _keys(key):
+        present = present & qcol(k).isNotNull()
+    return present
+
+
+def group_min(values: Column, key: str | Sequence[str]) -> Column:
+    """The key's smallest non-NULL value on each of its rows; NULL on rows whose key is NULL.
+
+    Rows with a missing key form no group, as in a spreadsheet-style grouping.
+    """
+    from pyspark.sql import Window
+    return F.when(_key_present(key), F.min(values).over(Window.partitionBy(*[qcol(k) for k in _keys(key)])))
+
+
+def group_max(values: Column, key: str | Sequence[str]) -> Column:
+    """The key's greatest non-NULL value on each of its rows; NULL on rows whose key is NULL."""
+    from pyspark.sql import Window
+    return F.when(_key_present(key), F.max(values).over(Window.partitionBy(*[qcol(k) for k in _keys(key)])))

@@ -51,3 +51,32 @@ def split_on(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
 
 def matching_count(df: DataFrame, predicate: Column) -> Column:
     return F.count_if(F.coalesce(predicate, F.lit(False)))
+
+
+def delete_joined(table: DataFrame, other: DataFrame, on: list[str], table_predicate: Column,
+                  other_predicate: Column) -> tuple[DataFrame, DataFrame]:
+    """``DELETE t FROM t JOIN o ON .. WHERE ..`` as (kept, removed).
+
+    Only rows meeting ``table_predicate`` take part in the join (a NULL
+    predicate keeps the row); they are removed when some row of ``other``
+    meeting ``other_predicate`` has equal ``on`` values (NULL never equal).
+    """
+    candidates, others = split_on(table, table_predicate)
+    keys = other.where(F.coalesce(other_predicate, F.lit(False))).select(*on).distinct()
+    removed = candidates.join(keys, on, "left_semi")
+    kept = others.unionByName(candidates.join(keys, on, "left_anti"))
+    return kept.select(*table.columns), removed.select(*table.columns)
+
+
+def change_counts(before: DataFrame, after: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
+    """One row: for each named predicate, matching rows before and after, plus both row counts."""
+    cols = sorted({c for c in before.columns if c in after.columns})
+    both = (before.select(*cols).withColumn("_v", F.lit(0))
+            .unionByName(after.select(*cols).withColumn("_v", F.lit(1))))
+    aggs = []
+    for name, p in predicates.items():
+        hit = F.coalesce(p, F.lit(False))
+        aggs += [F.count_if((F.col("_v") == 0) & hit).alias(f"{name}_before"),
+                 F.count_if((F.col("_v") == 1) & hit).alias(f"{name}_after")]
+    aggs += [F.count_if(F.col("_v") == 0).alias("rows_before"), F.count_if(F.col("_v") == 1).alias("rows_after")]
+    return both.agg(*aggs)

@@ -48,3 +48,29 @@ def left_join_present_keys(left: DataFrame, right: DataFrame, condition_key: str
     absent = left.where(F.col(condition_key).isNull())
     joined = present.join(right, F.col(condition_key) == F.col(right_key), "left")
     return joined.unionByName(absent, allowMissingColumns=True)
+
+
+def left_join(left: DataFrame, right: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
+    """Left equi-join on one key, keeping one key column; fans out on repeated right keys.
+
+    With ``null_safe`` a NULL key matches a NULL key (as a spreadsheet merge
+    does); the join stays an equi-join either way.
+    """
+    rk = "_right_key"
+    r = right.withColumnRenamed(key, rk)
+    cond = left[f"`{key}`"].eqNullSafe(r[rk]) if null_safe else left[f"`{key}`"] == r[rk]
+    return left.join(r, cond, "left").drop(rk)
+
+
+def lookup_first(base: DataFrame, lookups: list[tuple[DataFrame, str]], key: str, order: str) -> DataFrame:
+    """Enrich each key's first base row with the first row of each lookup table.
+
+    Every input is reduced to one row per key first, so the joins cannot fan
+    out; ``lookups`` pairs each table with its own key column name.
+    """
+    from rosterflow.operators.consolidate import first_row_per_key
+    out = first_row_per_key(base, key, order).drop(order)
+    for table, table_key in lookups:
+        first = first_row_per_key(table, table_key, order).drop(order)
+        out = left_join_suffixed(out, first, key, table_key)
+    return out

@@ -191,6 +191,14 @@ def assessment_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_counts(quality_flags(canonical, read_table(spark, tables_dir, "student_registry")))
 
 
+def assessment_qc_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagged canonical rows of the quality check, with their three flags."""
+    canonical = standardise(unprocessed_rows(_scores(spark, tables_dir)))
+    flags = quality_flags(canonical, read_table(spark, tables_dir, "student_registry"))
+    return flagged_rows(flags).select("SourceFile", "StudentLocalID", "TestDate", "missing_id", "bad_date",
+                                      "unknown_id")
+
+
 def late_score_files(spark: SparkSession, tables_dir: str, late_after_days: int = 60) -> DataFrame:
     rows = _scores(spark, tables_dir).where(~F.col("source_file").contains("-processed"))
     per_file = rows.groupBy("source_file").agg(
@@ -257,6 +265,13 @@ ASSESSMENT_QC_SQL = f"""SELECT SourceFile, count(*) AS rows,
     AND StudentLocalID NOT IN (SELECT local_student_id FROM student_registry)) AS unknown_id
 FROM ({ASSESSMENT_JOB_SQL}) GROUP BY SourceFile"""
 
+ASSESSMENT_QC_FLAGS_SQL = f"""SELECT * FROM (SELECT SourceFile, StudentLocalID, TestDate,
+  (StudentLocalID IS NULL OR trim(StudentLocalID) = '') AS missing_id,
+  {parse_date_sql('TestDate')} IS NULL AS bad_date,
+  NOT (StudentLocalID IS NULL OR trim(StudentLocalID) = '')
+    AND StudentLocalID NOT IN (SELECT local_student_id FROM student_registry) AS unknown_id
+  FROM ({ASSESSMENT_JOB_SQL})) WHERE missing_id OR bad_date OR unknown_id"""
+
 LATE_SCORE_FILES_SQL = f"""SELECT source_file, max({parse_date_sql('oral_test_date')}) AS last_test_date,
   max(received_at) AS received_at,
   CAST(date_diff('day', max({parse_date_sql('oral_test_date')}), CAST(max(received_at) AS DATE)) AS INTEGER) AS lag_days,

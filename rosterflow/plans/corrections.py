@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import calendar_day_range
-from rosterflow.operators.corrections import split_on, update_where, write_backup, write_version
+from rosterflow.operators.corrections import delete_joined, update_where, write_backup, write_version
 from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.session import new_run_dir
 from rosterflow.sources.tables import read_table
@@ -105,11 +105,8 @@ def purge(accommodations: DataFrame, registry: DataFrame, p: Purge) -> tuple[Dat
     NULL change times and students with activity 1, NULL or no registry row
     are kept.  Only the candidate rows take part in the join.
     """
-    candidates, others = split_on(accommodations, p.candidates())
-    inactive = registry.where(F.col("student_active") == 0).select("student_id")
-    removed = candidates.join(inactive, "student_id", "left_semi")
-    kept = others.unionByName(candidates.join(inactive, "student_id", "left_anti"))
-    return kept.select(*accommodations.columns), removed.select(*accommodations.columns)
+    return delete_joined(accommodations, registry, ["student_id"], p.candidates(),
+                         F.col("student_active") == 0)
 
 
 def run_purge(accommodations: DataFrame, registry: DataFrame, p: Purge, run_dir: str) -> tuple[DataFrame, dict]:
@@ -305,6 +302,18 @@ def bulk_reassign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_version(new, f"{run_dir}/student_tests")
 
 
+def purge_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each purge ticket removes (a row named by two tickets counts for both)."""
+    _, _, per_ticket = bulk_purge(_accommodations(spark, tables_dir), read_table(spark, tables_dir, "correction_tickets"))
+    return per_ticket
+
+
+def reassign_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows each reassignment ticket moves when all tickets are applied in order."""
+    _, _, per_ticket, _ = bulk_reassign(_tests(spark, tables_dir), read_table(spark, tables_dir, "correction_tickets"))
+    return per_ticket
+
+
 def duplicate_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rosterflow.operators.consolidate import copy_groups
     return copy_groups(_tests(spark, tables_dir), COPY_COLUMNS, "test_row_id", first_name="first_test_row_id")
@@ -374,6 +383,12 @@ DEDUP_STUDENT_TESTS_SQL = """SELECT * EXCLUDE (rn) FROM (SELECT *, row_number()
 DUPLICATE_ACCOMMODATIONS_SQL = """SELECT student_id, district_accommodation_id, last_changed, count(*) AS copies,
   min(accommodation_row_id) AS first_row_id FROM test_accommodations GROUP BY ALL HAVING count(*) >= 2"""
 
+PURGE_TICKET_COUNTS_SQL = """SELECT t.ticket_id, count(a.accommodation_row_id) AS removed
+FROM correction_tickets t LEFT JOIN test_accommodations a ON t.from_student_id = a.student_id
+  AND t.district_accommodation_id = a.district_accommodation_id
+  AND a.last_changed >= CAST(t.changed_on AS TIMESTAMP) AND a.last_changed < CAST(t.changed_on AS TIMESTAMP) + INTERVAL 1 DAY
+WHERE t.kind = 'purge' GROUP BY t.ticket_id"""
+
 ORPHAN_TEST_ROWS_SQL = """SELECT student_id, count(*) AS rows, min(assessment_date) AS first_date,
   max(assessment_date) AS last_date FROM student_tests t
 WHERE NOT EXISTS (SELECT 1 FROM student_registry s WHERE s.student_id = t.student_id) GROUP BY student_id"""

@@ -160,3 +160,26 @@ def test_connected_components_path(spark):
     edges = list(zip(nodes, nodes[1:]))
     df = spark.createDataFrame(edges, "src long, dst long")
     assert {r.component for r in connected_components(df).collect()} == {0}
+
+
+def test_reassign_ticket_counts_equal_sequential_replay(spark, sf001):
+    tests_pd = read_table(spark, sf001, "student_tests").toPandas()
+    tickets_pd = read_table(spark, sf001, "correction_tickets").toPandas()
+    expected = {}
+    for t in tickets_pd[tickets_pd.kind == "reassign"].sort_values(["requested_at", "ticket_id"]).itertuples():
+        types = [] if t.assessment_type_ids is None else list(t.assessment_type_ids)
+        hit = ((tests_pd.student_id == t.from_student_id) & (tests_pd.assessment_date == t.assessment_date)
+               & tests_pd.assessment_type_id.isin(types))
+        expected[t.ticket_id] = int(hit.sum())
+        tests_pd.loc[hit, "student_id"] = t.to_student_id
+    got = {r.ticket_id: r.rows_moved for r in corrections.reassign_ticket_counts(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_generic_delete_joined(spark):
+    from rosterflow.operators.corrections import delete_joined
+    a = spark.createDataFrame([(1, 10, "x"), (2, 10, None), (3, 11, "x"), (4, None, "x")], "id int, k int, p string")
+    s = spark.createDataFrame([(10, 0), (11, 1), (None, 0)], "k int, active int")
+    kept, removed = delete_joined(a, s, ["k"], F.col("p") == "x", F.col("active") == 0)
+    assert [r.id for r in removed.collect()] == [1]
+    assert sorted(r.id for r in kept.collect()) == [2, 3, 4]

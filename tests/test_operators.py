@@ -144,3 +144,28 @@ def test_global_position_is_a_dense_order(spark, keys, parts):
     expected = [n for n, _ in sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))]
     assert got == expected
     assert sorted(r.position for r in out.collect()) == list(range(1, len(keys) + 1))
+
+
+def test_left_join_null_safe_matches_missing_keys(spark):
+    from rosterflow.operators.joins import left_join
+    left = spark.createDataFrame([(None, "l1"), ("a", "l2")], "k string, lv string")
+    right = spark.createDataFrame([(None, "r1"), ("a", "r2"), ("a", "r3")], "k string, rv string")
+    assert left_join(left, right, "k", null_safe=True).count() == 3
+    plain = {(r.k, r.rv) for r in left_join(left, right, "k").collect()}
+    assert plain == {(None, None), ("a", "r2"), ("a", "r3")}
+
+
+def test_lookup_first_has_no_fan_out(spark):
+    from rosterflow.operators.joins import lookup_first
+    base = spark.createDataFrame([("a", 2, "b2"), ("a", 1, "b1")], "k string, line_no long, bv string")
+    look = spark.createDataFrame([("a", 5, "x"), ("a", 3, "y")], "id string, line_no long, lv string")
+    out = lookup_first(base, [(look, "id")], "k", "line_no").collect()
+    assert [(r.k, r.bv, r.lv) for r in out] == [("a", "b1", "y")]
+
+
+def test_group_min_and_max(spark):
+    from rosterflow.operators.consolidate import group_max, group_min
+    df = spark.createDataFrame([("a", 3), ("a", None), ("a", 1), (None, 7)], "k string, v int")
+    got = {(r.k, r.mn, r.mx) for r in df.select("k", group_min(F.col("v"), "k").alias("mn"),
+                                                 group_max(F.col("v"), "k").alias("mx")).collect()}
+    assert got == {("a", 1, 3), (None, None, None)}

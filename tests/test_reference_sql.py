@@ -59,6 +59,8 @@ CASES = [
     (corrections.dedup_student_tests, corrections.DEDUP_STUDENT_TESTS_SQL),
     (corrections.duplicate_accommodations, corrections.DUPLICATE_ACCOMMODATIONS_SQL),
     (corrections.orphan_test_rows, corrections.ORPHAN_TEST_ROWS_SQL),
+    (corrections.purge_ticket_counts, corrections.PURGE_TICKET_COUNTS_SQL),
+    (assessments.assessment_qc_flags, assessments.ASSESSMENT_QC_FLAGS_SQL),
     (assessments.scan_unprocessed_files, assessments.SCAN_UNPROCESSED_FILES_SQL),
     (assessments.recode_level_query, assessments.RECODE_LEVEL_SQL),
     (assessments.score_slots, assessments.SCORE_SLOTS_SQL),
