@@ -68,13 +68,14 @@ def scan_csv_dates(spark: SparkSession, paths: str | Sequence[str], date_columns
 def latest_delivery(df: DataFrame, file_col: str = "source_file", modified_col: str = "file_modified") -> DataFrame:
     """Rows of the newest delivery: greatest modification time, then greatest name.
 
-    The newest file is found with one global aggregate over two columns (one
-    row); the filter is then a plain predicate on the scan.
+    The newest file comes from one global aggregate over two columns (a
+    single row); its values then filter the scan as literals, so the filter
+    reaches Parquet and row groups of other deliveries are skipped.
     """
-    newest = df.agg(F.max(F.struct(F.col(modified_col), F.col(file_col))).alias("_newest"))
-    newest = newest.select(F.col(f"_newest.{modified_col}").alias("_m"), F.col(f"_newest.{file_col}").alias("_f"))
-    return (df.join(F.broadcast(newest),
-                    (F.col(modified_col) == F.col("_m")) & (F.col(file_col) == F.col("_f")), "left_semi"))
+    newest = df.agg(F.max(F.struct(F.col(modified_col), F.col(file_col))).alias("_newest")).first()["_newest"]
+    if newest is None:
+        return df.where(F.lit(False))
+    return df.where((F.col(modified_col) == F.lit(newest[modified_col])) & (F.col(file_col) == F.lit(newest[file_col])))
 
 
 def latest_file(spark: SparkSession, pattern: str) -> str:
