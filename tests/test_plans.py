@@ -38,3 +38,18 @@ def test_no_single_partition_window_over_rows(spark, sf001):
     for df in (history.sort_nulls_last(spark, sf001), spells.forward_fill_race(spark, sf001),
                spells.spell_job(spark, sf001)):
         assert "SinglePartition" not in plan(df)
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from tests.compare import multiset
+    jobs = [spells.spell_job, history.sort_nulls_last, spells.forward_fill_race, roster.roster_job,
+            history.history_job]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([multiset(job(spark, sf001).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
