@@ -228,7 +228,7 @@ def score_student_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
         kind.alias("match_kind"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _SLOT_SQL = ",\n  ".join(
     f"'{s.label}' AS Score{n}Label, '{s.kind}' AS Score{n}Type, "

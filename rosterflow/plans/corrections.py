@@ -339,7 +339,7 @@ def orphan_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_student.join(_registry(spark, tables_dir).select("student_id"), "student_id", "left_anti")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _MATCH = "student_id = 1 AND assessment_date = DATE '2026-04-08' AND assessment_type_id IN (77, 79, 84)"
 _TARGET = "student_id = 100000 AND assessment_date = DATE '2026-04-08' AND assessment_type_id IN (77, 79, 84)"

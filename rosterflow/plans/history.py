@@ -253,7 +253,7 @@ def history_status_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("learners"), F.countDistinct(KEY).alias("distinct_students")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _PS, _PE, _PF = (parse_date_sql(c) for c in DATE_COLUMNS)
 

@@ -152,7 +152,7 @@ def reassign_chain_resolution(spark: SparkSession, tables_dir: str) -> DataFrame
         F.coalesce(F.col("in_cycle"), F.lit(False)).alias("in_cycle"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 DUPLICATE_STUDENT_CANDIDATES_SQL = """WITH k AS (SELECT student_id, birth_date,
   lower(trim(nfc_normalize(given_name), ' \t\n\r')) AS g, lower(trim(nfc_normalize(family_name), ' \t\n\r')) AS f

@@ -109,7 +109,7 @@ def unparseable_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 TOP_STUDENTS_BY_TESTS_SQL = f"""SELECT school_year, CAST(rank AS INTEGER) AS rank, student_id, tests FROM (
   SELECT school_year, student_id, tests,

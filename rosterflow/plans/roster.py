@@ -145,7 +145,7 @@ def new_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("students")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _ROSTER_STATUS_CASE = """CASE
   WHEN lep_status = '1' AND parent_permission_code IS DISTINCT FROM 'C' THEN 'EB'

@@ -244,7 +244,7 @@ def spell_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(KEY, "valid_from", "spell_status", "valid_to", "is_current"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 def _tok(c: str, tokens=SPELL_NULL_TOKENS) -> str:
     return tokens_sql(c, tokens)

@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) used by the reference SQL of the queries."""
+"""SQL fragments (DuckDB dialect) used by the SQL statements of the query results."""
 
 from __future__ import annotations
 

@@ -77,7 +77,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_result_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
@@ -87,7 +87,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
+def test_matches_result_sql_on_odd_rows(spark, odd, query, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables beside the scale folders")
     assert_same(query(spark, odd), odd, sql)
