@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -192,10 +192,6 @@ def _replay_moves(steps: pd.DataFrame) -> pd.DataFrame:
                                       "ticket_id", "to_student", "changed_by"])
 
 
-def _replay_group(key, pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    yield _replay_moves(pdf)
-
-
 def resolve_ticket_moves(tickets: DataFrame) -> DataFrame:
     """Every move of every original owner, per (date, type), in ticket order.
 
@@ -204,7 +200,7 @@ def resolve_ticket_moves(tickets: DataFrame) -> DataFrame:
     """
     steps = ticket_steps(tickets)
     return (steps.groupBy("assessment_date", "assessment_type_id")
-            .applyInPandas(lambda pdf: _replay_moves(pdf), MOVE_SCHEMA))
+            .applyInPandas(_replay_moves, MOVE_SCHEMA))
 
 
 def bulk_reassign(tests: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

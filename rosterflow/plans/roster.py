@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions import rules
-from rosterflow.functions.text import qcol, strip_leading_zeros
+from rosterflow.functions.text import strip_leading_zeros
 from rosterflow.operators.consolidate import first_row_per_key
 from rosterflow.operators.joins import left_join_suffixed
 from rosterflow.plans.sql_text import AS_OF_SQL, parse_date_sql

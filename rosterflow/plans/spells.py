@@ -29,7 +29,7 @@ from rosterflow.sources.delivery import latest_delivery, scan_csv
 from rosterflow.sources.files import list_names
 from rosterflow.sources.sinks import processed_name, read_csv_extract, write_csv_extract
 from rosterflow.sources.tables import read_table
-from rosterflow.plans.sql_text import AS_OF_SQL, monitoring_year_sql, parse_date_sql, tokens_sql
+from rosterflow.plans.sql_text import monitoring_year_sql, parse_date_sql, tokens_sql
 
 AS_OF = dt.date(2026, 7, 1)
 KEY = "local_student_id"

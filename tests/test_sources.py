@@ -9,7 +9,6 @@ import time
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterflow.functions.text import SPELL_NULL_TOKENS
 from rosterflow.sources.delivery import (NoUnprocessedFiles, latest_file, scan_csv, scan_files_by_header,
