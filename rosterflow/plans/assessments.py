@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.text import qcol, recode_level, tenant_label
-from rosterflow.operators.joins import left_join_present_keys
+from rosterflow.operators.joins import broadcast_if_small, left_join_present_keys
 from rosterflow.plans.sql_text import parse_date_sql
 from rosterflow.session import new_run_dir
 from rosterflow.sources.delivery import (scan_files_by_header, unprocessed_files, unprocessed_rows)
@@ -116,8 +116,12 @@ def quality_flags(canonical: DataFrame, registry_ids: DataFrame, default_date: s
     date = F.coalesce(F.col("TestDate"), F.lit(default_date)) if default_date else F.col("TestDate")
     sid = F.col("StudentLocalID")
     missing = sid.isNull() | (F.trim(sid) == "")
-    known = registry_ids.select(F.col("local_student_id").alias("_known_id")).distinct() \
-        .withColumn("_known", F.lit(True))
+    # Only registry ids that occur among the rows matter: when the rows' ids are
+    # few (a micro-batch, one file), they filter the registry map-side.
+    wanted = canonical.select(F.col("StudentLocalID").alias("_id")).where(F.col("_id").isNotNull()).distinct()
+    known = (registry_ids.select(F.col("local_student_id").alias("_known_id"))
+             .join(broadcast_if_small(wanted), F.col("_known_id") == F.col("_id"), "left_semi")
+             .distinct().withColumn("_known", F.lit(True)))
     flagged = left_join_present_keys(canonical, known, "StudentLocalID", "_known_id").drop("_known_id")
     return (flagged.withColumn("TestDate", date)
             .withColumn("missing_id", missing)

@@ -198,18 +198,18 @@ def write_csv_extract_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spell_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every delivery in order to a fresh current-status table; return the final version."""
+    """Apply every delivery in order to a fresh current-status table; return the final version.
+
+    All deliveries are classified in one pass (one fill, one aggregation) and
+    checkpointed; each delivery's slice is then upserted in delivery order.
+    """
     deliveries = _deliveries(spark, tables_dir)
     table_dir = new_run_dir(spark, "spell_current_status")
-    order = [(r["source_file"], r["file_modified"]) for r in
-             delivery_order(deliveries).orderBy("delivery_no").collect()]
+    classified = classify_each_delivery(deliveries).checkpoint(eager=True)
+    order = [r["source_file"] for r in delivery_order(deliveries).orderBy("delivery_no").collect()]
     path = None
-    for name, _ in order:
-        one = deliveries.where(F.col("source_file") == name)
-        classified = classify_spells(collapse_spells(fill_race(with_tokens(one))))
-        classified = classified.withColumn("source_file", F.lit(name)).join(
-            F.broadcast(one.select("source_file", "file_modified").distinct()), "source_file")
-        path = upsert_current_status(spark, table_dir, classified)
+    for name in order:
+        path = upsert_current_status(spark, table_dir, classified.where(F.col("source_file") == name))
     return spark.read.parquet(path).drop("file_modified")
 
 

@@ -14,7 +14,7 @@ from rosterflow.streaming.batches import write_batch
 
 def start_assessment_stream(spark: SparkSession, landing: str, schema: StructType, registry: DataFrame,
                             output_dir: str, checkpoint_dir: str, district: str,
-                            layout: TestLayout = ORAL_LAYOUT, files_per_batch: int = 1,
+                            layout: TestLayout = ORAL_LAYOUT, files_per_batch: int = 16,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``landing`` (Parquet files, oldest first).
 

@@ -35,7 +35,7 @@ def latest_results(rows: DataFrame) -> DataFrame:
 
 
 def start_latest_scores(spark: SparkSession, landing: str, schema: StructType, updates_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                        checkpoint_dir: str, files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.format("parquet").schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
     writer = (latest_results(stream).writeStream.outputMode("update")
