@@ -95,6 +95,8 @@ def group_min(values: Column, key: str | Sequence[str]) -> Column:
     """The key's smallest non-NULL value on each of its rows; NULL on rows whose key is NULL.
 
     Rows with a missing key form no group, as in a spreadsheet-style grouping.
+    A window keeps a key's rows together in one task; for keys that may hold a
+    large share of the rows, aggregate with ``groupBy`` and join back instead.
     """
     from pyspark.sql import Window
     return F.when(_key_present(key), F.min(values).over(Window.partitionBy(*[qcol(k) for k in _keys(key)])))

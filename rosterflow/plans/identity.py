@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -131,10 +131,12 @@ def student_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     links = pairs.unionByName(moves).where(
         (F.col("src") != CATCH_ALL_STUDENT) & (F.col("dst") != CATCH_ALL_STUDENT)
         & F.col("src").isNotNull() & F.col("dst").isNotNull())
-    comps = connected_components(links)
-    w = Window.partitionBy("component")
-    return comps.select(F.col("node").alias("student_id"), F.col("component").alias("cluster_id"),
-                        F.count(F.lit(1)).over(w).alias("size"))
+    comps = connected_components(links).checkpoint(eager=True)
+    # Sizes come from a map-side combined count joined back, so a very large
+    # cluster never gathers its members into one window task.
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, "component").select(F.col("node").alias("student_id"),
+                                                 F.col("component").alias("cluster_id"), "size")
 
 
 def reassign_chain_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
