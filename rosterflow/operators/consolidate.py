@@ -30,32 +30,39 @@ def _unpack(grouped: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     return grouped.select(*out)
 
 
+def _ranked_first(df: DataFrame, keys: list[str], order: Column, ascending: bool, cols: list[str]) -> DataFrame:
+    from pyspark.sql import Window
+    rank_by = F.col("_order").asc_nulls_last() if ascending else F.col("_order").desc_nulls_last()
+    w = Window.partitionBy(*[qcol(k) for k in keys]).orderBy(rank_by)
+    return (df.select(*[qcol(c) for c in dict.fromkeys(cols + keys)], order.alias("_order"))
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1)
+            .select(*[qcol(c) for c in (cols if set(keys) <= set(cols) else keys + [c for c in cols if c not in keys])]))
+
+
 def first_row_per_key(df: DataFrame, key: str | Sequence[str], order: str | Column,
                       columns: Iterable[str] | None = None) -> DataFrame:
     """The whole row with the smallest ``order`` value of each key.
 
-    Unlike ``dropDuplicates`` the kept row is defined, and unlike a window it is
-    reduced map-side.  Rows whose ``order`` is NULL are never chosen.
+    Unlike ``dropDuplicates`` the kept row is defined.  Written as a ranked
+    window filtered to rank 1, which Spark limits to one row per key inside
+    every task before the shuffle (``WindowGroupLimit``), so a key holding a
+    large share of the rows is reduced map-side.  Rows with a NULL ``order``
+    come last.
     """
     keys = _keys(key)
     cols = list(columns) if columns is not None else df.columns
     order = qcol(order) if isinstance(order, str) else order
-    value_cols = [c for c in cols if c not in keys]
-    grouped = (df.groupBy(*[qcol(k) for k in keys])
-               .agg(F.min_by(row_struct(df, value_cols), order).alias("_row")))
-    return _unpack(grouped, keys, cols if set(keys) <= set(cols) else keys + value_cols)
+    return _ranked_first(df, keys, order, True, cols)
 
 
 def last_row_per_key(df: DataFrame, key: str | Sequence[str], order: str | Column,
                      columns: Iterable[str] | None = None) -> DataFrame:
-    """The whole row with the largest ``order`` value of each key."""
+    """The whole row with the largest ``order`` value of each key (NULL orders come last)."""
     keys = _keys(key)
     cols = list(columns) if columns is not None else df.columns
     order = qcol(order) if isinstance(order, str) else order
-    value_cols = [c for c in cols if c not in keys]
-    grouped = (df.groupBy(*[qcol(k) for k in keys])
-               .agg(F.max_by(row_struct(df, value_cols), order).alias("_row")))
-    return _unpack(grouped, keys, cols if set(keys) <= set(cols) else keys + value_cols)
+    return _ranked_first(df, keys, order, False, cols)
 
 
 def best_valid_value(values: Column, placeholders: Sequence[str]) -> Column:
