@@ -220,7 +220,7 @@ def score_student_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     exact = registry.select(F.col("local_student_id").alias("_exact_local"), F.col("student_id").alias("_exact_id"))
     norm = registry.select(F.col("local_student_id").alias("_norm_local"), F.col("student_id").alias("_norm_id"))
     trimmed = F.regexp_replace(F.col("student_id"), r"^\s+|\s+$", "")
-    padded = F.when(trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 9, "0"))
+    padded = F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), F.lpad(trimmed, 9, "0"))
     joined = left_join_present_keys(rows.withColumn("_padded", padded), exact, "student_id", "_exact_local")
     joined = left_join_present_keys(joined, norm, "_padded", "_norm_local")
     kind = (F.when(F.col("_exact_local").isNotNull(), "exact")

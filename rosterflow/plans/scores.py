@@ -34,7 +34,7 @@ def match_students(ids: DataFrame, registry: DataFrame, id_col: str) -> DataFram
     exact = registry.select(F.col("local_student_id").alias("_e_local"), F.col("student_id").alias("_e_id"))
     norm = registry.select(F.col("local_student_id").alias("_n_local"), F.col("student_id").alias("_n_id"))
     trimmed = F.regexp_replace(F.col(id_col), r"^\s+|\s+$", "")
-    padded = F.when(trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 9, "0"))
+    padded = F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), F.lpad(trimmed, 9, "0"))
     joined = left_join_present_keys(ids.withColumn("_padded", padded), exact, id_col, "_e_local")
     joined = left_join_present_keys(joined, norm, "_padded", "_n_local")
     return (joined.withColumn("matched_student_id", F.coalesce("_e_id", "_n_id"))

@@ -21,10 +21,11 @@ def one_column(spark, values, expr, dtype="string"):
 
 def test_parse_date_shapes(spark):
     values = ["2021-02-28", "2021-02-29", "2020-02-29", "9/1/2019", "09/01/2019", "2/30/2021", "13/45/2021",
-              "TBD", " 2021-01-01", "2021-1-01", "12/31/2020", None, "2021-01-01 ", "1/1/21"]
+              "TBD", " 2021-01-01", "2021-1-01", "12/31/2020", None, "2021-01-01 ", "1/1/21", "2021-01-01\n",
+              "1/2/2021\n"]
     got = one_column(spark, values, parse_date)
     assert got == [D(2021, 2, 28), None, D(2020, 2, 29), D(2019, 9, 1), D(2019, 9, 1), None, None, None, None,
-                   None, D(2020, 12, 31), None, None, None]
+                   None, D(2020, 12, 31), None, None, None, None, None]
 
 
 def test_strip_leading_zeros(spark):
