@@ -15,21 +15,34 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are sized for.  Shuffles start wide and AQE coalesces
+# them to about the advisory size at run time, so the same settings serve a
+# laptop and a thousand executors; skewed join partitions are split.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
 def build_session(app_name: str = "rosterflow", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs rely on (AQE, UTC, no UI)."""
-    builder = SparkSession.builder.appName(app_name)
+    """A session with the settings the jobs rely on; settings the cluster already made are kept."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    builder = (builder
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
+    for key, value in SCALE_SETTINGS.items():
+        if key == "spark.ui.enabled":
+            continue
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     ensure_checkpoint_dir(spark)
     return spark
 
