@@ -203,3 +203,21 @@ def test_assessment_job_from_files(spark, sf0001, folder):
     assert multiset(got.select(*cols).collect()) == multiset(expected.select(*cols).collect())
     counts = spark.read.parquet(out["counts"])
     assert counts.agg(F.sum("rows")).first()[0] == expected.count()
+
+
+def test_roster_merge_keeps_students_without_student_user(spark):
+    # Made-up roster rows for the test.
+    demo = spark.createDataFrame([("001", "Ann", 1), ("002", "Bo", 2), ("001", "Ann resent", 3)],
+                                 "sourced_id string, given_name string, line_no long")
+    supp = spark.createDataFrame([("001", "1", None, "Spanish", "Spanish", "2026-06-28", "Yes", 1)],
+                                 "per_id string, lep_status string, parent_permission_code string, "
+                                 "home_language string, student_language string, date_enrolled_district string, "
+                                 "iep string, line_no long")
+    users = spark.createDataFrame([("001", "student", "PK", "ann", 2), ("002", "teacher", "09,10", "bo", 1),
+                                   ("002", "Student", "05", "bo2", 3)],
+                                  "sourced_id string, role string, grades string, username string, line_no long")
+    out = {r.sourced_id: r for r in roster.merge_roster(demo, supp, users, dt.date(2026, 7, 1)).collect()}
+    assert set(out) == {"001", "002"}
+    assert out["001"].given_name == "Ann" and out["001"].eb_status == "EB" and out["001"].custom_list_ee == "Yes"
+    assert (out["002"].role, out["002"].grades, out["002"].username) == (None, None, None)
+    assert out["002"].eb_status == "Never Identified" and out["002"].days_in_district == "Beyond 4 Weeks"
