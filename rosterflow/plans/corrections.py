@@ -13,11 +13,9 @@ ticket keys, so they are map-side joins while the tickets are small.
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,65 +150,52 @@ def bulk_purge(accommodations: DataFrame, tickets: DataFrame) -> tuple[DataFrame
 
 # ---------------------------------------------------------------- ticket-driven reassignment
 
-MOVE_SCHEMA = ("assessment_date date, assessment_type_id int, start_student bigint, step long, "
-               "ticket_id string, to_student bigint, changed_by string")
-
-
 def ticket_steps(tickets: DataFrame) -> DataFrame:
-    """Reassignment tickets as ordered steps, one per (ticket, type id)."""
+    """Reassignment tickets as steps, one per (ticket, type id)."""
     t = tickets.where(F.col("kind") == "reassign")
     return (t.select("ticket_id", "from_student_id", "to_student_id", "assessment_date", "requested_by",
                      "requested_at", F.explode(F.array_distinct(F.col("assessment_type_ids"))).alias("assessment_type_id"))
             .where(F.col("assessment_type_id").isNotNull() & F.col("assessment_date").isNotNull()))
 
 
-def _replay_moves(steps: pd.DataFrame) -> pd.DataFrame:
-    """Apply one (date, type) group's tickets in order to every owner they can reach.
-
-    Tracks where each original owner's rows are; a ticket moves every set of
-    rows currently at its from-student.  Emits one row per move.
-    """
-    steps = steps.sort_values(["requested_at", "ticket_id"], kind="stable")
-    position: dict[int, int] = {}
-    at: dict[int, set[int]] = defaultdict(set)
-    out = []
-    for n, s in enumerate(steps.itertuples(index=False)):
-        src, dst = s.from_student_id, s.to_student_id
-        if pd.isna(src):
-            continue
-        src = int(src)
-        movers = at.pop(src, set())
-        if src not in position:
-            movers.add(src)
-        dst_key = None if pd.isna(dst) else int(dst)
-        for m in movers:
-            position[m] = dst_key
-            if dst_key is not None:
-                at[dst_key].add(m)
-            out.append((s.assessment_date, s.assessment_type_id, m, n, s.ticket_id, dst_key, s.requested_by))
-    return pd.DataFrame(out, columns=["assessment_date", "assessment_type_id", "start_student", "step",
-                                      "ticket_id", "to_student", "changed_by"])
-
-
 def resolve_ticket_moves(tickets: DataFrame) -> DataFrame:
-    """Every move of every original owner, per (date, type), in ticket order.
-
-    Tickets are grouped by (assessment date, type id); each group holds only
-    ticket steps, never test rows, and is replayed in order.
+    """Where each original owner's rows end up, per (date, type), after all tickets in order.
+
+    Each (assessment date, type id) group's steps are sorted by request time
+    (then ticket id) into one array; for every owner named as a from-student in
+    the group, the steps are folded in order: a step moves the rows when its
+    from-student is where they currently are.  The fold runs on the JVM
+    (``aggregate``) over ticket rows only, never over test rows.  Returns
+    (assessment_date, assessment_type_id, start_student, final_student,
+    changed_by, tickets) where ``tickets`` lists the tickets that moved them.
     """
-    steps = ticket_steps(tickets)
-    return (steps.groupBy("assessment_date", "assessment_type_id")
-            .applyInPandas(_replay_moves, MOVE_SCHEMA))
+    step = F.struct(F.col("requested_at"), F.col("ticket_id"), F.col("from_student_id").alias("src"),
+                    F.col("to_student_id").alias("dst"), F.col("requested_by").alias("by"))
+    groups = (ticket_steps(tickets).groupBy("assessment_date", "assessment_type_id")
+              .agg(F.array_sort(F.collect_list(step)).alias("steps")))
+    starts = groups.select("assessment_date", "assessment_type_id", "steps",
+                           F.explode(F.array_distinct(F.transform("steps", lambda x: x["src"]))).alias("start_student"))
+    starts = starts.where(F.col("start_student").isNotNull())
+    init = F.struct(F.col("start_student").cast("bigint").alias("at"), F.lit(None).cast("string").alias("by"),
+                    F.array().cast("array<string>").alias("tickets"))
+
+    def apply(acc, x):
+        moved = F.struct(x["dst"].cast("bigint").alias("at"), x["by"].cast("string").alias("by"),
+                         F.concat(acc["tickets"], F.array(x["ticket_id"])).alias("tickets"))
+        return F.when(acc["at"] == x["src"], moved).otherwise(acc)
+
+    folded = starts.withColumn("_end", F.aggregate("steps", init, apply))
+    return folded.select("assessment_date", "assessment_type_id", "start_student",
+                         F.col("_end.at").alias("final_student"), F.col("_end.by").alias("changed_by"),
+                         F.col("_end.tickets").alias("tickets"))
 
 
 def bulk_reassign(tests: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(new version, matched rows, per-ticket moved rows, moves) for all reassignment tickets."""
     moves = resolve_ticket_moves(tickets).checkpoint(eager=True)
-    final = (moves.groupBy("assessment_date", "assessment_type_id", "start_student")
-             .agg(F.max_by(F.struct("to_student", "changed_by"), "step").alias("_final"))
-             .select(F.col("start_student").alias("student_id"), "assessment_date", "assessment_type_id",
-                     F.col("_final.to_student").alias("_to"), F.col("_final.changed_by").alias("_by"),
-                     F.lit(True).alias("_moved")))
+    final = moves.where(F.size("tickets") > 0).select(
+        F.col("start_student").alias("student_id"), "assessment_date", "assessment_type_id",
+        F.col("final_student").alias("_to"), F.col("changed_by").alias("_by"), F.lit(True).alias("_moved"))
     keys = ["student_id", "assessment_date", "assessment_type_id"]
     joined = tests.join(broadcast_if_small(final), keys, "left")
     moved = F.coalesce(F.col("_moved"), F.lit(False))
@@ -221,7 +206,9 @@ def bulk_reassign(tests: DataFrame, tickets: DataFrame) -> tuple[DataFrame, Data
     matched = joined.where(moved).select(*cols)
     counts = (matched.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
               .withColumnRenamed("student_id", "start_student"))
-    per_ticket = (moves.join(counts, ["start_student", "assessment_date", "assessment_type_id"])
+    per_move = moves.select("start_student", "assessment_date", "assessment_type_id",
+                            F.explode("tickets").alias("ticket_id"))
+    per_ticket = (per_move.join(counts, ["start_student", "assessment_date", "assessment_type_id"])
                   .groupBy("ticket_id").agg(F.sum("_rows").alias("rows_moved")))
     all_tickets = tickets.where(F.col("kind") == "reassign").select("ticket_id")
     per_ticket = (all_tickets.join(per_ticket, "ticket_id", "left")
