@@ -111,25 +111,47 @@ def unprocessed_files(spark: SparkSession, pattern: str, marker: str = PROCESSED
     return sorted(paths)
 
 
+HEADER_PROBE_BYTES = 1 << 16
+
+
+def _first_lines(batches):
+    """For each path, its first line, read from the first bytes of the file only."""
+    import pandas as pd
+
+    from rosterflow.sources.files import arrow_filesystem
+
+    for batch in batches:
+        headers = []
+        for path in batch["path"]:
+            filesystem, inner = arrow_filesystem(path)
+            with filesystem.open_input_stream(inner) as stream:
+                head = stream.read(HEADER_PROBE_BYTES)
+            headers.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig"))
+        yield pd.DataFrame({"path": list(batch["path"]), "header": headers})
+
+
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(path, header line) for every file; executors read only each file's first bytes."""
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    return listing.repartition(max(1, min(len(paths), _default_parallelism(spark)))).mapInPandas(
+        _first_lines, "path string, header string")
+
+
+def _default_parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def scan_files_by_header(spark: SparkSession, paths: Sequence[str], tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
                          file_name_column: str = "source_file") -> DataFrame:
     """Read CSV files that may order their columns differently, each by its own header.
 
-    Files are grouped by their header line; each group is one multi-file scan
-    with ``enforceSchema`` off, and the groups are appended by column name.
-    The header of each file is its first line: the first row of the split
-    that starts at offset 0.
+    Files are grouped by their header line (read from the first bytes of each
+    file only); each group is one multi-file scan with ``enforceSchema`` off,
+    and the groups are appended by column name.
     """
-    # The first line of each file: rows of one file come in order within a split,
-    # and the header sits at offset 0 of the first split.
-    firsts = (spark.read.text(list(paths))
-              .where(F.col("_metadata.file_block_start") == 0)
-              .withColumn("path", F.col("_metadata.file_path"))
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .groupBy("path").agg(F.min_by("value", "_mid").alias("header")))
     groups: dict[str, list[str]] = {}
-    for row in firsts.collect():
-        groups.setdefault(row["header"], []).append(unquote(row["path"]))
+    for row in file_headers(spark, list(paths)).collect():
+        groups.setdefault(row["header"], []).append(row["path"])
     frames = []
     for group_paths in groups.values():
         df = scan_csv(spark, sorted(group_paths), tokens)

@@ -22,3 +22,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def arrow_filesystem(path: str):
+    """(pyarrow file system, path inside it) for a plain path, a ``file:`` path or a store URI.
+
+    Usable inside tasks, where the session's Hadoop file system is not.
+    """
+    from urllib.parse import quote
+
+    from pyarrow import fs
+    if path.startswith("file:") or "://" not in path:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return fs.LocalFileSystem(), "/" + local.lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
