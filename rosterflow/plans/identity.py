@@ -34,12 +34,14 @@ def duplicate_pairs(registry: DataFrame) -> DataFrame:
     """Pairs of different records with equal birth date and equal normalised names."""
     keyed = (registry.where(F.col("birth_date").isNotNull())
              .select("student_id", "birth_date", name_key(F.col("given_name")).alias("_g"),
-                     name_key(F.col("family_name")).alias("_f")))
-    a = keyed.select(F.col("student_id").alias("student_id_a"), "birth_date", "_g", "_f")
-    b = keyed.select(F.col("student_id").alias("student_id_b"), "birth_date", "_g", "_f")
-    return (a.join(b, ["birth_date", "_g", "_f"])
-            .where(F.col("student_id_a") < F.col("student_id_b"))
-            .select("student_id_a", "student_id_b", "birth_date"))
+                     name_key(F.col("family_name")).alias("_f"))
+             .checkpoint(eager=True))
+    # The folded names are computed once (checkpointed) and read by both sides.
+    a, b = keyed.alias("a"), keyed.alias("b")
+    cond = ((F.col("a.birth_date") == F.col("b.birth_date")) & (F.col("a._g") == F.col("b._g"))
+            & (F.col("a._f") == F.col("b._f")) & (F.col("a.student_id") < F.col("b.student_id")))
+    return a.join(b, cond).select(F.col("a.student_id").alias("student_id_a"),
+                                  F.col("b.student_id").alias("student_id_b"), F.col("a.birth_date").alias("birth_date"))
 
 
 @pandas_udf(StringType())
