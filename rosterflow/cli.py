@@ -24,6 +24,7 @@ def _date(text: str) -> dt.date:
 
 
 def main(argv: list[str] | None = None) -> dict:
+    """Parse the command line, run one job, print its result (paths or counts) as JSON."""
     parser = argparse.ArgumentParser(prog="rosterflow")
     sub = parser.add_subparsers(dest="job", required=True)
 

@@ -26,6 +26,7 @@ def _col(c: Column | str) -> Column:
 
 
 def as_date_literal(value: dt.date | str) -> Column:
+    """A date (or ISO text) as a DATE literal column."""
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)

@@ -148,4 +148,5 @@ def final_permission_code(status: Column, permission: Column) -> Column:
 
 
 def credit_flag(credit_date: Column) -> Column:
+    """'Y' when a credit date is present, else 'N'."""
     return F.when(credit_date.isNotNull(), "Y").otherwise("N")

@@ -31,6 +31,7 @@ def quote(name: str) -> str:
 
 
 def qcol(name: str) -> Column:
+    """Column by name, safe for names with spaces or dots."""
     return F.col(quote(name))
 
 
@@ -60,6 +61,7 @@ def recode(c: Column, mapping: Mapping[str, str]) -> Column:
 
 
 def recode_level(c: Column) -> Column:
+    """Oral proficiency level with its rank prefix; other values pass through."""
     return recode(c, LEVEL_RANKS)
 
 

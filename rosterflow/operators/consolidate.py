@@ -20,6 +20,7 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def row_struct(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
+    """The named columns (default all) as one struct column."""
     cols = list(columns) if columns is not None else df.columns
     return F.struct(*[qcol(c) for c in cols])
 

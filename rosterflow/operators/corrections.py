@@ -50,6 +50,7 @@ def split_on(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def matching_count(df: DataFrame, predicate: Column) -> Column:
+    """Aggregate: rows for which ``predicate`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(predicate, F.lit(False)))
 
 

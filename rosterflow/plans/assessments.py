@@ -105,6 +105,7 @@ def canonical_columns(layout: TestLayout, district: str, source_file: Column) ->
 
 def standardise(rows: DataFrame, layout: TestLayout = ORAL_LAYOUT, district: str = DISTRICT,
                 source_file: str = "source_file", keep: list[str] = ()) -> DataFrame:
+    """Delivered score rows in the canonical layout (plus ``keep`` columns)."""
     return rows.select(*[qcol(k) for k in keep], *canonical_columns(layout, district, qcol(source_file)))
 
 
@@ -131,12 +132,14 @@ def quality_flags(canonical: DataFrame, registry_ids: DataFrame, default_date: s
 
 
 def quality_counts(flags: DataFrame) -> DataFrame:
+    """Per source file: rows and rows with each quality flag."""
     return flags.groupBy("SourceFile").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("missing_id").alias("missing_id"),
         F.count_if("bad_date").alias("bad_date"), F.count_if("unknown_id").alias("unknown_id"))
 
 
 def flagged_rows(flags: DataFrame) -> DataFrame:
+    """Rows with at least one quality flag."""
     return flags.where(F.col("missing_id") | F.col("bad_date") | F.col("unknown_id"))
 
 
@@ -169,14 +172,17 @@ def _scores(spark, tables_dir):
 
 
 def scan_unprocessed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score rows of files not marked processed; fails when none is left."""
     return unprocessed_rows(_scores(spark, tables_dir))
 
 
 def recode_level_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked proficiency level of every score row."""
     return _scores(spark, tables_dir).select("line_no", recode_level(F.col("oral_prof_level")).alias("level"))
 
 
 def score_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every score row in the canonical layout, keyed by line_no."""
     return standardise(_scores(spark, tables_dir), keep=["line_no"])
 
 
@@ -191,6 +197,7 @@ def assessment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assessment_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file quality counts of the unprocessed score files."""
     canonical = standardise(unprocessed_rows(_scores(spark, tables_dir)))
     return quality_counts(quality_flags(canonical, read_table(spark, tables_dir, "student_registry")))
 
@@ -204,6 +211,7 @@ def assessment_qc_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_score_files(spark: SparkSession, tables_dir: str, late_after_days: int = 60) -> DataFrame:
+    """Unprocessed score files with their latest test date, arrival and delay."""
     rows = _scores(spark, tables_dir).where(~F.col("source_file").contains("-processed"))
     per_file = rows.groupBy("source_file").agg(
         F.max(parse_date(F.col("oral_test_date"))).alias("last_test_date"),

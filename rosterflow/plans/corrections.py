@@ -119,6 +119,7 @@ def run_purge(accommodations: DataFrame, registry: DataFrame, p: Purge, run_dir:
 # ---------------------------------------------------------------- ticket-driven purge
 
 def purge_tickets(tickets: DataFrame) -> DataFrame:
+    """Purge tickets as (ticket, student, accommodation, day) keys."""
     return (tickets.where(F.col("kind") == "purge")
             .select("ticket_id", F.col("from_student_id").alias("student_id"),
                     "district_accommodation_id", F.col("changed_on").alias("_day")))
@@ -243,31 +244,37 @@ def _registry(spark, tables_dir):
 
 
 def reassign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up, reassign and write the next test-table version; returns that version."""
     new, _ = run_reassign(_tests(spark, tables_dir), REASSIGN, new_run_dir(spark, "reassign"))
     return new
 
 
 def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reassignment's audit counts over the input and the written version."""
     _, audit = run_reassign(_tests(spark, tables_dir), REASSIGN, new_run_dir(spark, "reassign"))
     return audit
 
 
 def accommodations_on_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accommodation rows changed on the purge day at any time."""
     return _accommodations(spark, tables_dir).where(calendar_day_range(F.col("last_changed"), PURGE.day))
 
 
 def purge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the purge would remove."""
     _, removed = purge(_accommodations(spark, tables_dir), _registry(spark, tables_dir), PURGE)
     return removed
 
 
 def purge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up, purge and write the next accommodation-table version; returns that version."""
     new, _ = run_purge(_accommodations(spark, tables_dir), _registry(spark, tables_dir), PURGE,
                        new_run_dir(spark, "purge"))
     return new
 
 
 def bulk_purge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every purge ticket, writing backup, counts and the next version; returns it."""
     kept, removed, per_ticket = bulk_purge(_accommodations(spark, tables_dir),
                                            read_table(spark, tables_dir, "correction_tickets"))
     run_dir = new_run_dir(spark, "bulk_purge")
@@ -277,6 +284,7 @@ def bulk_purge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulk_reassign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every reassignment ticket in order, writing backup, counts and the next version."""
     new, matched, per_ticket, _ = bulk_reassign(_tests(spark, tables_dir),
                                                 read_table(spark, tables_dir, "correction_tickets"))
     run_dir = new_run_dir(spark, "bulk_reassign")
@@ -298,16 +306,19 @@ def reassign_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of test rows imported more than once, with size and first row id."""
     from rosterflow.operators.consolidate import copy_groups
     return copy_groups(_tests(spark, tables_dir), COPY_COLUMNS, "test_row_id", first_name="first_test_row_id")
 
 
 def dedup_student_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next test-table version without double imports, written to a new location."""
     tests = _tests(spark, tables_dir)
     return write_version(dedup_tests(tests).select(*tests.columns), new_run_dir(spark, "dedup_tests") + "/student_tests")
 
 
 def duplicate_accommodations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accommodation assignments repeated for the same student, accommodation and time."""
     from rosterflow.operators.consolidate import copy_groups
     return copy_groups(_accommodations(spark, tables_dir),
                        ["student_id", "district_accommodation_id", "last_changed"], "accommodation_row_id",

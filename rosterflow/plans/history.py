@@ -164,47 +164,57 @@ def _students(spark, tables_dir):
 
 
 def last_history_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each learner's last delivered history row (largest line_no), unchanged."""
     return last_row_per_key(_history(spark, tables_dir), KEY, "line_no")
 
 
 def distinct_student_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student-file rows without line_no, each distinct combination once."""
     return _students(spark, tables_dir).drop("line_no").distinct()
 
 
 def best_valid_yuss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest years-in-US-schools text per learner, ignoring NULL and the placeholder."""
     return (_history(spark, tables_dir).groupBy(KEY)
             .agg(best_valid_value(F.col("years_in_us_schools"), YUSS_PLACEHOLDERS).alias("best_valid_yuss")))
 
 
 def earliest_entry_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest readable first-entry date per learner."""
     return (_history(spark, tables_dir).groupBy(KEY)
             .agg(F.min(parse_date(F.col("first_entry_dt"))).alias("entry_date_min")))
 
 
 def history_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest start, latest end, and whether the end follows the last start."""
     return reduce_history(_history(spark, tables_dir)).select(
         KEY, "lep_start_min", "lep_start_max", "lep_end_max", "end_after_start")
 
 
 def effective_exit_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest end date, kept only when it follows the latest start."""
     return reduce_history(_history(spark, tables_dir)).select(KEY, "lep_end_effective")
 
 
 def bilingual_credit_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first history row's credit date and its Y/N flag per learner."""
     return reduce_history(_history(spark, tables_dir)).select(KEY, "bil_credit_date_first", "bil_credit_flag")
 
 
 def parse_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three history date columns of every row, parsed."""
     return _history(spark, tables_dir).select("line_no", *[parse_date(F.col(c)).alias(c) for c in DATE_COLUMNS])
 
 
 def monitoring_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring year of every history row's end date."""
     exit_date = parse_date(F.col("lep_end_date"))
     return _history(spark, tables_dir).select(
         "line_no", exit_date.alias("exit_date"), monitoring_year(exit_date, AS_OF).alias("monitoring_year"))
 
 
 def history_end_before_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows whose parsed end date precedes their own start date."""
     h = _history(spark, tables_dir).select(
         "line_no", KEY, parse_date(F.col("lep_start_date")).alias("lep_start_date"),
         parse_date(F.col("lep_end_date")).alias("lep_end_date"))
@@ -220,6 +230,7 @@ def sort_nulls_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dyslexia_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dyslexia status of every student-file row."""
     s = _students(spark, tables_dir)
     return s.select("line_no", KEY, rules.dyslexia_status(F.col("dyslexia_identified"),
                                                           F.col("dyslexia_dismissal_date")).alias("dyslexic_status"))
@@ -231,24 +242,29 @@ def _classified_rows(spark, tables_dir):
 
 
 def history_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived learner status of every student-file row, and whether it is reported."""
     return _classified_rows(spark, tables_dir).select(
         "line_no", KEY, "lep_status_derived",
         F.col("lep_status_derived").isin(rules.REPORTABLE_STATUSES).alias("reportable"))
 
 
 def years_in_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years in US schools to report for every student-file row."""
     return _classified_rows(spark, tables_dir).select("line_no", KEY, "years_in_school")
 
 
 def receiving_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every student-file row is receiving language services."""
     return _classified_rows(spark, tables_dir).select("line_no", KEY, "receiving_services")
 
 
 def history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history job over the stored tables: reportable classified students."""
     return history_job_frame(_students(spark, tables_dir), _history(spark, tables_dir))
 
 
 def history_status_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reportable learners and distinct students per campus, status and services flag."""
     return (history_job(spark, tables_dir).groupBy("campus", "lep_status_derived", "receiving_services")
             .agg(F.count(F.lit(1)).alias("learners"), F.countDistinct(KEY).alias("distinct_students")))
 

@@ -117,14 +117,17 @@ def reassign_moves(tickets: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def duplicate_student_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of registry records with equal birth date and normalised names."""
     return duplicate_pairs(read_table(spark, tables_dir, "student_registry"))
 
 
 def fuzzy_duplicate_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely duplicate registry records despite misspelt or re-ordered names."""
     return fuzzy_pairs(read_table(spark, tables_dir, "student_registry"))
 
 
 def student_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry ids joined into one person by duplicate pairs and reassignment tickets."""
     pairs = duplicate_pairs(read_table(spark, tables_dir, "student_registry")).select(
         F.col("student_id_a").alias("src"), F.col("student_id_b").alias("dst"))
     tickets = read_table(spark, tables_dir, "correction_tickets")
@@ -142,6 +145,7 @@ def student_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def reassign_chain_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final owner of each reassignment ticket after following later moves."""
     tickets = read_table(spark, tables_dir, "correction_tickets")
     moves = reassign_moves(tickets)
     chains = follow_moves(moves).withColumnRenamed("src", "to_student_id")

@@ -48,5 +48,6 @@ def predict_levels(model: PipelineModel, tests: DataFrame) -> DataFrame:
 
 
 def performance_level_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the level model on the test table and predict a level for every scored row."""
     tests = read_table(spark, tables_dir, "student_tests")
     return predict_levels(train_level_model(tests), tests)

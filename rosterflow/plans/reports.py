@@ -34,6 +34,7 @@ def _tests(spark, tables_dir):
 
 
 def top_students_by_tests(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` student ids with most test rows in each school year."""
     counts = (_tests(spark, tables_dir)
               .groupBy(school_year(F.col("assessment_date")).alias("school_year"), "student_id")
               .agg(F.count(F.lit(1)).alias("tests")))
@@ -65,6 +66,7 @@ def test_coverage_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_summary_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test counts and scale score statistics per test type and grade."""
     return _tests(spark, tables_dir).groupBy("assessment_type_id", "test_grade").agg(
         F.count(F.lit(1)).alias("tests"), F.count("scale_score").alias("scored"),
         F.avg("scale_score").alias("mean_score"), F.min("scale_score").alias("min_score"),

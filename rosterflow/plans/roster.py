@@ -29,11 +29,13 @@ EXTRACT_STEM = "OneRoster_Students_processed_"
 
 
 def with_roster_status(supplement: DataFrame) -> DataFrame:
+    """Add ``eb_status`` from the supplement's status and permission codes."""
     return supplement.withColumn("eb_status", rules.roster_status(F.col("lep_status"),
                                                                   F.col("parent_permission_code")))
 
 
 def with_enrolment_week(df: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Add ``days_in_district``, the enrolment week band of eligible students."""
     return df.withColumn("days_in_district", rules.enrolment_week(
         F.col("eb_status"), F.col("home_language"), F.col("student_language"),
         F.col("date_enrolled_district"), as_of))
@@ -114,6 +116,7 @@ def roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def early_education_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The early-education IEP flag of every merged roster student."""
     return roster_job(spark, tables_dir).select("sourced_id", "custom_list_ee")
 
 

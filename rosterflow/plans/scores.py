@@ -78,6 +78,7 @@ def merge_import(tests: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def score_import_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the unprocessed oral test rows into a new version of the test table."""
     tests = read_table(spark, tables_dir, "student_tests")
     fresh, rejected = import_rows(read_table(spark, tables_dir, "score_deliveries"),
                                   read_table(spark, tables_dir, "student_registry"), tests)

@@ -40,6 +40,7 @@ SPELL_JOB_COLUMNS = TEXT_COLUMNS + SPELL_FIELDS + ["spell_status", "ppc_final"]
 
 
 def with_tokens(df: DataFrame, tokens=SPELL_NULL_TOKENS) -> DataFrame:
+    """The spell text columns with the given missing-value tokens as NULL."""
     return nullify_tokens(df, [c for c in TEXT_COLUMNS if c in df.columns], tokens)
 
 
@@ -70,6 +71,7 @@ def collapse_spells(rows: DataFrame, group: list[str] = (KEY,), order: str = "li
 
 
 def classify_spells(collapsed: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Add ``spell_status`` and ``ppc_final`` to collapsed spell rows."""
     status = rules.spell_status(F.col("spell_designation"), F.col("spell_end"), F.col("spell_ppc"), as_of)
     return (collapsed.withColumn("spell_status", status)
             .withColumn("ppc_final", rules.final_permission_code(F.col("spell_status"), F.col("spell_ppc"))))
@@ -144,19 +146,23 @@ def _deliveries(spark, tables_dir):
 
 
 def scan_default_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spell rows with the default missing-value tokens as NULL."""
     rows = with_tokens(_deliveries(spark, tables_dir), DEFAULT_NULL_TOKENS)
     return rows.select("line_no", *TEXT_COLUMNS)
 
 
 def scan_custom_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spell rows with the delivery's own four tokens as NULL ('N/A' kept)."""
     return with_tokens(_deliveries(spark, tables_dir)).select("line_no", *TEXT_COLUMNS)
 
 
 def scan_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the newest spell delivery, unchanged."""
     return latest_delivery(_deliveries(spark, tables_dir))
 
 
 def forward_fill_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race of every row of the newest delivery, filled from the previous delivered row."""
     rows = with_tokens(latest_delivery(_deliveries(spark, tables_dir)))
     filled = forward_fill(rows.select("line_no", KEY, "race"), "race", [F.col("line_no")], name="race_filled")
     return filled.select("line_no", KEY, "race_filled")
@@ -168,25 +174,30 @@ def _collapsed_latest(spark, tables_dir):
 
 
 def pick_start_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest start date text per started student of the newest delivery."""
     return (_collapsed_latest(spark, tables_dir).groupBy(KEY)
             .agg(F.max("start_date").alias("spell_start_max")))
 
 
 def current_spell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current spell of every started student of the newest delivery."""
     started = _collapsed_latest(spark, tables_dir)
     return collapse_spells(started).select(KEY, "spell_end", "spell_yuss", "spell_designation", "spell_ppc",
                                            "spell_line_no")
 
 
 def spell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spell job over the stored table: one classified row per student."""
     return spell_job_frame(_deliveries(spark, tables_dir))
 
 
 def spell_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spell status of every student of the spell job."""
     return spell_job(spark, tables_dir).select(KEY, "spell_status")
 
 
 def final_permission_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permission code to publish for every student of the spell job."""
     return spell_job(spark, tables_dir).select(KEY, "ppc_final")
 
 
@@ -214,6 +225,7 @@ def spell_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_change_between_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students whose spell status differs between consecutive deliveries."""
     deliveries = _deliveries(spark, tables_dir)
     classified = classify_each_delivery(deliveries).join(
         broadcast_if_small(delivery_order(deliveries).drop("file_modified")), "source_file")
@@ -227,6 +239,7 @@ def status_change_between_deliveries(spark: SparkSession, tables_dir: str) -> Da
 
 
 def spell_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of each student's spell status across deliveries."""
     deliveries = _deliveries(spark, tables_dir)
     classified = classify_each_delivery(deliveries).join(
         broadcast_if_small(delivery_order(deliveries).drop("file_modified")), "source_file")

@@ -23,6 +23,7 @@ class NoUnprocessedFiles(IOError):
 
 
 def csv_reader(spark: SparkSession, multi_line: bool = False):
+    """A CSV reader keeping every value as delivered text (no trimming, header on)."""
     return (spark.read.format("csv")
             .option("header", "true")
             .option("inferSchema", "false")

@@ -20,6 +20,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

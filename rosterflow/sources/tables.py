@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a stored table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -21,6 +21,7 @@ KEYS = ["change_day", "district_accommodation_id", "student_id"]
 
 def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, updates_dir: str,
                        checkpoint_dir: str, files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
+    """Start the stream of per (day, accommodation, student) counts over ``landing``."""
     stream = (spark.readStream.format("parquet").schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
     triples = (stream.where(F.col("last_changed").isNotNull())

@@ -43,4 +43,5 @@ def start_assessment_stream(spark: SparkSession, landing: str, schema: StructTyp
 
 
 def read_canonical(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All canonical rows the stream has written."""
     return spark.read.parquet(f"{output_dir}/canonical").drop("batch_id")

@@ -36,6 +36,7 @@ def latest_results(rows: DataFrame) -> DataFrame:
 
 def start_latest_scores(spark: SparkSession, landing: str, schema: StructType, updates_dir: str,
                         checkpoint_dir: str, files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps each student's latest result over ``landing``."""
     stream = (spark.readStream.format("parquet").schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
     writer = (latest_results(stream).writeStream.outputMode("update")
@@ -46,4 +47,5 @@ def start_latest_scores(spark: SparkSession, landing: str, schema: StructType, u
 
 
 def current_scores(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """Current latest result per student, merged from the written batches."""
     return latest_per_key(read_batches(spark, updates_dir), ["student_id"])
