@@ -221,3 +221,22 @@ def test_roster_merge_keeps_students_without_student_user(spark):
     assert out["001"].given_name == "Ann" and out["001"].eb_status == "EB" and out["001"].custom_list_ee == "Yes"
     assert (out["002"].role, out["002"].grades, out["002"].username) == (None, None, None)
     assert out["002"].eb_status == "Never Identified" and out["002"].days_in_district == "Beyond 4 Weeks"
+
+
+def test_assessment_stream_redoes_an_uncommitted_batch_once(spark, sf0001, folder):
+    scores = read_table(spark, sf0001, "score_deliveries")
+    registry = read_table(spark, sf0001, "student_registry")
+    for n, _, land in _land(scores, "source_file", "received_at", f"{folder}/landing"):
+        land()
+    args = (spark, f"{folder}/landing/*", scores.schema, registry, f"{folder}/out", f"{folder}/ck", "tx-district")
+    assess_stream.start_assessment_stream(*args, files_per_batch=3).awaitTermination()
+    commits = sorted(int(n) for n in os.listdir(f"{folder}/ck/commits") if n.isdigit())
+    # As if the job had died after writing the last batch's rows but before committing it.
+    os.remove(f"{folder}/ck/commits/{commits[-1]}")
+    crc = f"{folder}/ck/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    assess_stream.start_assessment_stream(*args, files_per_batch=3).awaitTermination()
+    got = assess_stream.read_canonical(spark, f"{folder}/out")
+    expected = assessments.standardise(scores.where(~F.col("source_file").contains("-processed")))
+    assert multiset(got.select(*expected.columns).collect()) == multiset(expected.collect())
