@@ -8,6 +8,10 @@
     python -m rosterflow.cli reassign --tables /db --output /runs/1 --from 15812 --to 16096 \\
         --date 2021-05-01 --types 77,79,84 --changed-by 247847
     python -m rosterflow.cli purge --tables /db --output /runs/2 --accommodation 1 --day 2022-02-15
+    python -m rosterflow.cli bulk-reassign --tables /db --output /runs/3
+    python -m rosterflow.cli bulk-purge --tables /db --output /runs/4
+    python -m rosterflow.cli stream-assessments --landing '/landing/*' --registry reg.parquet \
+        --output /out --checkpoint /ck --district tx-district [--continuous]
 """
 
 from __future__ import annotations
@@ -58,6 +62,15 @@ def main(argv: list[str] | None = None) -> dict:
         p.add_argument(a, required=True)
     p.add_argument("--accommodation", type=int, required=True)
 
+    for name in ("bulk-reassign", "bulk-purge"):
+        p = job(name, dated=False)
+        p.add_argument("--tables", required=True)
+        p.add_argument("--output", required=True)
+    p = job("stream-assessments", dated=False)
+    for a in ("--landing", "--registry", "--output", "--checkpoint", "--district"):
+        p.add_argument(a, required=True)
+    p.add_argument("--continuous", action="store_true")
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "roster":
@@ -81,6 +94,34 @@ def main(argv: list[str] | None = None) -> dict:
                          tuple(int(t) for t in args.types.split(",")), args.changed_by)
         _, audit = run_reassign(read_table(spark, args.tables, "student_tests"), r, args.output)
         result = audit.first().asDict()
+    elif args.job == "bulk-reassign":
+        from rosterflow.operators.corrections import write_backup, write_version
+        from rosterflow.plans.corrections import bulk_reassign
+        from rosterflow.sources.tables import read_table
+        new, matched, per_ticket, _ = bulk_reassign(read_table(spark, args.tables, "student_tests"),
+                                                    read_table(spark, args.tables, "correction_tickets"))
+        write_backup(matched, f"{args.output}/backup")
+        per_ticket.write.parquet(f"{args.output}/moved_per_ticket")
+        write_version(new, f"{args.output}/student_tests")
+        result = {r["ticket_id"]: r["rows_moved"] for r in per_ticket.collect()}
+    elif args.job == "bulk-purge":
+        from rosterflow.operators.corrections import write_backup, write_version
+        from rosterflow.plans.corrections import bulk_purge
+        from rosterflow.sources.tables import read_table
+        kept, removed, per_ticket = bulk_purge(read_table(spark, args.tables, "test_accommodations"),
+                                               read_table(spark, args.tables, "correction_tickets"))
+        write_backup(removed, f"{args.output}/backup")
+        per_ticket.write.parquet(f"{args.output}/removed_per_ticket")
+        write_version(kept, f"{args.output}/test_accommodations")
+        result = {r["ticket_id"]: r["removed"] for r in per_ticket.collect()}
+    elif args.job == "stream-assessments":
+        from rosterflow.streaming.assessments import start_assessment_stream
+        registry = spark.read.parquet(args.registry)
+        schema = spark.read.parquet(args.landing).schema
+        query = start_assessment_stream(spark, args.landing, schema, registry, args.output, args.checkpoint,
+                                        args.district, available_now=not args.continuous)
+        query.awaitTermination()
+        result = {"output": args.output, "last_batch": (query.lastProgress or {}).get("batchId")}
     else:
         from rosterflow.plans.corrections import Purge, run_purge
         from rosterflow.sources.tables import read_table

@@ -240,3 +240,35 @@ def test_assessment_stream_redoes_an_uncommitted_batch_once(spark, sf0001, folde
     got = assess_stream.read_canonical(spark, f"{folder}/out")
     expected = assessments.standardise(scores.where(~F.col("source_file").contains("-processed")))
     assert multiset(got.select(*expected.columns).collect()) == multiset(expected.collect())
+
+
+def test_accommodation_stream_redoes_an_uncommitted_batch_once(spark, sf0001, folder):
+    acc = read_table(spark, sf0001, "test_accommodations")
+    chunked = acc.withColumn("_chunk", (F.col("accommodation_row_id") % 4).cast("int"))
+    for c in range(4):
+        chunked.where(F.col("_chunk") == c).drop("_chunk").coalesce(1).write.parquet(f"{folder}/landing/c{c}")
+    args = (spark, f"{folder}/landing/*", acc.schema, f"{folder}/updates", f"{folder}/ck")
+    acc_stream.start_daily_counts(*args, files_per_batch=1).awaitTermination()
+    last = max(int(n) for n in os.listdir(f"{folder}/ck/commits") if n.isdigit())
+    # As if the job had died after writing the last batch's updates but before committing it.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{folder}/ck/commits/{name}"):
+            os.remove(f"{folder}/ck/commits/{name}")
+    acc_stream.start_daily_counts(*args, files_per_batch=1).awaitTermination()
+    got = acc_stream.daily_counts(spark, f"{folder}/updates")
+    src = acc.where(F.col("last_changed").isNotNull())
+    expected = src.groupBy(F.to_date("last_changed").alias("change_day"), "district_accommodation_id").agg(
+        F.count(F.lit(1)).alias("assignments"), F.countDistinct("student_id").alias("students"))
+    assert multiset(got.collect()) == multiset(expected.select(*got.columns).collect())
+
+
+def test_command_line_bulk_corrections(spark, sf0001, folder):
+    from rosterflow.cli import main
+    moved = main(["bulk-reassign", "--tables", sf0001, "--output", f"{folder}/r"])
+    assert set(moved) == {r.ticket_id for r in read_table(spark, sf0001, "correction_tickets")
+                          .where("kind = 'reassign'").collect()}
+    removed = main(["bulk-purge", "--tables", sf0001, "--output", f"{folder}/p"])
+    kept = spark.read.parquet(f"{folder}/p/test_accommodations").count()
+    backup = spark.read.parquet(f"{folder}/p/backup").select("accommodation_row_id").distinct().count()
+    assert kept + backup == read_table(spark, sf0001, "test_accommodations").count()
+    assert all(v >= 0 for v in removed.values())
