@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> dict:
         result = {"extract": run_spell_job(spark, args.landing, args.as_of, args.district, args.output)}
     elif args.job == "assessments":
         from rosterflow.plans.assessments import run_assessment_job
-        result = run_assessment_job(spark, args.landing, args.registry, args.output, args.district)
+        result = run_assessment_job(spark, args.landing, args.registry, args.output, args.district, args.as_of)
     elif args.job == "reassign":
         from rosterflow.plans.corrections import Reassignment, run_reassign
         from rosterflow.sources.tables import read_table

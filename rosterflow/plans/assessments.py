@@ -9,6 +9,7 @@ per file.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -144,13 +145,15 @@ def flagged_rows(flags: DataFrame) -> DataFrame:
 
 
 def run_assessment_job(spark: SparkSession, landing_pattern: str, registry_path: str, output_dir: str,
-                       district: str, headers: Mapping[str, str] = ORAL_FILE_HEADERS,
+                       district: str, as_of: dt.date | None = None, headers: Mapping[str, str] = ORAL_FILE_HEADERS,
                        layout: TestLayout = ORAL_LAYOUT) -> dict[str, str]:
     """Entry point: standardise every unprocessed file (each by its own header) and run QC.
 
     Writes the canonical rows, the flagged rows and the per-file counts below
-    ``output_dir``; returns their paths.  Fails when no unprocessed file is left.
+    ``<output_dir>/<district>/<as_of as yyyymmdd>``; returns their paths.  Fails
+    when no unprocessed file is left.
     """
+    output_dir = f"{output_dir.rstrip('/')}/{district}/{(as_of or dt.date.today()):%Y%m%d}"
     paths = unprocessed_files(spark, landing_pattern)
     raw = scan_files_by_header(spark, paths)
     raw = raw.withColumnsRenamed({v: k for k, v in headers.items() if v in raw.columns})

@@ -272,3 +272,17 @@ def test_command_line_bulk_corrections(spark, sf0001, folder):
     backup = spark.read.parquet(f"{folder}/p/backup").select("accommodation_row_id").distinct().count()
     assert kept + backup == read_table(spark, sf0001, "test_accommodations").count()
     assert all(v >= 0 for v in removed.values())
+
+
+def test_upsert_rerun_of_a_delivery_changes_nothing(spark, sf0001, folder):
+    deliveries = read_table(spark, sf0001, "spell_deliveries")
+    classified = spells.classify_each_delivery(deliveries)
+    order = [r.source_file for r in spells.delivery_order(deliveries).orderBy("delivery_no").collect()]
+    table = f"{folder}/current"
+    for name in order:
+        path = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == name))
+    before = multiset(spark.read.parquet(path).collect())
+    again = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == order[-1]))
+    assert multiset(spark.read.parquet(again).collect()) == before
+    older = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == order[0]))
+    assert multiset(spark.read.parquet(older).collect()) == before
