@@ -71,4 +71,9 @@ def calendar_day_range(ts: Column | str, day: dt.date | str) -> Column:
         day = dt.date.fromisoformat(day)
     start = dt.datetime(day.year, day.month, day.day)
     end = start + dt.timedelta(days=1)
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= wall_clock_literal(start)) & (ts < wall_clock_literal(end))
+
+
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone (session or machine) shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -73,10 +73,16 @@ def latest_delivery(df: DataFrame, file_col: str = "source_file", modified_col:
     single row); its values then filter the scan as literals, so the filter
     reaches Parquet and row groups of other deliveries are skipped.
     """
-    newest = df.agg(F.max(F.struct(F.col(modified_col), F.col(file_col))).alias("_newest")).first()["_newest"]
-    if newest is None:
+    newest = df.agg(F.max(F.struct(F.col(modified_col), F.col(file_col),
+                                   F.col(modified_col).cast("string"))).alias("_newest"))
+    row = newest.first()["_newest"]
+    if row is None:
         return df.where(F.lit(False))
-    return df.where((F.col(modified_col) == F.lit(newest[modified_col])) & (F.col(file_col) == F.lit(newest[file_col])))
+    # The time travels as its own text and is cast back to the column's type,
+    # so neither the machine's nor the session's time zone can shift it.
+    modified_type = df.schema[modified_col].dataType.simpleString()
+    when = F.lit(row[2]).cast(modified_type)
+    return df.where((F.col(modified_col) == when) & (F.col(file_col) == F.lit(row[1])))
 
 
 def latest_file(spark: SparkSession, pattern: str) -> str:

@@ -53,3 +53,14 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_day_filters_ignore_the_session_time_zone(spark, sf001):
+    from tests.compare import assert_same
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same(corrections.accommodations_on_day(spark, sf001), sf001, corrections.ACCOMMODATIONS_ON_DAY_SQL)
+        assert_same(spells.scan_latest_delivery(spark, sf001), sf001, spells.SCAN_LATEST_DELIVERY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
