@@ -110,20 +110,23 @@ def standardise(rows: DataFrame, layout: TestLayout = ORAL_LAYOUT, district: str
     return rows.select(*[qcol(k) for k in keep], *canonical_columns(layout, district, qcol(source_file)))
 
 
-def quality_flags(canonical: DataFrame, registry_ids: DataFrame, default_date: str | None = None) -> DataFrame:
+def quality_flags(canonical: DataFrame, registry_ids: DataFrame, default_date: str | None = None,
+                  few_rows: bool = False) -> DataFrame:
     """Canonical rows with ``missing_id``, ``bad_date`` and ``unknown_id``.
 
     ``registry_ids`` has one column, ``local_student_id``; ids compare exactly.
+    With ``few_rows`` (a micro-batch, a single file) the rows' distinct ids,
+    when their count is proven small, filter the registry map-side first, so
+    the registry is not shuffled for every batch.
     """
     date = F.coalesce(F.col("TestDate"), F.lit(default_date)) if default_date else F.col("TestDate")
     sid = F.col("StudentLocalID")
     missing = sid.isNull() | (F.trim(sid) == "")
-    # Only registry ids that occur among the rows matter: when the rows' ids are
-    # few (a micro-batch, one file), they filter the registry map-side.
-    wanted = canonical.select(F.col("StudentLocalID").alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    known = (registry_ids.select(F.col("local_student_id").alias("_known_id"))
-             .join(broadcast_if_small(wanted), F.col("_known_id") == F.col("_id"), "left_semi")
-             .distinct().withColumn("_known", F.lit(True)))
+    known = registry_ids.select(F.col("local_student_id").alias("_known_id"))
+    if few_rows:
+        wanted = canonical.select(F.col("StudentLocalID").alias("_id")).where(F.col("_id").isNotNull()).distinct()
+        known = known.join(broadcast_if_small(wanted), F.col("_known_id") == F.col("_id"), "left_semi")
+    known = known.distinct().withColumn("_known", F.lit(True))
     flagged = left_join_present_keys(canonical, known, "StudentLocalID", "_known_id").drop("_known_id")
     return (flagged.withColumn("TestDate", date)
             .withColumn("missing_id", missing)
@@ -159,12 +162,14 @@ def run_assessment_job(spark: SparkSession, landing_pattern: str, registry_path:
     raw = raw.withColumnsRenamed({v: k for k, v in headers.items() if v in raw.columns})
     canonical = standardise(raw, layout, district)
     registry = spark.read.parquet(registry_path).select("local_student_id")
-    flags = quality_flags(canonical, registry, layout.default_date)
+    # The files are parsed once; the three outputs are read from the flagged rows.
+    flags = quality_flags(canonical, registry, layout.default_date).persist()
     out = {"canonical": f"{output_dir}/canonical", "flagged": f"{output_dir}/qc_flagged",
            "counts": f"{output_dir}/qc_counts"}
-    canonical.write.mode("errorifexists").parquet(out["canonical"])
+    flags.select(*CANONICAL_COLUMNS).write.mode("errorifexists").parquet(out["canonical"])
     flagged_rows(flags).write.mode("errorifexists").parquet(out["flagged"])
     quality_counts(flags).write.mode("errorifexists").parquet(out["counts"])
+    flags.unpersist()
     return out
 
 

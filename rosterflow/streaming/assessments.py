@@ -32,7 +32,7 @@ def start_assessment_stream(spark: SparkSession, landing: str, schema: StructTyp
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         write_batch(rows, f"{output_dir}/canonical", batch_id)
-        write_batch(quality_counts(quality_flags(rows, registry_ids, layout.default_date)),
+        write_batch(quality_counts(quality_flags(rows, registry_ids, layout.default_date, few_rows=True)),
                     f"{output_dir}/qc_counts", batch_id)
         rows.unpersist()
 
