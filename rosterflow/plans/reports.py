@@ -46,23 +46,30 @@ def top_students_by_tests(spark: SparkSession, tables_dir: str, k: int = TOP_K)
 def test_coverage_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active students per campus and school year, and how many of them tested that year.
 
-    The school years present are few (one per calendar year of data), so they
-    are gathered once and spread over the per-campus counts without a join.
+    The test table is reduced once to each student's set of school years (at
+    most one entry per year, combined map-side, so a catch-all student stays
+    one small row), checkpointed, and joined to the active students; a single
+    aggregation per campus then counts, for every school year present, the
+    students whose set holds it.  The years themselves are few and are read
+    from the reduced table.
     """
-    tests = _tests(spark, tables_dir)
+    years_of = (_tests(spark, tables_dir)
+                .groupBy("student_id")
+                .agg(F.collect_set(school_year(F.col("assessment_date"))).alias("years"))
+                .checkpoint(eager=True))
+    years = sorted(r["y"] for r in years_of.select(F.explode("years").alias("y")).distinct().collect())
     active = (read_table(spark, tables_dir, "student_registry")
               .where((F.col("student_active") == 1) & F.col("campus_code").isNotNull())
               .select("student_id", "campus_code"))
-    tested = (tests.select("student_id", school_year(F.col("assessment_date")).alias("school_year"))
-              .distinct())
-    years = sorted(r["school_year"] for r in tested.select("school_year").distinct().collect())
-    per_campus = active.groupBy("campus_code").agg(F.count(F.lit(1)).alias("active_students"))
-    grid = per_campus.withColumn("school_year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
-    covered = (tested.join(active, "student_id")
-               .groupBy("campus_code", "school_year").agg(F.count(F.lit(1)).alias("tested_students")))
-    return (grid.join(covered, ["campus_code", "school_year"], "left")
-            .select("campus_code", "school_year", "active_students",
-                    F.coalesce(F.col("tested_students"), F.lit(0)).cast("bigint").alias("tested_students")))
+    joined = active.join(years_of, "student_id", "left")
+    per_campus = joined.groupBy("campus_code").agg(
+        F.count(F.lit(1)).alias("active_students"),
+        *[F.count_if(F.coalesce(F.array_contains("years", y), F.lit(False))).alias(f"_t{n}")
+          for n, y in enumerate(years)])
+    cells = F.array(*[F.struct(F.lit(y).cast("int").alias("school_year"), F.col(f"_t{n}").alias("tested_students"))
+                      for n, y in enumerate(years)])
+    return (per_campus.select("campus_code", "active_students", F.explode(cells).alias("_c"))
+            .select("campus_code", "_c.school_year", "active_students", "_c.tested_students"))
 
 
 def score_summary_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
