@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rosterflow.streaming.batches import latest_per_key, read_batches, write_batch
+from rosterflow.streaming.batches import latest_per_key, read_batches, use_disk_backed_state, write_batch
 
 KEYS = ["change_day", "district_accommodation_id", "student_id"]
 
@@ -22,6 +22,7 @@ KEYS = ["change_day", "district_accommodation_id", "student_id"]
 def start_daily_counts(spark: SparkSession, landing: str, schema: StructType, updates_dir: str,
                        checkpoint_dir: str, files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start the stream of per (day, accommodation, student) counts over ``landing``."""
+    use_disk_backed_state(spark)
     stream = (spark.readStream.format("parquet").schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
     triples = (stream.where(F.col("last_changed").isNotNull())

@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from rosterflow.sources.files import list_names
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap) unless the session chose a store.
+
+    State here grows with distinct keys (nothing is dropped for lateness), so
+    it must not have to fit in executor memory.  The choice is recorded in a
+    query's checkpoint; set it before a query's first start.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, ""):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<table_dir>/batch_id=<id>``, replacing a partial earlier try."""
     df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.text import recode_level
 from rosterflow.sources.delivery import PROCESSED_MARKER
-from rosterflow.streaming.batches import latest_per_key, read_batches, write_batch
+from rosterflow.streaming.batches import latest_per_key, read_batches, use_disk_backed_state, write_batch
 
 
 def latest_results(rows: DataFrame) -> DataFrame:
@@ -37,6 +37,7 @@ def latest_results(rows: DataFrame) -> DataFrame:
 def start_latest_scores(spark: SparkSession, landing: str, schema: StructType, updates_dir: str,
                         checkpoint_dir: str, files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps each student's latest result over ``landing``."""
+    use_disk_backed_state(spark)
     stream = (spark.readStream.format("parquet").schema(schema)
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
     writer = (latest_results(stream).writeStream.outputMode("update")
