@@ -169,3 +169,36 @@ def test_group_min_and_max(spark):
     got = {(r.k, r.mn, r.mx) for r in df.select("k", group_min(F.col("v"), "k").alias("mn"),
                                                  group_max(F.col("v"), "k").alias("mx")).collect()}
     assert got == {("a", 1, 3), (None, None, None)}
+
+
+def test_column_helpers(spark):
+    import pytest
+    from rosterflow.operators.columns import (drop_columns, format_date, mask_unless, not_in, older_than,
+                                              rename_columns, select_columns)
+    df = spark.createDataFrame([("a", dt.date(2022, 1, 1), 1), (None, None, 2), ("b", dt.date(2021, 12, 31), 3)],
+                               "v string, d date, n int")
+    got = df.select(not_in(F.col("v"), ["a"]).alias("keep"), mask_unless(F.col("n") > 1, F.col("v")).alias("m"),
+                    format_date(F.col("d")).alias("t"), older_than(F.col("d"), dt.date(2022, 3, 1), 60).alias("o"))
+    assert [tuple(r) for r in got.collect()] == [(False, None, "2022-01-01", False), (True, None, None, None),
+                                                 (True, "b", "2021-12-31", True)]
+    spaced = rename_columns(df, {"v": "Years in U.S. Schools", "missing": "x"})
+    assert select_columns(spaced, ["Years in U.S. Schools"]).columns == ["Years in U.S. Schools"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["v", "not_there"])
+    assert drop_columns(df, ["v"]).columns == ["d", "n"]
+
+
+def test_build_session_keeps_settings_already_made(spark):
+    from rosterflow.session import build_session
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.set(key, "64m")
+        session = build_session()
+        assert session.conf.get(key) == "64m"
+        assert session.sparkContext.getCheckpointDir()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
