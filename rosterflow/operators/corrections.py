@@ -49,11 +49,6 @@ def split_on(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
     return df.where(hit), df.where(~hit)
 
 
-def matching_count(df: DataFrame, predicate: Column) -> Column:
-    """Aggregate: rows for which ``predicate`` is true (NULL counts as false)."""
-    return F.count_if(F.coalesce(predicate, F.lit(False)))
-
-
 def delete_joined(table: DataFrame, other: DataFrame, on: list[str], table_predicate: Column,
                   other_predicate: Column) -> tuple[DataFrame, DataFrame]:
     """``DELETE t FROM t JOIN o ON .. WHERE ..`` as (kept, removed).

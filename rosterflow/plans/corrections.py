@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import calendar_day_range
-from rosterflow.operators.corrections import delete_joined, update_where, write_backup, write_version
+from rosterflow.operators.corrections import change_counts, delete_joined, update_where, write_backup, write_version
 from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.session import new_run_dir
 from rosterflow.sources.tables import read_table
@@ -72,16 +72,8 @@ def reassign(tests: DataFrame, r: Reassignment) -> DataFrame:
 
 def reassignment_audit(before: DataFrame, after: DataFrame, r: Reassignment) -> DataFrame:
     """One row of counts over both versions, computed in a single aggregation."""
-    both = (before.select("student_id", "assessment_date", "assessment_type_id").withColumn("_v", F.lit(0))
-            .unionByName(after.select("student_id", "assessment_date", "assessment_type_id")
-                         .withColumn("_v", F.lit(1))))
-    old, new = F.col("_v") == 0, F.col("_v") == 1
-    return both.agg(
-        F.count_if(old & r.matches()).alias("matched_before"),
-        F.count_if(old & r.targets()).alias("target_before"),
-        F.count_if(new & r.targets()).alias("target_after"),
-        F.count_if(old).alias("rows_before"),
-        F.count_if(new).alias("rows_after"))
+    counts = change_counts(before, after, {"matched": r.matches(), "target": r.targets()})
+    return counts.select("matched_before", "target_before", "target_after", "rows_before", "rows_after")
 
 
 def run_reassign(tests: DataFrame, r: Reassignment, run_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,6 @@ collide and nothing is written to a machine-local folder on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,14 +78,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job``."""
     ensure_checkpoint_dir(spark)
     return f"{work_root(spark)}/rosterflow-runs/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
