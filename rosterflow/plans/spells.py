@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import rules
 from rosterflow.functions.text import DEFAULT_NULL_TOKENS, SPELL_NULL_TOKENS, nullify_tokens
+from rosterflow.operators.columns import rename_columns
 from rosterflow.operators.consolidate import last_row_per_key
 from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.operators.ordering import forward_fill
@@ -38,6 +39,13 @@ TEXT_COLUMNS = ["local_student_id", "race", "start_date", "end_date", "years_in_
 SPELL_FIELDS = ["spell_start_max", "spell_end", "spell_yuss", "spell_designation", "spell_ppc"]
 SPELL_JOB_COLUMNS = TEXT_COLUMNS + SPELL_FIELDS + ["spell_status", "ppc_final"]
 
+# Delivered header names of a spell file, mapped to the column names used here.
+SPELL_FILE_HEADERS = {
+    "Local Student ID": "local_student_id", "Race": "race", "Start Date": "start_date", "End Date": "end_date",
+    "Years in U.S. Schools": "years_in_us_schools", "ELP Designation": "elp_designation",
+    "Parent Permission Code": "parent_permission_code",
+}
+
 
 def with_tokens(df: DataFrame, tokens=SPELL_NULL_TOKENS) -> DataFrame:
     """The spell text columns with the given missing-value tokens as NULL."""
@@ -105,12 +113,7 @@ def run_spell_job(spark: SparkSession, landing_pattern: str, as_of: dt.date, dis
     from rosterflow.sources.delivery import latest_file
     del district
     newest = latest_file(spark, landing_pattern)
-    rows = scan_csv(spark, newest, tokens=SPELL_NULL_TOKENS)
-    rows = rows.withColumnsRenamed({"Local Student ID": "local_student_id", "Race": "race",
-                                    "Start Date": "start_date", "End Date": "end_date",
-                                    "Years in U.S. Schools": "years_in_us_schools",
-                                    "ELP Designation": "elp_designation",
-                                    "Parent Permission Code": "parent_permission_code"})
+    rows = rename_columns(scan_csv(spark, newest, tokens=SPELL_NULL_TOKENS), SPELL_FILE_HEADERS)
     rows = fill_race(rows)
     result = classify_spells(collapse_spells(rows), as_of)
     path = output_path or processed_name(newest)

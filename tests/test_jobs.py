@@ -147,9 +147,7 @@ def test_command_line_reassign_and_purge(spark, sf0001, folder):
 
 def test_spell_job_from_landing_folder(spark, sf0001, folder):
     deliveries = read_table(spark, sf0001, "spell_deliveries")
-    headers = {"local_student_id": "Local Student ID", "race": "Race", "start_date": "Start Date",
-               "end_date": "End Date", "years_in_us_schools": "Years in U.S. Schools",
-               "elp_designation": "ELP Designation", "parent_permission_code": "Parent Permission Code"}
+    headers = {v: k for k, v in spells.SPELL_FILE_HEADERS.items()}
     files = deliveries.select("source_file", "file_modified").distinct().orderBy("file_modified").collect()
     for f in files:
         rows = (deliveries.where(F.col("source_file") == f.source_file).orderBy("line_no")

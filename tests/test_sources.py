@@ -106,3 +106,12 @@ def test_zip_members_read_in_parallel(spark, folder):
     assert len(rows) == 9
     assert rows[("demographics.csv", "1b")] == (None, None, 2)
     assert rows[("users.csv", "2a")] == (None, "student", 1)
+
+
+def test_scan_csv_dates_parses_named_columns(spark, folder):
+    from rosterflow.sources.delivery import scan_csv_dates
+    import datetime as dt
+    path = os.path.join(folder, "h.csv")
+    write(path, "id,start,note\n1,9/1/2020,9/1/2020\n2,2021-02-30,x\n3,NA,y\n")
+    got = {r.id: (r.start, r.note) for r in scan_csv_dates(spark, path, ["start"]).collect()}
+    assert got == {"1": (dt.date(2020, 9, 1), "9/1/2020"), "2": (None, "x"), "3": (None, "y")}
