@@ -18,18 +18,16 @@ from rosterflow.operators.joins import broadcast_if_small
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sequence_rows(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Add ``_part`` and ``_local`` so that (``_part``, ``_local``) follows ``order``.
 
     The range partitioner samples the order columns, so every partition holds a
-    similar number of rows even when many rows share an order value.
+    similar number of rows even when many rows share an order value.  Without
+    an explicit ``partitions`` the count is left to AQE, which coalesces the
+    range shuffle to the advisory partition size.
     """
-    n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     return (ranged.withColumn("_mid", mid)
             .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS).cast("int"))
@@ -69,8 +67,8 @@ def forward_fill(df: DataFrame, value: str, order: Sequence[Column], within: Seq
     """
     name = name or value
     within = list(within)
-    n = partitions or _partitions(df)
-    seq = sequence_rows(df, order, n).checkpoint(eager=True)
+    seq = sequence_rows(df, order, partitions).checkpoint(eager=True)
+    n = seq.rdd.getNumPartitions()
     seg = ["_part"] + within
     running = Window.partitionBy(*seg).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     filled = seq.withColumn("_fill", F.last(F.col(value), ignorenulls=True).over(running))
