@@ -9,10 +9,16 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import rosterflow
 from rosterflow.session import ensure_checkpoint_dir
 
+# Tasks carry the package's code, so tests also pass when Python workers start
+# outside the repository folder.
+cloudpickle.register_pickle_by_value(rosterflow)
+
 
 @pytest.fixture(scope="session")
 def spark():
