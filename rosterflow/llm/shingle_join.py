@@ -16,11 +16,13 @@ share seldom fill such a block alone, so they make few documents meet.
 Documents that meet in a symbol are compared by a finer parity sketch of single
 bits first, and then by their exact sets.  Groups of near copies are not compared
 pair by pair: each document meets the first one of its symbol, and only
-documents that no chain of links has joined so far meet all others.
+documents that no chain of links has joined so far have their sketches held
+against all others.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,9 +38,10 @@ from rosterflow.sources.tables import read_table
 WORDS = 5
 # Similar: 5 * intersection >= 4 * union, that is, a similarity of 0.8.
 SHARED, UNION = 5, 4
-BAND = 4  # largest over smallest set size of a band
-BLOCKS_PER_MEMBER = 0.3
+BAND = 2  # largest over smallest set size of a band
+BLOCKS_PER_MEMBER = 0.31
 BROADCAST_IDS = 1_000_000
+CELL = 512
 ODD = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -73,8 +76,12 @@ def shingle_sets(flat: np.ndarray, offsets: np.ndarray, hasher: RangeHasher, wor
     return sets
 
 
-def band_of(size: int) -> int:
-    return next(j for j in range(64) if size < BAND ** (j + 1))
+def band_end(size: int) -> int:
+    """First set size beyond the band that holds ``size``."""
+    end = UNION * 2
+    while end <= size:
+        end = int(end * BAND)
+    return end
 
 
 def join_keys(members: np.ndarray) -> np.ndarray:
@@ -84,32 +91,33 @@ def join_keys(members: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.uint64)
     parity = mixed(members + np.uint64(1))
     keys = []
-    for band in {band_of(size), band_of(-(-UNION * size // SHARED))}:
-        blocks = int(BLOCKS_PER_MEMBER * BAND ** (band + 1)) + 1
+    for end in {band_end(size), band_end(-(-UNION * size // SHARED))}:
+        blocks = int(BLOCKS_PER_MEMBER * end) + 2
         # Members are sorted, so those of one block stand together.
         block = ((members >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
         loads = np.bincount(block, minlength=blocks)
         filled = np.flatnonzero(loads)
         symbols = np.zeros(blocks, np.uint64)
         symbols[filled] = np.bitwise_xor.reduceat(parity, (np.cumsum(loads) - loads)[filled])
-        symbols = mixed(symbols + (np.arange(blocks) + (band << 40)).astype(np.uint64) * ODD)
+        symbols = mixed(symbols + (np.arange(blocks) + (end << 32)).astype(np.uint64) * ODD)
         keys.append(symbols[np.lexsort((symbols, -loads))[:size // UNION + 1]])
     return np.concatenate(keys)
 
 
 def bit_sketch(members: np.ndarray) -> bytes:
-    """Parity of the members' count in each of 2**b places, about two for each member."""
-    places = 1 << max(6, (2 * len(members) - 1).bit_length())
+    """Parity of the members' count in each of 2**b places, at least four for each member."""
+    places = 1 << max(6, (4 * len(members) - 1).bit_length())
     hit = np.bincount((members & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(hit.astype(np.uint8), bitorder="little").tobytes()
 
 
-def sketch_distance(a: bytes, b: bytes) -> int:
-    """Differing bits of two sketches; the longer one is folded to the size of the other."""
-    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    while len(y) > len(x):
-        y = y[:len(y) // 2] ^ y[len(y) // 2:]
-    return int(np.bitwise_count(x ^ y).sum())
+def sketch_distances(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Differing bits of a sketch and each row of ``many``; the longer side is folded to the size of the other."""
+    while many.shape[1] > len(one):
+        many = many[:, :many.shape[1] // 2] ^ many[:, many.shape[1] // 2:]
+    while len(one) > many.shape[1]:
+        one = one[:len(one) // 2] ^ one[len(one) // 2:]
+    return np.bitwise_count(many ^ one).sum(axis=1, dtype=np.int64)
 
 
 def sketched(df: DataFrame) -> DataFrame:
@@ -173,14 +181,74 @@ def nearer_than_sketches_exclude(pairs: DataFrame, base: DataFrame) -> DataFrame
         for batch in batches:
             total = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
             # similar: 5 * shared >= 4 * union, with total = shared + union and difference = union - shared
-            near = [(SHARED + UNION) * sketch_distance(x.as_py(), y.as_py()) <= (SHARED - UNION) * t
-                    for x, y, t in zip(batch.column(4), batch.column(5), total)]
+            near = [(SHARED + UNION) * sketch_distances(np.frombuffer(x.as_buffer(), np.uint8),
+                                                        np.frombuffer(y.as_buffer(), np.uint8)[None])[0]
+                    <= (SHARED - UNION) * t for x, y, t in zip(batch.column(4), batch.column(5), total)]
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "s_a", "s_b")
             .mapInArrow(run, "a bigint, b bigint"))
 
 
+def near_in_cell(cell: pa.Table) -> list[tuple[int, int]]:
+    """Pairs of one cell's documents that no link joins yet and that their sketches do not exclude."""
+    _, _, _, block, node, n, group, _ = (c.to_numpy() if i < 7 else None for i, c in enumerate(cell.columns))
+    if (group == group[0]).all():
+        return []
+    sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in cell.column(7)]
+    sizes = np.array(list(map(len, sketches)))
+    stacked = {size: (np.flatnonzero(sizes == size), np.stack([x for x in sketches if len(x) == size]))
+               for size in np.unique(sizes)}
+    whole, found = len(np.unique(block)) == 1, []
+    for i, sketch in enumerate(sketches):
+        open_ = (node > node[i]) & (group != group[i]) & (whole | (block != block[i]))
+        open_ &= SHARED * np.minimum(n, n[i]) >= UNION * np.maximum(n, n[i])
+        for rows, many in stacked.values():
+            chosen = open_[rows]
+            if chosen.any():
+                rows = rows[chosen]
+                near = (SHARED + UNION) * sketch_distances(sketch, many[chosen]) <= (SHARED - UNION) * (n[rows] + n[i])
+                found += [(int(node[i]), int(node[j])) for j in rows[near]]
+    return found
+
+
+def near_in_buckets(placed: DataFrame, base: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a key, belong to different groups ``c`` and are near by their sketches.
+
+    The documents of a key are dealt to blocks of ``CELL``, and each pair of
+    blocks is a cell of its own, so no task needs more than two blocks at once.
+    Only near pairs leave a cell.
+    """
+    of_key = Window.partitionBy("key")
+    last = F.floor((F.count("*").over(of_key) - 1) / CELL)
+    cells = (placed.withColumns({"block": F.floor((F.row_number().over(of_key.orderBy("node")) - 1) / CELL), "last": last})
+             .join(base.select(F.col("doc_id").alias("node"), "sketch").dropDuplicates(["node"]), "node")
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
+             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "node", "n", "c", "sketch")
+             .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if batch or rest else None
+            if table is None:
+                return
+            table = table.combine_chunks()
+            place = np.stack([table.column(i).to_numpy() for i in range(3)])
+            edges = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1).tolist()]
+            if batch is None:
+                edges.append(len(table))
+            found = [p for a, b in zip(edges, edges[1:]) if b - a > 1 for p in near_in_cell(table.slice(a, b - a))]
+            # The last cell may go on in the next batch.
+            rest = table.slice(edges[-1]).combine_chunks().to_batches()[0] if edges[-1] < len(table) else None
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            if batch is None:
+                return
+
+    return cells.mapInArrow(run, "a bigint, b bigint").distinct()
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) whose exact sets are similar."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"m_{name}"))
@@ -234,15 +302,10 @@ def similar_groups(df: DataFrame) -> DataFrame:
     joined = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     sizes = names.where("doc_id = node").select("node", "n").distinct()
     placed = met.join(joined.withColumnRenamed("component", "c"), "node", "left")
-    placed = placed.join(sizes, "node").select("key", "first", "node", "n", F.coalesce("c", "node").alias("c"))
+    placed = placed.join(sizes, "node").select("key", "node", "n", F.coalesce("c", "node").alias("c"))
     mixed_keys = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    placed = placed.join(mixed_keys.select("key"), "key", "left_semi").checkpoint()
-    left, right = placed.alias("l"), placed.alias("r")
-    others = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node"))
-                        & (F.col("l.c") != F.col("r.c")) & (F.col("l.node") != F.col("l.first"))
-                        & (SHARED * F.least("l.n", "r.n") >= UNION * F.greatest("l.n", "r.n")))
-              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
-    near = nearer_than_sketches_exclude(others, base).checkpoint()
+    placed = placed.join(mixed_keys.select("key"), "key", "left_semi")
+    near = near_in_buckets(placed, base).checkpoint()
     more = verified(near, sets_of(df, near)).checkpoint()
     every = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     components = connected_components(every)

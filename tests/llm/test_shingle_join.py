@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from rosterflow.llm.shingle_join import bit_sketch, join_keys, similar_groups, sketch_distance
+from rosterflow.llm.shingle_join import bit_sketch, join_keys, similar_groups, sketch_distances
 
 
 def plain_groups(rows):
@@ -72,4 +72,5 @@ def test_similar_sets_share_a_key_and_sketches_never_exceed_the_difference():
             a = np.unique(rng.integers(0, 2**63, size + size // 4, dtype=np.int64).astype(np.uint64))
             b = np.sort(rng.permutation(a)[:size])
             assert set(join_keys(a)) & set(join_keys(b))
-            assert sketch_distance(bit_sketch(a), bit_sketch(b)) <= len(a) - len(b)
+            x, y = (np.frombuffer(bit_sketch(m), np.uint8) for m in (a, b))
+            assert sketch_distances(x, y[None])[0] <= len(a) - len(b)
