@@ -34,7 +34,7 @@ from rosterflow.session import ensure_checkpoint_dir
 from rosterflow.sources.tables import read_table
 
 PASSAGE = 100
-BEGINNING = 24
+BEGINNING = 16
 SIDE = (PASSAGE - BEGINNING) // 2
 ODD = np.uint64(0x9FB21C651E98DF25)
 
@@ -84,6 +84,14 @@ def not_first(content: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.nda
     return later
 
 
+def merged(later: np.ndarray, first: np.ndarray, last: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each range that starts a row of its own, and its last window; ranges that repeat join the one before."""
+    joins = np.zeros(len(later), bool)
+    joins[1:] = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (first[1:] == last[:-1] + 1)
+    heads = np.flatnonzero(~joins)
+    return heads, last[np.append(heads[1:], len(later)) - 1] if len(heads) else last
+
+
 def alone(content: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.ndarray:
     """A name that no other place has."""
     return mixed(mixed(content + key.astype(np.uint64) * ODD) + start.astype(np.uint64))
@@ -94,9 +102,10 @@ def sampled_runs(df: DataFrame) -> DataFrame:
 
     ``facts`` packs, from the lowest bit: whether the run stood earlier in the
     same slice of texts, the number of its windows less one (7 bits), and 12 bits
-    each of the hashes of what surrounds the suffix beginning.  Runs that repeat
-    inside their slice get a suffix name of their own, so that a text with very
-    many copies does not send them all to one place.
+    each of the hashes of what surrounds the suffix beginning.  Neighbouring runs
+    that repeat inside their slice become one row with a suffix name of its own,
+    so that a text with very many copies does not send them all to one place;
+    their ``content`` is the number of windows less one.
     """
     names = ["suffix", "content", "doc_id", "start", "facts"]
 
@@ -110,9 +119,11 @@ def sampled_runs(df: DataFrame) -> DataFrame:
                 key, start = part.column(0).to_numpy()[row], first - offsets[row]
                 later = not_first(content, key, start)
                 facts = (later | (last - first) << 1 | left << 8 | right << 20).astype(np.uint32).view(np.int32)
+                suffix = np.where(later, alone(content, key, start), suffix)
+                heads, last = merged(later, first, last, row)
+                content = np.where(later[heads], (last - first[heads]).astype(np.uint64), content[heads])
                 yield pa.RecordBatch.from_arrays(
-                    [signed(np.where(later, alone(content, key, start), suffix)), signed(content), key,
-                     start.astype(np.int32), facts], names)
+                    [signed(suffix[heads]), signed(content), key[heads], start[heads].astype(np.int32), facts[heads]], names)
 
     return df.select("doc_id", "text").mapInArrow(
         run, "suffix bigint, content bigint, doc_id bigint, start int, facts int")
@@ -121,7 +132,7 @@ def sampled_runs(df: DataFrame) -> DataFrame:
 def marked_runs(df: DataFrame) -> DataFrame:
     """For each document the runs that repeat (``repeated``) and those that may in part (``open``).
 
-    A run is packed into one value: start times 1024, the number of windows less
+    A run is packed into one value: start times 2**32, the number of windows less
     one times 4, and for open runs which of its sides (1 left, 2 right) others share.
     """
     same = Window.partitionBy("suffix", "content").orderBy("doc_id", "start")
@@ -139,7 +150,9 @@ def marked_runs(df: DataFrame) -> DataFrame:
         alike = Window.partitionBy("suffix", side)
         shared[f"{side}_open"] = F.when(~F.col("repeats") & (F.min("content").over(alike) < F.max("content").over(alike)),
                                         F.lit(1 << number)).otherwise(0)
-    place = F.col("start").cast("bigint") * 1024 + F.shiftrightunsigned("facts", 1).bitwiseAND(F.lit(127)) * 4
+    extra = F.when(F.col("facts").bitwiseAND(F.lit(1)) == 1, F.col("content")).otherwise(
+        F.shiftrightunsigned("facts", 1).bitwiseAND(F.lit(127)))
+    place = F.shiftleft(F.col("start").cast("bigint"), 32) + extra * 4
     sides_open = F.col("left_open") + F.col("right_open")
     return (sorted_runs.withColumns(shared).where(F.col("repeats") | (sides_open > 0))
             .groupBy("doc_id").agg(F.collect_list(F.when(F.col("repeats"), place)).alias("repeated"),
@@ -147,8 +160,13 @@ def marked_runs(df: DataFrame) -> DataFrame:
 
 
 def open_windows(df: DataFrame) -> DataFrame:
-    """Every window of the ``open`` runs: a 64-bit hash of its text, where it starts, and whether it repeats in its slice."""
-    names = ["window", "doc_id", "start", "later"]
+    """Every window of the ``open`` runs: a 64-bit hash of its text and where it starts.
+
+    Windows that stood earlier in the same slice of texts are known to repeat:
+    neighbouring ones become one row, and ``extra`` is their number less one.  It
+    is -1 for all others.
+    """
+    names = ["window", "doc_id", "start", "extra"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
@@ -159,8 +177,8 @@ def open_windows(df: DataFrame) -> DataFrame:
                 lists = part.column(2)
                 packed = lists.flatten().to_numpy()
                 row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
-                at = np.searchsorted(first, offsets[row] + packed // 1024)
-                found = np.isin(offsets[row] + packed // 1024, first)  # all, unless rows share an id but not the text
+                at = np.searchsorted(first, offsets[row] + (packed >> 32))
+                found = np.isin(offsets[row] + (packed >> 32), first)  # all, unless rows share an id but not the text
                 at, row, packed = at[found], row[found], packed[found]
                 size, sides = (last - first)[at] + 1, packed % 4
                 ends = np.cumsum(size)
@@ -168,13 +186,18 @@ def open_windows(df: DataFrame) -> DataFrame:
                 to_left = np.repeat(suffix[at], size) - window > SIDE
                 wanted = (np.repeat(sides, size) & np.where(to_left, 1, 2)) > 0
                 window, row = window[wanted], np.repeat(row, size)[wanted]
+                order = np.argsort(window)
+                window, row = window[order], row[order]
                 text = mixed(hasher.ranges(window, window + PASSAGE))
                 key, start = part.column(0).to_numpy()[row], window - offsets[row]
                 later = not_first(text, key, start)
+                text = np.where(later, alone(text, key, start), text)
+                heads, last = merged(later, window, window, row)
+                extra = np.where(later[heads], last - window[heads], -1)
                 yield pa.RecordBatch.from_arrays(
-                    [signed(np.where(later, alone(text, key, start), text)), key, start.astype(np.int32), later], names)
+                    [signed(text[heads]), key[heads], start[heads].astype(np.int32), extra.astype(np.int32)], names)
 
-    return df.select("doc_id", "text", "open").mapInArrow(run, "window bigint, doc_id bigint, start int, later boolean")
+    return df.select("doc_id", "text", "open").mapInArrow(run, "window bigint, doc_id bigint, start int, extra int")
 
 
 def without_repeats(df: DataFrame) -> DataFrame:
@@ -195,8 +218,9 @@ def without_repeats(df: DataFrame) -> DataFrame:
     windows = open_windows(own.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("_id")))
     same = Window.partitionBy("window").orderBy("doc_id", "start")
     later = (windows.withColumn("first", F.first(F.struct("doc_id", "start")).over(same))
-             .where(F.col("later") | (F.col("first") != F.struct("doc_id", "start")))
-             .groupBy("doc_id").agg(F.collect_list(F.col("start").cast("bigint") * 1024).alias("_windows")))
+             .where((F.col("extra") >= 0) | (F.col("first") != F.struct("doc_id", "start")))
+             .groupBy("doc_id").agg(F.collect_list(
+                 F.shiftleft(F.col("start").cast("bigint"), 32) + F.greatest("extra", F.lit(0)) * 4).alias("_windows")))
     ranges = (marks.where(F.size("repeated") > 0).select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_runs"))
               .join(later.withColumnRenamed("doc_id", "_other"), F.col("_id") == F.col("_other"), "full")
               .select(F.coalesce("_id", "_other").alias("_id"), "_runs", "_windows"))
@@ -214,8 +238,8 @@ def without_repeats(df: DataFrame) -> DataFrame:
                     data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                     places = np.concatenate([p.values.to_numpy() if p.is_valid else np.zeros(0, np.int64) for p in packed])
                     edges = np.zeros(len(data) + 1, np.int32)
-                    stops = places // 1024 + places % 1024 // 4 + PASSAGE
-                    np.add.at(edges, np.minimum(places // 1024, len(data)), 1)
+                    stops = (places >> 32) + (places & 0xFFFFFFFF) // 4 + PASSAGE
+                    np.add.at(edges, np.minimum(places >> 32, len(data)), 1)
                     np.add.at(edges, np.minimum(stops, len(data)), -1)
                     covered = np.cumsum(edges[:-1]) > 0
                     turns = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
