@@ -102,3 +102,16 @@ def word_bounds(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def signed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values as Spark's long."""
     return values.view(np.int64)
+
+
+def letter_bounds(flat: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_bounds`` for runs of ASCII letters and non-ASCII bytes; runs over ``longest`` bytes come in pieces."""
+    letter = np.zeros(256, np.uint8)
+    letter[128:] = letter[65:91] = letter[97:123] = 97
+    letter[letter == 0] = 32
+    starts, stops, _ = word_bounds(letter[flat], offsets)
+    pieces = np.maximum(-(-(stops - starts) // longest), 1)
+    ends = np.cumsum(pieces)
+    inner = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - pieces, pieces)
+    starts = np.repeat(starts, pieces) + inner * longest
+    return starts, np.minimum(starts + longest, np.repeat(stops, pieces)), np.searchsorted(starts, offsets)
