@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Edges as (u, v) with u > v, deduplicated, self-loops removed."""
@@ -35,7 +33,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``edges`` (columns ``src``, ``dst``).
+    """(node, component) for every node of ``edges`` (columns ``src``, ``dst``), also those linked to themselves only.
 
     The component id is the smallest node id in it.  Uses the alternating
     large-star / small-star rounds of Kiveris et al. (2014) until the edge set
@@ -43,17 +41,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest id.
     """
     e = _undirected(edges).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     members = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return members.unionByName(roots).distinct()
+    alone = (edges.where("src = dst").select(F.col("src").alias("node")).distinct()
+             .join(e.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_anti")
+             .select("node", F.col("node").alias("component")))
+    return members.unionByName(roots).unionByName(alone).distinct()
 
 
 def follow_moves(moves: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def follow_moves(moves: DataFrame) -> DataFrame:
                      F.col("_has_move").isNull().alias("done"))
              .checkpoint(eager=True))
     resolved = state.where("done").count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         ahead = state.select(F.col("src").alias("nxt"), F.col("nxt").alias("_nxt2"), F.col("hops").alias("_h2"),
                              F.col("final").alias("_f2"), F.col("done").alias("_d2"))
         open_ = state.where(~F.col("done")).join(ahead, "nxt", "left")

@@ -33,9 +33,12 @@ def train_level_model(tests: DataFrame, max_depth: int = 12, seed: int = 7) -> P
     grade = StringIndexer(inputCol="grade", outputCol="grade_ix", handleInvalid="keep")
     kind = StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep")
     vec = VectorAssembler(inputCols=["score", "grade_ix", "type_ix"], outputCol="features")
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, maxBins=256,
+    indexed = Pipeline(stages=[label, grade, kind]).fit(train)
+    # A tree needs a bin for each value of a category, and one for values it has not seen.
+    bins = max(256, *(len(s.labels) + 1 for s in indexed.stages))
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, maxBins=bins,
                                   minInstancesPerNode=5, seed=seed)
-    return Pipeline(stages=[label, grade, kind, vec, tree]).fit(train)
+    return Pipeline(stages=[*indexed.stages, vec, tree]).fit(train)
 
 
 def predict_levels(model: PipelineModel, tests: DataFrame) -> DataFrame:

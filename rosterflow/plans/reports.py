@@ -58,6 +58,8 @@ def test_coverage_by_campus(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .agg(F.collect_set(school_year(F.col("assessment_date"))).alias("years"))
                 .checkpoint(eager=True))
     years = sorted(r["y"] for r in years_of.select(F.explode("years").alias("y")).distinct().collect())
+    if not years:
+        return spark.createDataFrame([], "campus_code string, school_year int, active_students bigint, tested_students bigint")
     active = (read_table(spark, tables_dir, "student_registry")
               .where((F.col("student_active") == 1) & F.col("campus_code").isNotNull())
               .select("student_id", "campus_code"))

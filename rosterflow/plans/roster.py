@@ -10,6 +10,7 @@ never-identified students, and the early-education IEP flag.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from rosterflow.plans.sql_text import AS_OF_SQL, parse_date_sql
 from rosterflow.sources.delivery import scan_csv
 from rosterflow.sources.sinks import dated_name, write_csv_extract
 from rosterflow.sources.tables import read_table
+from rosterflow.sources.zipped import scan_zip_members
 
 AS_OF = dt.date(2026, 7, 1)
 STUDENT_ROLE = "student"
@@ -68,6 +70,11 @@ def _roster_inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "roster_users"))
 
 
+def stored_names(df: DataFrame) -> DataFrame:
+    """Rename delivered headers such as ``sourcedId`` and ``PER_ID`` to the tables' names, ``sourced_id`` and ``per_id``."""
+    return df.toDF(*[re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", c).lower() for c in df.columns])
+
+
 def run_roster_job(spark: SparkSession, demographics_path: str, supplement_path: str, users_path: str,
                    output_dir: str, as_of: dt.date, district: str) -> str:
     """Entry point: read the three CSV deliveries as text, classify, publish a dated extract.
@@ -75,10 +82,24 @@ def run_roster_job(spark: SparkSession, demographics_path: str, supplement_path:
     The extract is ``<output_dir>/<district>/OneRoster_Students_processed_<yyyymmdd>.csv``
     (a folder of headed part files).  Returns its path.
     """
-    demo = scan_csv(spark, demographics_path)
-    supp = scan_csv(spark, supplement_path)
-    users = scan_csv(spark, users_path)
-    result = merge_roster(demo, supp, users, as_of)
+    demo, supp, users = (stored_names(scan_csv(spark, p)) for p in (demographics_path, supplement_path, users_path))
+    return _publish(merge_roster(demo, supp, users, as_of), output_dir, as_of, district)
+
+
+def run_roster_archive_job(spark: SparkSession, archive_path: str, supplement_path: str, output_dir: str,
+                           as_of: dt.date, district: str) -> str:
+    """Entry point for the export as it is sent: a ZIP archive with ``demographics.csv`` and ``users.csv``, and the supplement."""
+    def member(name: str, columns: list[str]) -> DataFrame:
+        rows = scan_zip_members(spark, archive_path, [name], ["sourcedId", *columns])
+        return stored_names(rows.drop("archive", "member").withColumnRenamed("row_in_member", "line_no"))
+
+    demo = member("demographics.csv", ["given_name", "family_name", "birth_date", "sex", "school_sourced_id"])
+    users = member("users.csv", ["role", "grades", "username"])
+    supp = stored_names(scan_csv(spark, supplement_path))
+    return _publish(merge_roster(demo, supp, users, as_of), output_dir, as_of, district)
+
+
+def _publish(result: DataFrame, output_dir: str, as_of: dt.date, district: str) -> str:
     path = f"{output_dir.rstrip('/')}/{district}/{dated_name(EXTRACT_STEM, as_of)}"
     write_csv_extract(result, path)
     return path

@@ -40,6 +40,10 @@ def build_session(app_name: str = "rosterflow", master: str | None = None,
             continue
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(initial, None) in (None, ""):
+        # Wide enough for large inputs on this cluster; AQE merges what turns out small.
+        spark.conf.set(initial, str(max(200, 8 * spark.sparkContext.defaultParallelism)))
     if shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     ensure_checkpoint_dir(spark)

@@ -8,7 +8,6 @@ choose the default token list or a delivery's own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +22,20 @@ class NoUnprocessedFiles(IOError):
     """Raised when every delivered file is already marked processed."""
 
 
-def csv_reader(spark: SparkSession, multi_line: bool = False):
-    """A CSV reader keeping every value as delivered text (no trimming, header on)."""
+def csv_reader(spark: SparkSession, multi_line: bool = True):
+    """A CSV reader keeping every value as delivered text (no trimming, header on).
+
+    Quoted values may hold line breaks.  For files known to have none,
+    ``multi_line=False`` lets Spark split large files.  Rows with more or fewer
+    values than the header stop the scan.
+    """
     return (spark.read.format("csv")
             .option("header", "true")
             .option("inferSchema", "false")
             .option("escape", '"')
             .option("multiLine", "true" if multi_line else "false")
             .option("enforceSchema", "false")
+            .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false"))
 
@@ -48,7 +53,7 @@ def with_row_order(df: DataFrame, name: str = "line_no") -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
-             order_column: str | None = "line_no", multi_line: bool = False) -> DataFrame:
+             order_column: str | None = "line_no", multi_line: bool = True) -> DataFrame:
     """Read headed CSV files with every column as text and ``tokens`` as NULL."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = csv_reader(spark, multi_line).load(paths)
@@ -59,11 +64,12 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], tokens: Iterable[s
 
 
 def scan_csv_dates(spark: SparkSession, paths: str | Sequence[str], date_columns: Sequence[str],
-                   tokens: Iterable[str] = DEFAULT_NULL_TOKENS, order_column: str | None = "line_no") -> DataFrame:
+                   tokens: Iterable[str] = DEFAULT_NULL_TOKENS, order_column: str | None = "line_no",
+                   multi_line: bool = True) -> DataFrame:
     """:func:`scan_csv`, then the named columns parsed as dates."""
     from rosterflow.functions.dates import parse_date
     from rosterflow.functions.text import qcol
-    df = scan_csv(spark, paths, tokens, order_column)
+    df = scan_csv(spark, paths, tokens, order_column, multi_line)
     return df.withColumns({c: parse_date(qcol(c)) for c in date_columns})
 
 
@@ -97,7 +103,7 @@ def latest_file(spark: SparkSession, pattern: str) -> str:
     row = listing.agg(F.max(F.struct("modificationTime", "path")).alias("m")).collect()[0]["m"]
     if row is None:
         raise FileNotFoundError(f"no delivery matches {pattern}")
-    return unquote(row["path"])
+    return row["path"]
 
 
 def unprocessed_rows(df: DataFrame, file_col: str = "source_file", marker: str = PROCESSED_MARKER) -> DataFrame:
@@ -112,8 +118,7 @@ def unprocessed_files(spark: SparkSession, pattern: str, marker: str = PROCESSED
     """Paths matching ``pattern`` whose path lacks ``marker``; fails when none is left."""
     listing = (spark.read.format("binaryFile").load(pattern).select("path")
                .where(~F.col("path").contains(marker)))
-    # Listed paths are URIs (a space is %20); readers take plain paths.
-    paths = [unquote(r["path"]) for r in listing.collect()]
+    paths = [r["path"] for r in listing.collect()]
     if not paths:
         raise NoUnprocessedFiles("There are no files to be processed.")
     return sorted(paths)
@@ -122,8 +127,21 @@ def unprocessed_files(spark: SparkSession, pattern: str, marker: str = PROCESSED
 HEADER_PROBE_BYTES = 1 << 16
 
 
+def header_record(stream) -> bytes:
+    """The first record of a CSV stream, however long; line breaks inside quotes belong to it."""
+    data = b""
+    while chunk := stream.read(HEADER_PROBE_BYTES):
+        at = (data + chunk).find(b"\n", len(data))
+        data += chunk
+        while at >= 0:
+            if data.count(b'"', 0, at) % 2 == 0:
+                return data[:at]
+            at = data.find(b"\n", at + 1)
+    return data
+
+
 def _first_lines(batches):
-    """For each path, its first line, read from the first bytes of the file only."""
+    """For each path, its header record, read from the beginning of the file only."""
     import pandas as pd
 
     for batch in batches:
@@ -131,8 +149,8 @@ def _first_lines(batches):
         for path in batch["path"]:
             filesystem, inner = arrow_filesystem(path)
             with filesystem.open_input_stream(inner) as stream:
-                head = stream.read(HEADER_PROBE_BYTES)
-            headers.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig"))
+                head = header_record(stream)
+            headers.append(head.rstrip(b"\r").decode("utf-8-sig"))
         yield pd.DataFrame({"path": list(batch["path"]), "header": headers})
 
 
@@ -161,7 +179,8 @@ def scan_files_by_header(spark: SparkSession, paths: Sequence[str], tokens: Iter
     frames = []
     for group_paths in groups.values():
         df = scan_csv(spark, sorted(group_paths), tokens)
-        df = df.withColumn(file_name_column, F.col("_metadata.file_name"))
+        # The file name comes URL-encoded, but with a plus sign as it is.
+        df = df.withColumn(file_name_column, F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")))
         frames.append(df)
     out = frames[0]
     for df in frames[1:]:

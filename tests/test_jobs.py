@@ -197,8 +197,7 @@ def test_assessment_job_from_files(spark, sf0001, folder):
                                          os.path.join(folder, "out"), "tx-district")
     got = spark.read.parquet(out["canonical"])
     expected = assessments.assessment_job(spark, sf0001)
-    cols = [c for c in expected.columns if c != "SourceFile"]
-    assert multiset(got.select(*cols).collect()) == multiset(expected.select(*cols).collect())
+    assert multiset(got.select(*expected.columns).collect()) == multiset(expected.collect())
     counts = spark.read.parquet(out["counts"])
     assert counts.agg(F.sum("rows")).first()[0] == expected.count()
 
@@ -284,3 +283,20 @@ def test_upsert_rerun_of_a_delivery_changes_nothing(spark, sf0001, folder):
     assert multiset(spark.read.parquet(again).collect()) == before
     older = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == order[0]))
     assert multiset(spark.read.parquet(older).collect()) == before
+
+
+def test_roster_job_from_the_delivered_archive(spark, sf0001, folder):
+    import zipfile
+    tables = {n: read_table(spark, sf0001, n).orderBy("line_no").drop("line_no").toPandas()
+              for n in ("roster_demographics", "roster_users", "lep_supplement")}
+    with zipfile.ZipFile(os.path.join(folder, "export.zip"), "w") as archive:
+        for member, name in (("demographics.csv", "roster_demographics"), ("users.csv", "roster_users")):
+            archive.writestr(member, tables[name].rename(columns={"sourced_id": "sourcedId"}).to_csv(index=False))
+    supplement = os.path.join(folder, "supplement.csv")
+    tables["lep_supplement"].rename(columns=str.upper).to_csv(supplement, index=False)
+    out = roster.run_roster_archive_job(spark, os.path.join(folder, "export.zip"), supplement, os.path.join(folder, "out"),
+                                        dt.date(2026, 7, 1), "tx-district")
+    expected = roster.roster_job(spark, sf0001).select("sourced_id", "given_name", "eb_status", "days_in_district", "role")
+    got = read_csv_extract(spark, out).select(*expected.columns)
+    text = lambda rows: multiset([tuple(v or "" for v in r) for r in rows])
+    assert text(got.collect()) == text(expected.collect())

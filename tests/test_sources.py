@@ -115,3 +115,16 @@ def test_scan_csv_dates_parses_named_columns(spark, folder):
     write(path, "id,start,note\n1,9/1/2020,9/1/2020\n2,2021-02-30,x\n3,NA,y\n")
     got = {r.id: (r.start, r.note) for r in scan_csv_dates(spark, path, ["start"]).collect()}
     assert got == {"1": (dt.date(2020, 9, 1), "9/1/2020"), "2": (None, "x"), "3": (None, "y")}
+
+
+def test_line_breaks_signs_in_names_and_long_headers(spark, folder):
+    """Made-up files: a quoted line break, names with blanks, plus and percent signs, and a header over 64 KB."""
+    names = ["Oral IPT Fall 2020_2021 (1).csv", "a+b%25.csv"]
+    wide = '"' + "long\nname" * 8000 + '"'
+    for name in names:
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(f'id,v,{wide}\n1,"line\nbreak",x\n')
+    paths = unprocessed_files(spark, os.path.join(folder, "*.csv"))
+    rows = scan_files_by_header(spark, paths).select("id", "v", "source_file").collect()
+    assert sorted(tuple(r) for r in rows) == sorted(("1", "line\nbreak", n) for n in names)
+    assert latest_file(spark, os.path.join(folder, "a*.csv")).endswith("a+b%25.csv")
