@@ -20,6 +20,8 @@ import argparse
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from rosterflow.session import build_session
 
 
@@ -95,15 +97,11 @@ def main(argv: list[str] | None = None) -> dict:
         _, audit = run_reassign(read_table(spark, args.tables, "student_tests"), r, args.output)
         result = audit.first().asDict()
     elif args.job == "bulk-reassign":
-        from rosterflow.operators.corrections import write_backup, write_version
-        from rosterflow.plans.corrections import bulk_reassign
+        from rosterflow.plans.corrections import run_bulk_reassign
         from rosterflow.sources.tables import read_table
-        new, matched, per_ticket, _ = bulk_reassign(read_table(spark, args.tables, "student_tests"),
-                                                    read_table(spark, args.tables, "correction_tickets"))
-        write_backup(matched, f"{args.output}/backup")
-        per_ticket.write.parquet(f"{args.output}/moved_per_ticket")
-        write_version(new, f"{args.output}/student_tests")
-        result = {r["ticket_id"]: r["rows_moved"] for r in per_ticket.collect()}
+        _, per_ticket = run_bulk_reassign(read_table(spark, args.tables, "student_tests"),
+                                          read_table(spark, args.tables, "correction_tickets"), args.output)
+        result = per_ticket.agg(F.count("*").alias("tickets"), F.sum("rows_moved").alias("rows_moved")).first().asDict()
     elif args.job == "bulk-purge":
         from rosterflow.operators.corrections import write_backup, write_version
         from rosterflow.plans.corrections import bulk_purge

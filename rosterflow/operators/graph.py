@@ -72,8 +72,8 @@ def follow_moves(moves: DataFrame) -> DataFrame:
                      F.when(F.col("_has_move").isNull(), F.col("dst")).alias("final"),
                      F.col("_has_move").isNull().alias("done"))
              .checkpoint(eager=True))
-    resolved = state.where("done").count()
-    while True:
+    every, resolved = state.count(), state.where("done").count()
+    while resolved < every:
         ahead = state.select(F.col("src").alias("nxt"), F.col("nxt").alias("_nxt2"), F.col("hops").alias("_h2"),
                              F.col("final").alias("_f2"), F.col("done").alias("_d2"))
         open_ = state.where(~F.col("done")).join(ahead, "nxt", "left")
@@ -91,3 +91,23 @@ def follow_moves(moves: DataFrame) -> DataFrame:
     return state.select("src", F.when(F.col("done"), F.col("final")).alias("final"),
                         F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"),
                         (~F.col("done")).alias("in_cycle"))
+
+
+def totals_along_moves(moves: DataFrame, amounts: DataFrame) -> DataFrame:
+    """For each ``src`` the ``total`` of all amounts that enter there or at a node whose path leads there.
+
+    ``moves`` has one row per ``src`` with its ``dst``, null where the path ends,
+    and must be free of cycles; ``amounts`` has ``src`` and ``amount``.  Every
+    round doubles the distance that amounts have travelled.
+    """
+    entering = amounts.groupBy("src").agg(F.sum("amount").alias("total"))
+    state = (moves.select("src", "dst").join(entering, "src", "left")
+             .select("src", "dst", F.coalesce("total", F.lit(0)).alias("total")).checkpoint(eager=True))
+    while state.where("dst is not null").limit(1).count():
+        open_ = state.where("dst is not null")
+        arrived = open_.groupBy(F.col("dst").alias("src")).agg(F.sum("total").alias("_arrived"))
+        ahead = open_.join(state.select(F.col("src").alias("dst"), F.col("dst").alias("_dst2")), "dst").select("src", "_dst2")
+        state = (state.select("src", "total").join(arrived, "src", "left").join(ahead, "src", "left")
+                 .select("src", F.col("_dst2").alias("dst"), (F.col("total") + F.coalesce("_arrived", F.lit(0))).alias("total"))
+                 .checkpoint(eager=True))
+    return state.select("src", "total")

@@ -1,24 +1,10 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Equi-joins that keep track of clashing names and missing keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for big
-    inputs; a larger side is left to the planner (sort-merge or AQE's runtime
-    choice).
-    """
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
-
 
 def left_join_suffixed(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import parse_date
 from rosterflow.functions.text import qcol, recode_level, tenant_label
-from rosterflow.operators.joins import broadcast_if_small, left_join_present_keys
+from rosterflow.operators.joins import left_join_present_keys
 from rosterflow.plans.sql_text import parse_date_sql
 from rosterflow.session import new_run_dir
 from rosterflow.sources.delivery import (scan_files_by_header, unprocessed_files, unprocessed_rows)
@@ -125,7 +125,7 @@ def quality_flags(canonical: DataFrame, registry_ids: DataFrame, default_date: s
     known = registry_ids.select(F.col("local_student_id").alias("_known_id"))
     if few_rows:
         wanted = canonical.select(F.col("StudentLocalID").alias("_id")).where(F.col("_id").isNotNull()).distinct()
-        known = known.join(broadcast_if_small(wanted), F.col("_known_id") == F.col("_id"), "left_semi")
+        known = known.join(wanted, F.col("_known_id") == F.col("_id"), "left_semi")
     known = known.distinct().withColumn("_known", F.lit(True))
     flagged = left_join_present_keys(canonical, known, "StudentLocalID", "_known_id").drop("_known_id")
     return (flagged.withColumn("TestDate", date)

@@ -6,8 +6,8 @@ changes and version n+1 to new locations; the input is never modified.
 Scale notes: a single reassignment is a map-only rewrite (no shuffle).  The
 purge shuffles only the rows of the named day and accommodation (the
 candidates), never the whole table; the rest streams straight to the new
-version.  Ticket-driven corrections join the big table with the (size-checked)
-ticket keys, so they are map-side joins while the tickets are small.
+version.  Ticket-driven corrections join the big table with the ticket keys;
+Spark broadcasts these while their size in bytes allows it.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import calendar_day_range
 from rosterflow.operators.corrections import change_counts, delete_joined, update_where, write_backup, write_version
-from rosterflow.operators.joins import broadcast_if_small
+from rosterflow.operators.graph import follow_moves, totals_along_moves
 from rosterflow.session import new_run_dir
 from rosterflow.sources.tables import read_table
 
@@ -61,6 +61,8 @@ class Purge:
 REASSIGN = Reassignment(1, 100000, dt.date(2026, 4, 8), (77, 79, 84), "247847")
 PURGE = Purge(1, dt.date(2025, 2, 18))
 
+STEP_GROUP = ["assessment_date", "assessment_type_id"]  # tests that reassignment steps move together
+
 
 # ---------------------------------------------------------------- single reassignment
 
@@ -126,15 +128,13 @@ def bulk_purge(accommodations: DataFrame, tickets: DataFrame) -> tuple[DataFrame
     """
     keys = ["student_id", "district_accommodation_id", "_day"]
     t = purge_tickets(tickets)
-    distinct_keys = broadcast_if_small(t.select(*keys).where(
-        F.col("student_id").isNotNull() & F.col("district_accommodation_id").isNotNull()
-        & F.col("_day").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
+    distinct_keys = t.select(*keys).dropna().distinct().withColumn("_hit", F.lit(True))
     flagged = (accommodations.withColumn("_day", F.to_date(F.col("last_changed")))
                .join(distinct_keys, keys, "left"))
     cols = accommodations.columns
     kept = flagged.where(F.col("_hit").isNull()).select(*cols)
     removed = flagged.where(F.col("_hit")).select(*cols, "_day")
-    with_ticket = removed.join(broadcast_if_small(t), keys).select(*cols, "ticket_id")
+    with_ticket = removed.join(t, keys).select(*cols, "ticket_id")
     per_ticket = (t.select("ticket_id").join(with_ticket.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("removed")),
                                              "ticket_id", "left")
                   .select("ticket_id", F.coalesce(F.col("removed"), F.lit(0)).cast("bigint").alias("removed")))
@@ -151,62 +151,91 @@ def ticket_steps(tickets: DataFrame) -> DataFrame:
             .where(F.col("assessment_type_id").isNotNull() & F.col("assessment_date").isNotNull()))
 
 
-def resolve_ticket_moves(tickets: DataFrame) -> DataFrame:
-    """Where each original owner's rows end up, per (date, type), after all tickets in order.
+def linked_steps(tickets: DataFrame) -> DataFrame:
+    """Reassignment steps with ``step`` (its number) and ``next``, the step that takes the moved rows further.
 
-    Each (assessment date, type id) group's steps are sorted by request time
-    (then ticket id) into one array; for every owner named as a from-student in
-    the group, the steps are folded in order: a step moves the rows when its
-    from-student is where they currently are.  The fold runs on the JVM
-    (``aggregate``) over ticket rows only, never over test rows.  Returns
-    (assessment_date, assessment_type_id, start_student, final_student,
-    changed_by, tickets) where ``tickets`` lists the tickets that moved them.
+    Per date and type, rows that a step brought to a student stay there until
+    the next later step from that student, so a step has one successor at most.
+    Steps apply by request time, then ticket id.
+    """
+    steps = (ticket_steps(tickets).withColumn("step", F.monotonically_increasing_id())
+             .withColumn("_order", F.struct("requested_at", "ticket_id", "from_student_id", "to_student_id",
+                                            "requested_by", "step"))
+             .checkpoint(eager=True))
+    ends = F.explode(F.array(
+        F.struct(F.col("from_student_id").cast("bigint").alias("student"), F.lit(False).alias("arrival")),
+        F.struct(F.col("to_student_id").cast("bigint").alias("student"), F.lit(True).alias("arrival"))))
+    # Latest first, so that the frame before a row holds all that happens after it.
+    later = (Window.partitionBy(*STEP_GROUP, "student").orderBy(F.desc("_order"), F.desc("arrival"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    following = (steps.select(*STEP_GROUP, "step", "_order", ends.alias("_end"))
+                 .select(*STEP_GROUP, "step", "_order", "_end.*").where("student is not null")
+                 .withColumn("next", F.last(F.when(~F.col("arrival"), F.col("step")), ignorenulls=True).over(later))
+                 .where(F.col("arrival") & F.col("next").isNotNull()).select("step", "next"))
+    return steps.join(following, "step", "left").checkpoint(eager=True)
+
+
+def resolve_moves(steps: DataFrame) -> DataFrame:
+    """Where each original owner's rows end up, per date and type, after all steps.
+
+    An owner's rows leave with the first step from that owner and follow the
+    links from there.  Returns (assessment_date, assessment_type_id,
+    start_student, first_step, final_student, changed_by).
     """
-    step = F.struct(F.col("requested_at"), F.col("ticket_id"), F.col("from_student_id").alias("src"),
-                    F.col("to_student_id").alias("dst"), F.col("requested_by").alias("by"))
-    groups = (ticket_steps(tickets).groupBy("assessment_date", "assessment_type_id")
-              .agg(F.array_sort(F.collect_list(step)).alias("steps")))
-    starts = groups.select("assessment_date", "assessment_type_id", "steps",
-                           F.explode(F.array_distinct(F.transform("steps", lambda x: x["src"]))).alias("start_student"))
-    starts = starts.where(F.col("start_student").isNotNull())
-    init = F.struct(F.col("start_student").cast("bigint").alias("at"), F.lit(None).cast("string").alias("by"),
-                    F.array().cast("array<string>").alias("tickets"))
-
-    def apply(acc, x):
-        moved = F.struct(x["dst"].cast("bigint").alias("at"), x["by"].cast("string").alias("by"),
-                         F.concat(acc["tickets"], F.array(x["ticket_id"])).alias("tickets"))
-        return F.when(acc["at"] == x["src"], moved).otherwise(acc)
-
-    folded = starts.withColumn("_end", F.aggregate("steps", init, apply))
-    return folded.select("assessment_date", "assessment_type_id", "start_student",
-                         F.col("_end.at").alias("final_student"), F.col("_end.by").alias("changed_by"),
-                         F.col("_end.tickets").alias("tickets"))
+    starts = (steps.where("from_student_id is not null")
+              .groupBy(*STEP_GROUP, F.col("from_student_id").alias("start_student"))
+              .agg(F.min_by("step", "_order").alias("first_step")))
+    chains = follow_moves(steps.where("next is not null").select(F.col("step").alias("src"), F.col("next").alias("dst")))
+    last = steps.select(F.col("step").alias("last_step"), F.col("to_student_id").alias("final_student"),
+                        F.col("requested_by").alias("changed_by"))
+    return (starts.join(chains.select(F.col("src").alias("first_step"), "final"), "first_step", "left")
+            .withColumn("last_step", F.coalesce("final", "first_step")).join(last, "last_step")
+            .select(*STEP_GROUP, "start_student", "first_step", "final_student", "changed_by")
+            .checkpoint(eager=True))
+
+
+def apply_moves(tests: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new version, rows that change as they were)."""
+    final = moves.select(F.col("start_student").alias("student_id"), *STEP_GROUP, F.col("final_student").alias("_to"),
+                         F.col("changed_by").alias("_by"), F.lit(True).alias("_moved"))
+    joined = tests.join(final, ["student_id", *STEP_GROUP], "left")
+    changed = {"student_id": "_to", "last_changed_by": "_by"}
+    new = joined.select(*[F.when(F.col("_moved"), F.col(changed[c])).otherwise(F.col(c)).alias(c) if c in changed
+                          else F.col(c) for c in tests.columns])
+    return new, joined.where("_moved").select(*tests.columns)
+
+
+def moved_per_ticket(matched: DataFrame, tickets: DataFrame, steps: DataFrame, moves: DataFrame) -> DataFrame:
+    """Rows that each reassignment ticket moved, also those that earlier tickets had brought to its student."""
+    counts = (matched.groupBy(F.col("student_id").alias("start_student"), *STEP_GROUP)
+              .agg(F.count(F.lit(1)).alias("amount")))
+    entering = moves.join(counts, ["start_student", *STEP_GROUP]).select(F.col("first_step").alias("src"), "amount")
+    passed = totals_along_moves(steps.select(F.col("step").alias("src"), F.col("next").alias("dst")), entering)
+    moved = (steps.join(passed.withColumnRenamed("src", "step"), "step")
+             .groupBy("ticket_id").agg(F.sum("total").alias("rows_moved")))
+    return (tickets.where(F.col("kind") == "reassign").select("ticket_id").join(moved, "ticket_id", "left")
+            .select("ticket_id", F.coalesce("rows_moved", F.lit(0)).cast("bigint").alias("rows_moved")))
 
 
 def bulk_reassign(tests: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(new version, matched rows, per-ticket moved rows, moves) for all reassignment tickets."""
-    moves = resolve_ticket_moves(tickets).checkpoint(eager=True)
-    final = moves.where(F.size("tickets") > 0).select(
-        F.col("start_student").alias("student_id"), "assessment_date", "assessment_type_id",
-        F.col("final_student").alias("_to"), F.col("changed_by").alias("_by"), F.lit(True).alias("_moved"))
-    keys = ["student_id", "assessment_date", "assessment_type_id"]
-    joined = tests.join(broadcast_if_small(final), keys, "left")
-    moved = F.coalesce(F.col("_moved"), F.lit(False))
-    cols = tests.columns
-    new = (joined.withColumn("student_id", F.when(moved, F.col("_to")).otherwise(F.col("student_id")))
-           .withColumn("last_changed_by", F.when(moved, F.col("_by")).otherwise(F.col("last_changed_by")))
-           .select(*cols))
-    matched = joined.where(moved).select(*cols)
-    counts = (matched.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-              .withColumnRenamed("student_id", "start_student"))
-    per_move = moves.select("start_student", "assessment_date", "assessment_type_id",
-                            F.explode("tickets").alias("ticket_id"))
-    per_ticket = (per_move.join(counts, ["start_student", "assessment_date", "assessment_type_id"])
-                  .groupBy("ticket_id").agg(F.sum("_rows").alias("rows_moved")))
-    all_tickets = tickets.where(F.col("kind") == "reassign").select("ticket_id")
-    per_ticket = (all_tickets.join(per_ticket, "ticket_id", "left")
-                  .select("ticket_id", F.coalesce(F.col("rows_moved"), F.lit(0)).cast("bigint").alias("rows_moved")))
-    return new, matched, per_ticket, moves
+    steps = linked_steps(tickets)
+    moves = resolve_moves(steps)
+    new, matched = apply_moves(tests, moves)
+    return new, matched, moved_per_ticket(matched, tickets, steps, moves), moves
+
+
+def run_bulk_reassign(tests: DataFrame, tickets: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Back up the rows that change, count them per ticket from the backup, and write the next version.
+
+    Returns (new version, rows moved per ticket), both as written.
+    """
+    steps = linked_steps(tickets)
+    moves = resolve_moves(steps)
+    new, matched = apply_moves(tests, moves)
+    backup = write_backup(matched, f"{run_dir}/backup")
+    per_ticket = write_version(moved_per_ticket(backup, tickets, steps, moves), f"{run_dir}/moved_per_ticket")
+    return write_version(new, f"{run_dir}/student_tests"), per_ticket
 
 
 # ---------------------------------------------------------------- copies
@@ -277,12 +306,9 @@ def bulk_purge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bulk_reassign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every reassignment ticket in order, writing backup, counts and the next version."""
-    new, matched, per_ticket, _ = bulk_reassign(_tests(spark, tables_dir),
-                                                read_table(spark, tables_dir, "correction_tickets"))
-    run_dir = new_run_dir(spark, "bulk_reassign")
-    write_backup(matched, f"{run_dir}/backup")
-    per_ticket.write.parquet(f"{run_dir}/moved_per_ticket")
-    return write_version(new, f"{run_dir}/student_tests")
+    new, _ = run_bulk_reassign(_tests(spark, tables_dir), read_table(spark, tables_dir, "correction_tickets"),
+                               new_run_dir(spark, "bulk_reassign"))
+    return new
 
 
 def purge_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,18 +30,26 @@ def name_key(c: Column) -> Column:
     return _nfc_fold(c)
 
 
+def identity_keys(registry: DataFrame) -> DataFrame:
+    """``student_id``, ``birth_date`` and the normalised names ``_g`` and ``_f`` of records that have all of them."""
+    return (registry.select("student_id", "birth_date", name_key(F.col("given_name")).alias("_g"),
+                            name_key(F.col("family_name")).alias("_f")).dropna().checkpoint(eager=True))
+
+
 def duplicate_pairs(registry: DataFrame) -> DataFrame:
     """Pairs of different records with equal birth date and equal normalised names."""
-    keyed = (registry.where(F.col("birth_date").isNotNull())
-             .select("student_id", "birth_date", name_key(F.col("given_name")).alias("_g"),
-                     name_key(F.col("family_name")).alias("_f"))
-             .checkpoint(eager=True))
-    # The folded names are computed once (checkpointed) and read by both sides.
-    a, b = keyed.alias("a"), keyed.alias("b")
-    cond = ((F.col("a.birth_date") == F.col("b.birth_date")) & (F.col("a._g") == F.col("b._g"))
-            & (F.col("a._f") == F.col("b._f")) & (F.col("a.student_id") < F.col("b.student_id")))
-    return a.join(b, cond).select(F.col("a.student_id").alias("student_id_a"),
-                                  F.col("b.student_id").alias("student_id_b"), F.col("a.birth_date").alias("birth_date"))
+    keyed = identity_keys(registry)
+    a = keyed.withColumnRenamed("student_id", "student_id_a")
+    b = keyed.withColumnRenamed("student_id", "student_id_b")
+    return (a.join(b, ["birth_date", "_g", "_f"]).where("student_id_a < student_id_b")
+            .select("student_id_a", "student_id_b", "birth_date"))
+
+
+def duplicate_links(registry: DataFrame) -> DataFrame:
+    """Each record of a group of equal ones, linked with the group's smallest id: one row per record, not per pair."""
+    keyed, same = identity_keys(registry), ["birth_date", "_g", "_f"]
+    return (keyed.join(keyed.groupBy(*same).agg(F.min("student_id").alias("dst")), same)
+            .where("student_id > dst").select(F.col("student_id").alias("src"), "dst"))
 
 
 @pandas_udf(StringType())
@@ -114,6 +122,22 @@ def reassign_moves(tickets: DataFrame) -> DataFrame:
             .select(F.col("from_student_id").alias("src"), "dst"))
 
 
+def identity_clusters(registry: DataFrame, tickets: DataFrame) -> DataFrame:
+    """``student_id``, ``cluster_id`` (smallest id) and ``size`` of all records that equal names or tickets link."""
+    moves = (tickets.where((F.col("kind") == "reassign") & F.col("to_student_id").isNotNull())
+             .select(F.col("from_student_id").alias("src"), F.col("to_student_id").alias("dst")))
+    same = duplicate_links(registry.where(F.col("student_id") != CATCH_ALL_STUDENT))
+    links = same.unionByName(moves).where(
+        (F.col("src") != CATCH_ALL_STUDENT) & (F.col("dst") != CATCH_ALL_STUDENT)
+        & F.col("src").isNotNull() & F.col("dst").isNotNull())
+    comps = connected_components(links).checkpoint(eager=True)
+    # Sizes come from a map-side combined count joined back, so a very large
+    # cluster never gathers its members into one window task.
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, "component").select(F.col("node").alias("student_id"),
+                                                 F.col("component").alias("cluster_id"), "size")
+
+
 # ---------------------------------------------------------------- queries
 
 def duplicate_student_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,20 +152,8 @@ def fuzzy_duplicate_students(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry ids joined into one person by duplicate pairs and reassignment tickets."""
-    pairs = duplicate_pairs(read_table(spark, tables_dir, "student_registry")).select(
-        F.col("student_id_a").alias("src"), F.col("student_id_b").alias("dst"))
-    tickets = read_table(spark, tables_dir, "correction_tickets")
-    moves = (tickets.where((F.col("kind") == "reassign") & F.col("to_student_id").isNotNull())
-             .select(F.col("from_student_id").alias("src"), F.col("to_student_id").alias("dst")))
-    links = pairs.unionByName(moves).where(
-        (F.col("src") != CATCH_ALL_STUDENT) & (F.col("dst") != CATCH_ALL_STUDENT)
-        & F.col("src").isNotNull() & F.col("dst").isNotNull())
-    comps = connected_components(links).checkpoint(eager=True)
-    # Sizes come from a map-side combined count joined back, so a very large
-    # cluster never gathers its members into one window task.
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comps.join(sizes, "component").select(F.col("node").alias("student_id"),
-                                                 F.col("component").alias("cluster_id"), "size")
+    return identity_clusters(read_table(spark, tables_dir, "student_registry"),
+                             read_table(spark, tables_dir, "correction_tickets"))
 
 
 def reassign_chain_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

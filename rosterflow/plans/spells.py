@@ -23,7 +23,6 @@ from rosterflow.functions import rules
 from rosterflow.functions.text import DEFAULT_NULL_TOKENS, SPELL_NULL_TOKENS, nullify_tokens
 from rosterflow.operators.columns import rename_columns
 from rosterflow.operators.consolidate import last_row_per_key
-from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.operators.ordering import forward_fill
 from rosterflow.session import new_run_dir
 from rosterflow.sources.delivery import latest_delivery, scan_csv
@@ -97,7 +96,7 @@ def classify_each_delivery(deliveries: DataFrame, as_of: dt.date = AS_OF) -> Dat
     rows = fill_race(with_tokens(deliveries), within=["source_file"])
     meta = deliveries.select("source_file", "file_modified").distinct()
     collapsed = collapse_spells(rows, ["source_file", KEY])
-    return classify_spells(collapsed, as_of).join(broadcast_if_small(meta), "source_file")
+    return classify_spells(collapsed, as_of).join(meta, "source_file")
 
 
 def delivery_order(deliveries: DataFrame) -> DataFrame:
@@ -231,7 +230,7 @@ def status_change_between_deliveries(spark: SparkSession, tables_dir: str) -> Da
     """Students whose spell status differs between consecutive deliveries."""
     deliveries = _deliveries(spark, tables_dir)
     classified = classify_each_delivery(deliveries).join(
-        broadcast_if_small(delivery_order(deliveries).drop("file_modified")), "source_file")
+        delivery_order(deliveries).drop("file_modified"), "source_file")
     later = classified.select(KEY, F.col("delivery_no"), F.col("source_file").alias("file_to"),
                               F.col("spell_status").alias("status_to"))
     earlier = classified.select(KEY, (F.col("delivery_no") + 1).alias("delivery_no"),
@@ -245,7 +244,7 @@ def spell_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity periods of each student's spell status across deliveries."""
     deliveries = _deliveries(spark, tables_dir)
     classified = classify_each_delivery(deliveries).join(
-        broadcast_if_small(delivery_order(deliveries).drop("file_modified")), "source_file")
+        delivery_order(deliveries).drop("file_modified"), "source_file")
     w = Window.partitionBy(KEY).orderBy("delivery_no")
     prev = F.lag(F.struct("spell_status")).over(w)
     starts = classified.withColumn(

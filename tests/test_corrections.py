@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators.graph import connected_components, follow_moves
 from rosterflow.plans import corrections
 from rosterflow.plans.corrections import Purge, Reassignment, bulk_purge, bulk_reassign, purge, reassign
+from rosterflow.plans.identity import identity_clusters
 from rosterflow.sources.tables import read_table
 
 ACC_SCHEMA = ("accommodation_row_id long, student_id long, district_accommodation_id int, "
@@ -101,6 +102,37 @@ def test_bulk_reassign_follows_chains(spark):
     assert matched.count() == 2
 
 
+def test_bulk_reassign_of_a_busy_day(spark):
+    """20,000 made-up tickets of one date and type: one chain of 200 moves, all others away from single students."""
+    day = "date'2021-05-01'"
+    chain = 200
+    tickets = spark.range(20_000).selectExpr(
+        "concat('T', lpad(id, 6, '0')) AS ticket_id", "'reassign' AS kind",
+        f"if(id < {chain}, id, id * 10) AS from_student_id", f"if(id < {chain}, id + 1, 5) AS to_student_id",
+        f"{day} AS assessment_date", "array(77) AS assessment_type_ids", "concat('u', id) AS requested_by",
+        "timestamp_seconds(id) AS requested_at")
+    tests = spark.sql(f"""SELECT id AS test_row_id, student AS student_id, {day} AS assessment_date,
+        77 AS assessment_type_id, 'a' AS last_changed_by FROM VALUES (1, 0L), (2, 150L), (3, 2000L), (4, -1L) AS t(id, student)""")
+    new, _, per_ticket, _ = bulk_reassign(tests, tickets)
+    assert {r.test_row_id: (r.student_id, r.last_changed_by) for r in new.collect()} == {
+        1: (chain, f"u{chain - 1}"), 2: (chain, f"u{chain - 1}"), 3: (5, f"u{chain}"), 4: (-1, "a")}
+    moved = {r.ticket_id: r.rows_moved for r in per_ticket.where("rows_moved > 0").collect()}
+    assert moved == {f"T{n:06}": 1 + (n >= 150) for n in range(chain)} | {f"T{chain:06}": 1}
+
+
+def test_identity_clusters(spark):
+    """Made-up registry: 3,000 equal records, two linked by tickets only, one ticket to itself, the catch-all student."""
+    registry = spark.range(10, 3010).selectExpr("id AS student_id", "date'2010-01-01' AS birth_date",
+                                                "' Ana' AS given_name", "if(id % 2 = 0, 'LEE', 'lee ') AS family_name")
+    registry = registry.unionByName(spark.sql("""SELECT * FROM VALUES (1L, date'2010-01-01', 'Ana', 'Lee'),
+        (5L, date'2011-01-01', 'Bo', 'Ray'), (6L, date'2012-01-01', 'Bo', 'Ray'), (7L, null, 'Bo', 'Ray'),
+        (8L, null, 'Bo', 'Ray') AS t(student_id, birth_date, given_name, family_name)"""))
+    tickets = spark.sql("""SELECT * FROM VALUES ('reassign', 5L, 6L), ('reassign', 7L, 7L), ('reassign', 1L, 8L),
+        ('purge', 8L, 5L) AS t(kind, from_student_id, to_student_id)""")
+    got = {r.student_id: (r.cluster_id, r.size) for r in identity_clusters(registry, tickets).collect()}
+    assert got == {n: (10, 3000) for n in range(10, 3010)} | {5: (5, 2), 6: (5, 2), 7: (7, 1)}
+
+
 def test_bulk_purge_removes_once_per_row(spark):
     t = dt.datetime
     acc = spark.createDataFrame([(1, 10, 1, t(2022, 2, 15, 8), "u"), (2, 10, 1, t(2022, 2, 16, 0), "u"),
