@@ -14,7 +14,7 @@ Estimates come from grouped aggregations over all rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-# Smallest spread that each transformed statistic is given, so that a constant statistic rejects nothing by itself.
-FLOORS = (0.5, 0.1, 0.1, 0.1)
+# How much the length of words varies from one to the next, at least, in code points.
+LENGTH_SPREAD = 3
+# Words that one repeated phrase counts for: two times three.
+PHRASE_WORDS = 6
 BULK = 0.75
 # Covariance of normal data over that of its closest three quarters, for four statistics.
 WIDEN = 1.486
@@ -117,12 +119,22 @@ def _vector() -> list[Column]:
             F.col("n_repeat_words") / words, F.log1p(10 * F.col("n_dup_lines") / words)]
 
 
+def _resolution() -> list[Column]:
+    """Smallest spread of each statistic: what one count changes in the text itself or in its group's median text ``_typical``.
+
+    A statistic that is constant in a group so rejects nothing for a single
+    symbol or repetition, but does for several in a text of usual length.
+    """
+    words = F.greatest(F.least("n_words", "_typical"), F.lit(1))
+    return [LENGTH_SPREAD / F.sqrt(words), 1 / words, PHRASE_WORDS / words, 10 / words]
+
+
 def _distance(size: int) -> Column:
-    """Squared Mahalanobis distance from mean ``_m`` and covariance ``_c_i_j``, by forward substitution."""
+    """Squared Mahalanobis distance from mean ``_m`` and covariance ``_c_i_j`` plus ``_f`` squared, by forward substitution."""
     factor: dict[tuple[int, int], Column] = {}
     for i in range(size):
         for j in range(i + 1):
-            rest = F.col(f"_c_{i}_{j}")
+            rest = F.col(f"_c_{i}_{j}") + (F.col(f"_f{i}") ** 2 if i == j else 0)
             for k in range(j):
                 rest = rest - factor[i, k] * factor[j, k]
             factor[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / factor[j, j]
@@ -135,10 +147,11 @@ def _distance(size: int) -> Column:
     return sum((s * s for s in solved[1:]), solved[0] * solved[0])
 
 
-def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], floors: tuple[float, ...] = FLOORS,
+def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], floors: Sequence[Column | float],
                      bulk: float = BULK, steps: int = STEPS) -> DataFrame:
     """Add ``distance``, the squared robust Mahalanobis distance of each row from the bulk of its group.
 
+    ``floors`` are the smallest spreads that the entries of ``vector`` are given.
     Null group values form groups of their own.  ``df`` is written to the
     checkpoint folder once, as every step reads it.
     """
@@ -146,13 +159,14 @@ def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], flo
     size = len(vector)
     # One text for a pair of group values, so that nulls group and join like others.
     group = F.to_json(F.struct(*[F.col(f"`{g}`").alias(f"g{i}") for i, g in enumerate(groups)]))
-    rows = df.select("*", group.alias("_group"), *[v.cast("double").alias(f"_x{i}") for i, v in enumerate(vector)])
+    rows = df.select("*", group.alias("_group"), *[v.cast("double").alias(f"_x{i}") for i, v in enumerate(vector)],
+                     *[F.lit(f).cast("double").alias(f"_f{i}") for i, f in enumerate(floors)])
     rows = rows.checkpoint()
     medians = rows.groupBy("_group").agg(*[F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"_m{i}") for i in range(size)])
     spread = [F.percentile_approx(F.abs(F.col(f"_x{i}") - F.col(f"_m{i}")), 0.5, 1000) * 1.4826 for i in range(size)]
     model = (rows.join(medians, "_group").groupBy("_group")
              .agg(*[F.first(f"_m{i}").alias(f"_m{i}") for i in range(size)],
-                  *[(F.greatest(spread[i], F.lit(floors[i])) ** 2 if i == j else F.lit(0.0)).alias(f"_c_{i}_{j}")
+                  *[(spread[i] ** 2 if i == j else F.lit(0.0)).alias(f"_c_{i}_{j}")
                     for i in range(size) for j in range(i + 1)])).checkpoint()
     for _ in range(steps):
         measured = rows.join(model, "_group").select(
@@ -161,8 +175,7 @@ def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], flo
         # The closest rows spread less than the group does: widen accordingly.
         model = (measured.join(near, "_group").where("_d <= _near").groupBy("_group")
                  .agg(*[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(size)],
-                      *[(WIDEN * F.coalesce(F.covar_pop(f"_x{i}", f"_x{j}"), F.lit(0.0))
-                         + (floors[i] ** 2 if i == j else 0.0)).alias(f"_c_{i}_{j}")
+                      *[(WIDEN * F.coalesce(F.covar_pop(f"_x{i}", f"_x{j}"), F.lit(0.0))).alias(f"_c_{i}_{j}")
                         for i in range(size) for j in range(i + 1)])).checkpoint()
     return rows.join(model, "_group").select(*[f"`{c}`" for c in df.columns], _distance(size).alias("distance"))
 
@@ -177,12 +190,12 @@ def judged_documents(df: DataFrame) -> DataFrame:
     stats = text_statistics(df).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
-    sizes = (stats.where("not base_failed").groupBy("lang", "source").count()
-             .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("count").alias("_count")))
+    sizes = (stats.where("not base_failed").groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source"))
+             .agg(F.count("*").alias("_count"), F.percentile_approx("n_words", 0.5, 1000).alias("_typical")))
     usable = (stats.where("not base_failed")
               .join(sizes, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("_source", F.when(F.col("_count") >= LEAST_GROUP, F.struct("source"))))
-    judged = robust_distances(usable, _vector(), ["lang", "_source"])
+    judged = robust_distances(usable, _vector(), ["lang", "_source"], _resolution())
     names = stats.columns
     return (judged.select(*names, (F.col("distance") <= CUTOFF).alias("kept"), "distance")
             .unionByName(stats.where("base_failed").select(*names, F.lit(False).alias("kept"),

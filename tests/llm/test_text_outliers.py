@@ -58,3 +58,15 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert len(got) == len(prose + junk + short)
     assert all(not r.kept for r in got if r.doc_id >= 1000) and sum(r.kept for r in got) >= 396
     assert judged_documents(df.limit(0)).count() == 0
+
+
+def test_sparse_symbols_are_rejected_and_single_ones_kept(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("etaoinsr") for _ in range(rng.randint(2, 8)))
+    # Made-up texts: a sign between every two words is junk, one or two in a whole text are not.
+    prose = [(i, "en", "s", " ".join(word() for _ in range(rng.randint(60, 300))) + " $" * (i % 50 == 0) + " &" * (i % 100 == 0))
+             for i in range(400)]
+    pipes = [(1000 + i, "en", "s", " | ".join(f"{word()} {word()}" for _ in range(rng.randint(30, 150)))) for i in range(20)]
+    got = judged_documents(spark.createDataFrame(prose + pipes, "doc_id long, lang string, source string, text string")).collect()
+    assert not [r.doc_id for r in got if r.doc_id >= 1000 and r.kept]
+    assert sum(r.kept for r in got) >= 396 and all(r.kept for r in got if r.doc_id < 1000 and r.n_symbols)
