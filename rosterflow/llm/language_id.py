@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.learning import held_out, sample_per_class
@@ -29,6 +29,9 @@ EPOCHS = 10
 BATCH = 128
 LONGEST = 24
 UNKNOWN = "und"
+# Bytes with ASCII capitals made small.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -124,24 +127,53 @@ class Network:
                                        / (np.sqrt(second[i] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
 
+def training_texts(df: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of at most ``TRAIN_DOCUMENTS`` labelled rows of each language that are not held out."""
+    usable = df.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "lang")
+    chosen = sample_per_class(usable, "lang", "doc_id", TRAIN_DOCUMENTS)
+    return df.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+
+
+def training_words(texts: DataFrame) -> list[Row]:
+    """``lang``, ``word`` (bytes) and ``count`` of at most ``TRAIN_WORDS`` distinct words of each language.
+
+    Long runs of letters, such as sentences written without spaces, come in the
+    pieces that ``with_language`` reads.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
+        for batch in batches:
+            for part in byte_slices(batch):
+                flat, offsets = flat_bytes(part.column(1))
+                flat = LOWER[flat]
+                starts, stops, first = letter_bounds(flat, offsets, LONGEST)
+                hasher.load(flat)
+                hashes, found = hasher.ranges(starts, stops), []
+                for lang, begin, end in zip(part.column(0).to_pylist(), first[:-1], first[1:]):
+                    _, where, counts = np.unique(hashes[begin:end], return_index=True, return_counts=True)
+                    found += [(lang, flat[starts[w]:stops[w]].tobytes(), n) for w, n in zip(where + begin, counts.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.binary(), pa.int64()))],
+                    ["lang", "word", "count"])
+
+    words = (texts.select("lang", "text").mapInArrow(run, "lang string, word binary, count bigint")
+             .groupBy("lang", "word").agg(F.sum("count").alias("count")))
+    return sample_per_class(words, "lang", "word", TRAIN_WORDS).collect()
+
+
 def train_network(df: DataFrame) -> Network | None:
     """Learn from rows with a language and an id that is not held out; None if there are none.
 
     The sample is bounded by ``TRAIN_DOCUMENTS`` and ``TRAIN_WORDS`` for each language.
     """
-    usable = df.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "lang")
-    chosen = sample_per_class(usable, "lang", "doc_id", TRAIN_DOCUMENTS)
-    texts = df.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = (texts.select("lang", F.explode(F.expr(r"regexp_extract_all(text, '[a-zA-Z\\x{80}-\\x{10ffff}]+', 0)")).alias("word"))
-             .withColumn("word", F.lower("word")).where(F.octet_length("word") <= LONGEST).groupBy("lang", "word").count())
-    rows = sample_per_class(words, "lang", "word", TRAIN_WORDS).collect()
+    rows = training_words(training_texts(df))
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
     totals = {lang: sum(r["count"] for r in rows if r.lang == lang) for lang in languages}
     shares: dict[bytes, np.ndarray] = {}
     for r in rows:
-        own = shares.setdefault(r.word.encode(), np.full(len(languages), 1e-6, np.float32))
+        own = shares.setdefault(bytes(r.word), np.full(len(languages), 1e-6, np.float32))
         own[languages.index(r.lang)] += r["count"] / totals[r.lang]
     network = Network(languages)
     network.train({word: own / own.sum() for word, own in shares.items()})
@@ -157,15 +189,14 @@ def with_language(df: DataFrame, network: Network | None) -> DataFrame:
     names = [f"_{c}" for c in df.columns]
     kept = df.toDF(*names).withColumn("_letters", F.coalesce(F.col("_text").rlike(r"\p{L}"), F.lit(False)))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
-    text_at, lower = df.columns.index("text"), np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
+    text_at = df.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
             for part in byte_slices(batch, "_text", 1 << 22):
                 flat, offsets = flat_bytes(part.column(text_at))
-                flat, found = lower[flat], part.column(len(names)).to_numpy(zero_copy_only=False)
+                flat, found = LOWER[flat], part.column(len(names)).to_numpy(zero_copy_only=False)
                 languages, scores = [UNKNOWN] * len(part), np.zeros(len(part))
                 if network and found.any():
                     starts, stops, first = letter_bounds(flat, offsets, LONGEST)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -44,3 +45,15 @@ def test_odd_rows_and_nothing_to_learn(spark):
     assert [got[i] for i in (1, 2, 3)] == ["und"] * 3 and got[4] in ("en", "fr") and len(got) == 5
     assert train_network(df.limit(0)) is None
     assert {r.lang_pred for r in with_language(df, None).collect()} == {"und"}
+
+
+def test_language_without_spaces_is_learned(spark):
+    # Made-up texts: each Chinese one is a single run of letters far longer than a word.
+    rng = random.Random(8)
+    signs, words = "的一是不了人我在有他这中大来上国个到说们", ["the", "house", "and", "river", "green", "walks", "over", "under"]
+    rows = [(i, "zh", "".join(rng.choice(signs) for _ in range(200))) if i % 2 else
+            (i, "en", " ".join(rng.choice(words) for _ in range(60))) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    network = train_network(df)
+    assert network.languages == ["en", "zh"]
+    assert all(r.lang == r.lang_pred for r in with_language(df, network).collect())
