@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
+import zlib
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from rosterflow.operators.graph import connected_components, follow_moves
 from rosterflow.sources.tables import read_table
@@ -67,11 +69,53 @@ def letters_key(c: Column) -> Column:
     return _letters_key(c)
 
 
-# Blocking keys for fuzzy matching: each pass joins records that share the
-# birth date and one phonetic or prefix key, so every block stays small.
 FUZZY_MIN_SIMILARITY = 0.75
 
 
+def _most_edits(size: int, min_similarity: float) -> int:
+    """Edits that a pair may differ by if its longer name has ``size`` letters."""
+    return min(size, int((1 - min_similarity) * size + 1e-9))
+
+
+def _segments(size: int, edits: int) -> list[tuple[int, int]]:
+    """``edits`` + 1 consecutive parts of a name, as (start, stop)."""
+    cuts = [size * i // (edits + 1) for i in range(edits + 2)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def own_segments(name: str, min_similarity: float) -> set[int]:
+    """Keys of the segments of ``name``, for pairs in which it is the longer name or as long as the other."""
+    size = len(name)
+    return {zlib.crc32(f"{size} {i} {name[a:b]}".encode()) for i, (a, b) in
+            enumerate(_segments(size, _most_edits(size, min_similarity)))}
+
+
+def segments_within(name: str, min_similarity: float) -> set[int]:
+    """Keys of all segments that a name as long as ``name`` or longer can share with it.
+
+    One of the other's segments has no edit.  It stands in ``name`` shifted by
+    the edits before it, and those behind it make up the rest of the
+    difference in length.
+    """
+    found, size = set(), len(name)
+    longest = int(size / min_similarity + 1e-9) if min_similarity > 0 else size
+    for other in range(size, longest + 1):
+        edits, shorter = _most_edits(other, min_similarity), other - size
+        for i, (a, b) in enumerate(_segments(other, edits)):
+            for shift in range(-edits, edits + 1):
+                if abs(shift) + abs(shift - shorter) <= edits and a - shift >= 0 and b - shift <= size:
+                    found.add(zlib.crc32(f"{other} {i} {name[a - shift:b - shift]}".encode()))
+    return found
+
+
+def _name_keys(keys: Callable[[str, float], set[int]], min_similarity: float) -> Callable[[Column, Column], Column]:
+    """Keys of a name in both orders."""
+    @pandas_udf(ArrayType(LongType()))
+    def both(full: pd.Series, swapped: pd.Series) -> pd.Series:
+        return pd.Series([list(keys(f, min_similarity) | keys(s, min_similarity)) for f, s in zip(full, swapped)], dtype=object)
+    return both
+
+
 def _similarity(a: Column, b: Column) -> Column:
     longest = F.greatest(F.length(a), F.length(b))
     return F.when(longest > 0, 1 - F.levenshtein(a, b) / longest)
@@ -80,10 +124,10 @@ def _similarity(a: Column, b: Column) -> Column:
 def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARITY) -> DataFrame:
     """Likely duplicate records despite misspelt, re-spaced, re-accented or swapped names.
 
-    Candidates share the birth date and at least one blocking key (sound of
-    the family name, sound of the given name, the first three letters of
-    both, or the two sounds in either order); they are then scored by edit-distance similarity of the folded
-    full name, the better of the two name orders.
+    Candidates share the birth date and a segment of the folded full name in
+    either order: a name cut into one segment more than the similarity allows
+    edits has a segment without any, so no pair is missed.  They are then scored by edit-distance
+    similarity, the better of the two name orders.
     """
     keyed = (registry.where(F.col("birth_date").isNotNull())
              .select("student_id", "birth_date", letters_key(F.col("given_name")).alias("g"),
@@ -91,18 +135,15 @@ def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARIT
              .withColumn("full", F.concat_ws(" ", "g", "f"))
              .withColumn("swapped", F.concat_ws(" ", "f", "g"))
              .checkpoint(eager=True))
-    sf, sg = F.soundex("f"), F.soundex("g")
-    blocks = [sf, sg, F.concat(F.substring("f", 1, 3), F.lit("|"), F.substring("g", 1, 3)),
-              F.concat(F.least(sf, sg), F.lit("|"), F.greatest(sf, sg))]
-    candidates = None
-    for n, block in enumerate(blocks):
-        side = keyed.select("student_id", "birth_date", block.alias("_block"))
-        a = side.withColumnRenamed("student_id", "student_id_a")
-        b = side.withColumnRenamed("student_id", "student_id_b")
-        pairs = (a.join(b, ["birth_date", "_block"]).where(F.col("student_id_a") < F.col("student_id_b"))
-                 .select("student_id_a", "student_id_b", "birth_date"))
-        candidates = pairs if candidates is None else candidates.unionByName(pairs)
-    candidates = candidates.distinct()
+    def side(keys, name):
+        return keyed.select(F.col("student_id").alias(name), "birth_date",
+                            F.explode(_name_keys(keys, min_similarity)("full", "swapped")).alias("_key"))
+
+    # Spark does not foresee how many keys a name has, and would broadcast them all.
+    candidates = (side(own_segments, "_long").hint("merge").join(side(segments_within, "_short"), ["birth_date", "_key"])
+                  .where("_long <> _short")
+                  .select(F.least("_long", "_short").alias("student_id_a"),
+                          F.greatest("_long", "_short").alias("student_id_b"), "birth_date").distinct())
     left = keyed.select(F.col("student_id").alias("student_id_a"), F.col("full").alias("_fa"),
                         F.col("swapped").alias("_sa"))
     right = keyed.select(F.col("student_id").alias("student_id_b"), F.col("full").alias("_fb"))

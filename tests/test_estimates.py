@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -62,6 +63,23 @@ def test_fuzzy_pairs_find_misspellings(spark):
     assert (1, 3) not in pairs and (1, 6) not in pairs and (7, 8) not in pairs
 
 
+def test_fuzzy_pairs_miss_none_above_the_threshold(spark):
+    # Made-up registry records: transliterated names, and random ones compared with all others of the date.
+    rng, b = random.Random(3), dt.date(2012, 5, 1)
+    names = [("Catherine", "Cramer"), ("Katherine", "Kramer"), ("hara", "nene"), ("haka", "yene")]
+    names += [("".join(rng.choice("aen") for _ in range(rng.randint(0, 5))), "".join(rng.choice("aen") for _ in range(rng.randint(0, 5))))
+              for _ in range(300)]
+    reg = spark.createDataFrame([(i, g, f, b) for i, (g, f) in enumerate(names)],
+                                "student_id long, given_name string, family_name string, birth_date date")
+    full = reg.selectExpr("student_id id", "lower(concat(given_name, ' ', family_name)) n", "lower(concat(family_name, ' ', given_name)) s")
+    full.createOrReplaceTempView("full_names")
+    expected = {tuple(r) for r in spark.sql("""SELECT a.id, b.id FROM full_names a JOIN full_names b ON a.id < b.id
+        WHERE greatest(1 - levenshtein(a.n, b.n) / greatest(length(a.n), length(b.n)),
+                       1 - levenshtein(a.s, b.n) / greatest(length(a.s), length(b.n))) >= 0.75""").collect()}
+    got = [(r.student_id_a, r.student_id_b) for r in identity.fuzzy_pairs(reg).collect()]
+    assert {(0, 1), (2, 3)} <= expected and set(got) == expected and len(got) == len(expected)
+
+
 def test_score_import_appends_only_new_rows(spark, sf001):
     tests = read_table(spark, sf001, "student_tests")
     fresh, rejected = scores.import_rows(read_table(spark, sf001, "score_deliveries"),
