@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.llm.familiar_text import familiar_rows, train_familiar
 from rosterflow.llm.language_id import train_network, with_language
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.shingle_join import similar_groups
@@ -23,9 +24,9 @@ from rosterflow.sources.tables import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is more likely in one of the learned languages than in all others together."""
-    judged = with_language(docs, train_network(docs))
-    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select(*docs.columns)
+    """Documents whose text reads like the labelled documents of the language it is most likely in."""
+    judged = with_language(docs, train_network(docs)).where(F.col("lang_pred") != "und")
+    return familiar_rows(judged, train_familiar(docs)).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline
 from rosterflow.sources.tables import read_table
@@ -28,3 +29,16 @@ def test_stages_take_effect(spark, data_root):
     assert docs.where(docs.text.contains(base.text[100:500])).count() <= 1
     pieces = corpus_pipeline.packed(spark, docs, tables)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == sizes[3]
+
+
+def test_long_texts_in_no_learned_language_go(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    docs = read_table(spark, tables, "documents")
+    # Made-up additions: a long text in a language without labelled documents, and random letters.
+    rng = random.Random(5)
+    polish = "wszyscy ludzie rodza sie wolni i rowni pod wzgledem swej godnosci i swych praw " * 20
+    letters = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(3000))
+    extra = [(90001, polish, None, "s", 9), (90002, letters, None, "s", 9)]
+    kept = {r.doc_id for r in corpus_pipeline.in_known_language(
+        spark, docs.unionByName(spark.createDataFrame(extra, docs.schema)), tables).select("doc_id").collect()}
+    assert not {90001, 90002} & kept and len(kept) >= 0.98 * docs.count()
