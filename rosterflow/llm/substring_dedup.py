@@ -1,15 +1,15 @@
 """Remove every passage of 100 bytes that occurs earlier in the corpus, exactly.
 
 A suffix array of all texts would put equal passages side by side, but takes
-several times the corpus in space.  As in induced sorting, only a sample of the
-suffixes is sorted, and what follows for all others is induced from it.
-
-A window of 100 bytes belongs to the sampled suffix whose first bytes hash lowest
-among those inside it; equal windows therefore belong to equal suffixes at equal
-places.  Neighbouring windows with one sampled suffix form a run.  Spark's
-external sort, which spills to disk, brings runs with equal suffix beginnings
-together, in order of the text that their windows share and then of document and
-place:
+several times the corpus in space.  No suffixes are sorted here, and no order is
+induced: hashes of windows are compared, grouped by a sampled string.  Results
+are exact but for hash collisions.
+
+A window of 100 bytes belongs to the 16-byte string inside it that hashes lowest,
+its sampled suffix beginning; equal windows therefore have equal ones at equal
+places.  Neighbouring windows with one sampled string form a run.  Spark brings
+runs with equal strings together, by the hash of the text that their windows
+share and then by document and place:
 
 * a run whose whole text stood earlier repeats, with all its windows;
 * the first run of its text, where the suffix beginning has other continuations
