@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Settings the jobs are sized for.  Shuffles start wide and AQE coalesces
@@ -70,6 +70,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpoint_and_free(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and delete the shuffle files it was made from, which nothing needs any more."""
+    ensure_checkpoint_dir(df.sparkSession)
+    key, conf = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", df.sparkSession.conf
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        conf.set(key, before)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: the configured checkpoint folder's parent setting."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
