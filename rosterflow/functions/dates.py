@@ -39,6 +39,20 @@ def parse_date(c: Column | str) -> Column:
             .when(c.rlike(MONTH_FIRST_SHAPE), F.try_to_date(c, "M/d/yyyy")))
 
 
+def unreadable_date(c: Column | str) -> Column:
+    """Whether there is a value that :func:`parse_date` cannot read."""
+    c = _col(c)
+    return c.isNotNull() & parse_date(c).isNull()
+
+
+def parse_date_strictly(c: Column | str, name: str, file: Column, row: Column) -> Column:
+    """:func:`parse_date`, but a value that is no date stops the job and names file, row and column."""
+    c = _col(c)
+    where = F.concat(F.lit(f"column {name}, row "), F.coalesce(row.cast("string"), F.lit("?")), F.lit(" of "),
+                     F.coalesce(file, F.lit("?")), F.lit(": no date: "), c)
+    return F.when(unreadable_date(c), F.raise_error(where).cast("date")).otherwise(parse_date(c))
+
+
 def school_year(d: Column | str) -> Column:
     """Calendar year of the 1 August on or before ``d`` (school years run August to July)."""
     d = _col(d)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import qcol
+from rosterflow.sources.files import exists
 
 
 def write_backup(rows: DataFrame, path: str) -> DataFrame:
@@ -76,3 +77,25 @@ def change_counts(before: DataFrame, after: DataFrame, predicates: Mapping[str,
                  F.count_if((F.col("_v") == 1) & hit).alias(f"{name}_after")]
     aggs += [F.count_if(F.col("_v") == 0).alias("rows_before"), F.count_if(F.col("_v") == 1).alias("rows_after")]
     return both.agg(*aggs)
+
+
+def publish_versions(versions: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write the next versions of several tables below ``path``, to be used together or not at all.
+
+    The list of tables is written last.  As long as it is missing,
+    :func:`published_versions` finds nothing, whichever tables are there already.
+    """
+    for name, df in versions.items():
+        write_version(df, f"{path}/{name}")
+    spark = next(iter(versions.values())).sparkSession
+    names = spark.createDataFrame([(name,) for name in versions], "name string")
+    names.coalesce(1).write.mode("errorifexists").parquet(f"{path}/published")
+    return published_versions(spark, path)
+
+
+def published_versions(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables that :func:`publish_versions` completed below ``path``; fails if it did not complete."""
+    if not exists(spark, f"{path}/published/_SUCCESS"):
+        raise FileNotFoundError(f"nothing was published in {path}")
+    names = [row["name"] for row in spark.read.parquet(f"{path}/published").collect()]
+    return {name: spark.read.parquet(f"{path}/{name}") for name in names}

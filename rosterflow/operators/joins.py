@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Stands for a missing key, so that missing keys are equal and rows still meet by hash of the key column.
+MISSING_KEY = "\x00missing"
+
+
+def with_missing_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with :data:`MISSING_KEY` where the text ``key`` is NULL, for joins that treat missing keys as equal."""
+    return df.withColumn(key, F.coalesce(F.col(f"`{key}`"), F.lit(MISSING_KEY)))
+
+
+def without_missing_key(df: DataFrame, key: str) -> DataFrame:
+    """Undo :func:`with_missing_key`."""
+    return df.withColumn(key, F.nullif(F.col(f"`{key}`"), F.lit(MISSING_KEY)))
+
+
 def left_join_suffixed(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left equi-join on one key, dropping the right key.

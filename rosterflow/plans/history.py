@@ -18,10 +18,12 @@ from rosterflow.functions.dates import monitoring_year, parse_date
 from rosterflow.functions.text import qcol
 from rosterflow.operators.columns import rename_columns
 from rosterflow.operators.consolidate import best_valid_value, last_row_per_key
+from rosterflow.operators.joins import with_missing_key, without_missing_key
 from rosterflow.operators.ordering import global_position
 from rosterflow.plans.sql_text import AS_OF_SQL, monitoring_year_sql, parse_date_sql
 from rosterflow.sources.delivery import scan_csv
-from rosterflow.sources.sinks import processed_name, write_csv_extract
+from rosterflow.session import new_run_dir
+from rosterflow.sources.sinks import processed_name, read_csv_extract, write_csv_extract
 from rosterflow.sources.tables import read_table
 
 AS_OF = dt.date(2026, 7, 1)
@@ -67,8 +69,12 @@ HISTORY_JOB_COLUMNS = [
 
 
 def reduce_history(history: DataFrame, order: str = "line_no") -> DataFrame:
-    """One row per learner with every consolidated history value."""
+    """One row per learner with every consolidated history value.
+
+    Rows without an id are one learner, but have no common start and end dates.
+    """
     start, end, entry = (parse_date(F.col(c)) for c in DATE_COLUMNS)
+    start, end = (F.when(F.col(KEY).isNotNull(), c) for c in (start, end))
     last = F.struct(*[F.col(c) for c in LAST_ROW_FIELDS])
     reduced = history.groupBy(KEY).agg(
         F.max_by(last, F.col(order)).alias("_last"),
@@ -122,13 +128,13 @@ def drop_stale(students: DataFrame, stale: list[str] = STALE_COLUMNS) -> DataFra
 def history_job_frame(students: DataFrame, history: DataFrame, as_of: dt.date = AS_OF,
                       order: str = "line_no") -> DataFrame:
     """Reportable classified students, rows equal in every column removed."""
-    base = drop_stale(students).drop(order)
-    reduced = reduce_history(history, order)
+    base = with_missing_key(drop_stale(students).drop(order), KEY)
+    reduced = with_missing_key(reduce_history(history, order), KEY)
     reduced = reduced.withColumn("lep_start_date", parse_date(F.col("lep_start_date"))) \
                      .withColumn("lep_end_date", parse_date(F.col("lep_end_date"))) \
                      .withColumn("first_entry_dt", parse_date(F.col("first_entry_dt"))) \
                      .withColumnRenamed("bil_lote_credit_met_date", "bil_credit_date_last")
-    out = classify_students(base, reduced, as_of)
+    out = without_missing_key(classify_students(base, reduced, as_of), KEY)
     out = out.withColumn("lep_end_effective", F.date_format(F.col("lep_end_effective"), "yyyy-MM-dd"))
     passthrough = [c for c in base.columns if c not in HISTORY_JOB_COLUMNS]
     columns = HISTORY_JOB_COLUMNS[:7] + passthrough + HISTORY_JOB_COLUMNS[7:]
@@ -155,6 +161,13 @@ def run_history_job(spark: SparkSession, students_path: str, history_path: str,
 
 # ---------------------------------------------------------------- queries
 
+def history_job_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the history job as a processed extract and read the written files back as text."""
+    path = processed_name(f"{new_run_dir(spark, 'history_extract')}/students.csv")
+    write_csv_extract(history_job(spark, tables_dir), path)
+    return read_csv_extract(spark, path)
+
+
 def _history(spark, tables_dir):
     return read_table(spark, tables_dir, "lep_history")
 
@@ -375,3 +388,8 @@ FROM d WHERE lep_status_derived IN ({_REPORTABLE_SQL})"""
 HISTORY_STATUS_BY_CAMPUS_SQL = f"""SELECT campus, lep_status_derived, receiving_services, count(*) AS learners,
   count(DISTINCT local_student_id) AS distinct_students FROM ({HISTORY_JOB_SQL})
 GROUP BY campus, lep_status_derived, receiving_services"""
+
+HISTORY_JOB_EXTRACT_SQL = "SELECT " + ", ".join(
+    "CASE WHEN end_after_start THEN 'True' WHEN NOT end_after_start THEN 'False' ELSE '' END AS end_after_start"
+    if c == "end_after_start" else f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in HISTORY_JOB_COLUMNS
+) + f" FROM ({HISTORY_JOB_SQL})"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions import rules
 from rosterflow.functions.text import strip_leading_zeros
 from rosterflow.operators.consolidate import first_row_per_key
-from rosterflow.operators.joins import left_join_suffixed
+from rosterflow.operators.joins import left_join_suffixed, with_missing_key, without_missing_key
 from rosterflow.plans.sql_text import AS_OF_SQL, parse_date_sql
 from rosterflow.sources.delivery import scan_csv
 from rosterflow.sources.sinks import dated_name, write_csv_extract
@@ -49,14 +49,16 @@ def merge_roster(demographics: DataFrame, supplement: DataFrame, users: DataFram
     """One classified row per distinct demographics student id.
 
     Each input is first reduced to one row per id, so the joins are one-to-one
-    and all three aggregations share the id's hash partitioning.
+    and all three aggregations share the id's hash partitioning.  Missing ids
+    are equal: their rows form one student.  Columns that the job does not name
+    pass through.
     """
-    demo = first_row_per_key(demographics, key, order).drop(order)
-    supp = first_row_per_key(supplement, supplement_key, order).drop(order)
-    students = users.where(F.col("role") == STUDENT_ROLE)
+    demo = first_row_per_key(with_missing_key(demographics, key), key, order).drop(order)
+    supp = first_row_per_key(with_missing_key(supplement, supplement_key), supplement_key, order).drop(order)
+    students = with_missing_key(users, key).where(F.col("role") == STUDENT_ROLE)
     user = first_row_per_key(students, key, order).drop(order)
     merged = left_join_suffixed(demo, supp, key, supplement_key)
-    merged = left_join_suffixed(merged, user, key, key)
+    merged = without_missing_key(left_join_suffixed(merged, user, key, key), key)
     merged = merged.withColumn("grades", strip_leading_zeros(F.col("grades")))
     merged = with_roster_status(merged)
     merged = with_enrolment_week(merged, as_of)
@@ -86,17 +88,20 @@ def run_roster_job(spark: SparkSession, demographics_path: str, supplement_path:
     return _publish(merge_roster(demo, supp, users, as_of), output_dir, as_of, district)
 
 
-def run_roster_archive_job(spark: SparkSession, archive_path: str, supplement_path: str, output_dir: str,
-                           as_of: dt.date, district: str) -> str:
-    """Entry point for the export as it is sent: a ZIP archive with ``demographics.csv`` and ``users.csv``, and the supplement."""
-    def member(name: str, columns: list[str]) -> DataFrame:
-        rows = scan_zip_members(spark, archive_path, [name], ["sourcedId", *columns])
+def roster_from_archive(spark: SparkSession, archive_path: str, supplement_path: str, as_of: dt.date) -> DataFrame:
+    """The classified roster of an export as it is sent: a ZIP archive with ``demographics.csv`` and ``users.csv``, and the supplement."""
+    def member(name: str) -> DataFrame:
+        rows = scan_zip_members(spark, archive_path, [name])
         return stored_names(rows.drop("archive", "member").withColumnRenamed("row_in_member", "line_no"))
 
-    demo = member("demographics.csv", ["given_name", "family_name", "birth_date", "sex", "school_sourced_id"])
-    users = member("users.csv", ["role", "grades", "username"])
     supp = stored_names(scan_csv(spark, supplement_path))
-    return _publish(merge_roster(demo, supp, users, as_of), output_dir, as_of, district)
+    return merge_roster(member("demographics.csv"), supp, member("users.csv"), as_of)
+
+
+def run_roster_archive_job(spark: SparkSession, archive_path: str, supplement_path: str, output_dir: str,
+                           as_of: dt.date, district: str) -> str:
+    """Entry point for the zipped export: classify it and publish a dated extract, whose path is returned."""
+    return _publish(roster_from_archive(spark, archive_path, supplement_path, as_of), output_dir, as_of, district)
 
 
 def _publish(result: DataFrame, output_dir: str, as_of: dt.date, district: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions import rules
+from rosterflow.functions.dates import parse_date, parse_date_strictly, unreadable_date
 from rosterflow.functions.text import DEFAULT_NULL_TOKENS, SPELL_NULL_TOKENS, nullify_tokens
 from rosterflow.operators.columns import rename_columns
 from rosterflow.operators.consolidate import last_row_per_key
@@ -77,6 +78,24 @@ def collapse_spells(rows: DataFrame, group: list[str] = (KEY,), order: str = "li
                       "_current").select(*extra, "_row.*", "spell_start_max", "_current.*")
 
 
+def true_date_bounds(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """First start, last start and last end of each student's started spells, compared as dates.
+
+    The last end is NULL while a spell is open.  ``unreadable`` counts values that
+    are no dates; with ``strict`` the first of them stops the job, naming file, row
+    and column.
+    """
+    started = rows.where(F.col("start_date").isNotNull())
+    read = {c: parse_date_strictly(c, c, F.col("source_file"), F.col("line_no")) if strict else parse_date(c)
+            for c in ("start_date", "end_date")}
+    wrong = sum(unreadable_date(c).cast("bigint") for c in ("start_date", "end_date"))
+    dated = started.select(KEY, F.col("end_date").isNull().alias("_open"), wrong.alias("_wrong"),
+                           *[value.alias(c) for c, value in read.items()])
+    return dated.groupBy(KEY).agg(
+        F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start"),
+        F.when(~F.bool_or("_open"), F.max("end_date")).alias("last_end"), F.sum("_wrong").alias("unreadable"))
+
+
 def classify_spells(collapsed: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Add ``spell_status`` and ``ppc_final`` to collapsed spell rows."""
     status = rules.spell_status(F.col("spell_designation"), F.col("spell_end"), F.col("spell_ppc"), as_of)
@@ -181,6 +200,11 @@ def pick_start_date(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.max("start_date").alias("spell_start_max")))
 
 
+def spell_true_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First start and last end of every started student of the newest delivery, as dates."""
+    return true_date_bounds(with_tokens(latest_delivery(_deliveries(spark, tables_dir))))
+
+
 def current_spell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current spell of every started student of the newest delivery."""
     started = _collapsed_latest(spark, tables_dir)
@@ -367,3 +391,11 @@ g AS (SELECT local_student_id, period, arg_min(file_modified, delivery_no) AS va
 SELECT local_student_id, valid_from, spell_status,
   lead(valid_from) OVER (PARTITION BY local_student_id ORDER BY period) AS valid_to,
   lead(valid_from) OVER (PARTITION BY local_student_id ORDER BY period) IS NULL AS is_current FROM g"""
+
+SPELL_TRUE_DATES_SQL = f"""WITH {_LATEST_SQL},
+d AS (SELECT local_student_id, start_date, end_date, {parse_date_sql('start_date')} AS s, {parse_date_sql('end_date')} AS e
+      FROM lt WHERE start_date IS NOT NULL)
+SELECT local_student_id, min(s) AS first_start, max(s) AS last_start,
+  CASE WHEN count(*) = count(end_date) THEN max(e) END AS last_end,
+  count(*) - count(s) + count(end_date) - count(e) AS unreadable
+FROM d GROUP BY local_student_id"""

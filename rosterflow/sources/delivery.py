@@ -7,9 +7,10 @@ choose the default token list or a delivery's own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import DEFAULT_NULL_TOKENS, nullify_tokens
@@ -25,9 +26,8 @@ class NoUnprocessedFiles(IOError):
 def csv_reader(spark: SparkSession, multi_line: bool = True):
     """A CSV reader keeping every value as delivered text (no trimming, header on).
 
-    Quoted values may hold line breaks.  For files known to have none,
-    ``multi_line=False`` lets Spark split large files.  Rows with more or fewer
-    values than the header stop the scan.
+    With ``multi_line`` quoted values may hold line breaks, and each file is read
+    by one task.  Rows with more or fewer values than the header stop the scan.
     """
     return (spark.read.format("csv")
             .option("header", "true")
@@ -52,20 +52,55 @@ def with_row_order(df: DataFrame, name: str = "line_no") -> DataFrame:
     return df.withColumn(name, order)
 
 
+def decoded_path(column: str) -> Column:
+    """A path or name from ``_metadata`` as the file system knows it: it comes URL-encoded, but with a plus sign as it is."""
+    return F.url_decode(F.regexp_replace(column, r"\+", "%2B"))
+
+
+def files_by_line_breaks(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
+    """(files whose records are lines, files in which a quoted value spans lines).
+
+    A line with an odd number of quotes begins or ends such a value.  The lines
+    are read by as many tasks as the files' sizes allow.  Empty files are left out.
+    """
+    odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2
+    found = (spark.read.text(list(paths)).groupBy(decoded_path("_metadata.file_path").alias("path"))
+             .agg(F.max(odd).alias("spans")).orderBy("path").collect())
+    # Characters that would make a name a pattern.
+    exact = [(re.sub(r"([\\*?\[\]{}])", r"\\\1", r["path"]), r["spans"]) for r in found]
+    return [path for path, spans in exact if not spans], [path for path, spans in exact if spans]
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
-             order_column: str | None = "line_no", multi_line: bool = True) -> DataFrame:
-    """Read headed CSV files with every column as text and ``tokens`` as NULL."""
+             order_column: str | None = "line_no", multi_line: bool | None = None,
+             file_name_column: str | None = None) -> DataFrame:
+    """Read headed CSV files with every column as text and ``tokens`` as NULL.
+
+    Large files are split over many tasks, except those in which a quoted value
+    spans lines.  Which ones these are takes a scan of its own, unless
+    ``multi_line`` says it for all.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = csv_reader(spark, multi_line).load(paths)
-    columns = list(raw.columns)
-    if order_column:
-        raw = with_row_order(raw, order_column)
-    return nullify_tokens(raw, columns, tokens)
+    groups = [(paths, multi_line)]
+    if multi_line is None:
+        lines, spanning = files_by_line_breaks(spark, paths)
+        groups = [g for g in ((lines, False), (spanning, True)) if g[0]] or [(paths, False)]
+    out = None
+    for files, spans in groups:
+        raw = csv_reader(spark, spans).load(files)
+        columns = list(raw.columns)
+        if order_column:
+            raw = with_row_order(raw, order_column)
+        if file_name_column:
+            raw = raw.withColumn(file_name_column, decoded_path("_metadata.file_name"))
+        rows = nullify_tokens(raw, columns, tokens)
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def scan_csv_dates(spark: SparkSession, paths: str | Sequence[str], date_columns: Sequence[str],
                    tokens: Iterable[str] = DEFAULT_NULL_TOKENS, order_column: str | None = "line_no",
-                   multi_line: bool = True) -> DataFrame:
+                   multi_line: bool | None = None) -> DataFrame:
     """:func:`scan_csv`, then the named columns parsed as dates."""
     from rosterflow.functions.dates import parse_date
     from rosterflow.functions.text import qcol
@@ -178,10 +213,7 @@ def scan_files_by_header(spark: SparkSession, paths: Sequence[str], tokens: Iter
         groups.setdefault(row["header"], []).append(row["path"])
     frames = []
     for group_paths in groups.values():
-        df = scan_csv(spark, sorted(group_paths), tokens)
-        # The file name comes URL-encoded, but with a plus sign as it is.
-        df = df.withColumn(file_name_column, F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")))
-        frames.append(df)
+        frames.append(scan_csv(spark, sorted(group_paths), tokens, file_name_column=file_name_column))
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)

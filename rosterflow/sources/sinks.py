@@ -12,11 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+from rosterflow.functions.text import qcol
 
 
 def write_csv_extract(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as headed CSV to ``path`` (a folder of parts) and return the path."""
-    (df.write.mode(mode)
+    """Write ``df`` as headed CSV to ``path`` (a folder of parts) and return the path.
+
+    Dates are written as yyyy-MM-dd, booleans as True and False.
+    """
+    flags = {f.name: F.initcap(qcol(f.name).cast("string")) for f in df.schema if f.dataType == BooleanType()}
+    (df.withColumns(flags).write.mode(mode)
      .option("header", "true")
      .option("quote", '"')
      .option("escape", '"')

@@ -296,7 +296,36 @@ def test_roster_job_from_the_delivered_archive(spark, sf0001, folder):
     tables["lep_supplement"].rename(columns=str.upper).to_csv(supplement, index=False)
     out = roster.run_roster_archive_job(spark, os.path.join(folder, "export.zip"), supplement, os.path.join(folder, "out"),
                                         dt.date(2026, 7, 1), "tx-district")
-    expected = roster.roster_job(spark, sf0001).select("sourced_id", "given_name", "eb_status", "days_in_district", "role")
+    expected = roster.roster_job(spark, sf0001)
+    assert len(expected.columns) == 18
     got = read_csv_extract(spark, out).select(*expected.columns)
     text = lambda rows: multiset([tuple(v or "" for v in r) for r in rows])
     assert text(got.collect()) == text(expected.collect())
+
+
+def test_missing_ids_are_one_student_and_other_columns_pass(spark, folder):
+    """Made-up delivery: ids that are missing-value tokens, columns the job does not name, and a quoted line break."""
+    import zipfile
+    archive, supplement = os.path.join(folder, "export.zip"), os.path.join(folder, "supplement.csv")
+    with zipfile.ZipFile(archive, "w") as out:
+        out.writestr("demographics.csv", 'given_name,sourcedId,homeRoom\n"Ana\nMaria",NA,12\nLater,,13\nBo,7,14\n')
+        out.writestr("users.csv", "sourcedId,role,grades,username,seat\nNA,student,PK,ana,3\n7,teacher,01,bo,4\n")
+    with open(supplement, "w") as out:
+        out.write("PER_ID,LEP_STATUS,PARENT_PERMISSION_CODE,HOME_LANGUAGE,STUDENT_LANGUAGE,DATE_ENROLLED_DISTRICT,IEP\n"
+                  "n/a,1,A,Spanish,Spanish,2026-06-01,Yes\n")
+    rows = roster.roster_from_archive(spark, archive, supplement, dt.date(2026, 7, 1)).collect()
+    got = {r.sourced_id: (r.given_name, r.home_room, r.seat, r.username, r.eb_status, r.custom_list_ee) for r in rows}
+    assert got == {None: ("Ana\nMaria", "12", "3", "ana", "EB", "Yes"), "7": ("Bo", "14", None, None, "Never Identified", None)}
+
+
+def test_history_of_students_without_id(spark):
+    """Made-up rows: the student without an id gets the history without one, but no common start and end dates."""
+    students = spark.createDataFrame([(None, "3", 1), ("5", "4", 2)], "local_student_id string, grade string, line_no long")
+    for name in [*history.STALE_COLUMNS, "native_language", "dyslexia_identified", "dyslexia_dismissal_date", "student_status", "campus"]:
+        students = students.withColumn(name, F.lit(None).cast("string"))
+    past = spark.createDataFrame([(None, "2020-01-01", "2021-01-01", "E", 1)],
+                                 "local_student_id string, lep_start_date string, lep_end_date string, parent_permission_codes string, line_no long")
+    for name in ("first_entry_dt", "years_in_us_schools", "bil_lote_credit_met_date", "home_lang", "refused_services", "lep_status", "program_participation"):
+        past = past.withColumn(name, F.lit(None).cast("string"))
+    rows = history.history_job_frame(students, past).collect()
+    assert [(r.local_student_id, r.lep_status_derived, r.lep_start_min, r.lep_end_effective) for r in rows] == [(None, "ELL", None, None)]

@@ -9,6 +9,7 @@ import time
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.functions.text import SPELL_NULL_TOKENS
 from rosterflow.sources.delivery import (NoUnprocessedFiles, latest_file, scan_csv, scan_files_by_header,
@@ -128,3 +129,24 @@ def test_line_breaks_signs_in_names_and_long_headers(spark, folder):
     rows = scan_files_by_header(spark, paths).select("id", "v", "source_file").collect()
     assert sorted(tuple(r) for r in rows) == sorted(("1", "line\nbreak", n) for n in names)
     assert latest_file(spark, os.path.join(folder, "a*.csv")).endswith("a+b%25.csv")
+
+
+def test_only_files_with_line_breaks_in_values_are_read_whole(spark, folder):
+    clean, broken = os.path.join(folder, "clean [1] 50%.csv"), os.path.join(folder, "broken+1.csv")
+    with open(clean, "w") as out:
+        out.write("id,v\n" + "".join(f'{n},"say ""{n}"""\n' for n in range(30_000)))
+    with open(broken, "w") as out:
+        out.write('id,v\n30000,"two\nlines"\n')
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        df = scan_csv(spark, os.path.join(folder, "*.csv"), file_name_column="source_file")
+        rows = df.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.id: r.v for r in rows} == {**{str(n): f'say "{n}"' for n in range(30_000)}, "30000": "two\nlines"}
+    assert {r.source_file for r in rows} == {"clean [1] 50%.csv", "broken+1.csv"}
+    assert len({r.task for r in rows if r.source_file.startswith("clean")}) > 5
+    assert [r.id for r in df.where("id < 30000").orderBy("line_no").collect()] == [str(n) for n in range(30_000)]
