@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, mixed, signed
-from rosterflow.session import ensure_checkpoint_dir
+from rosterflow.session import checkpoint_and_free
 from rosterflow.sources.tables import read_table
 
 PASSAGE = 100
@@ -209,11 +209,11 @@ def without_repeats(df: DataFrame) -> DataFrame:
     the same one, whether or not that earlier place is removed itself.  Matches
     never cross documents.  Null texts are empty.  Documents without an id stay
     whole and take no part; rows that share an id count as one document
-    and lose the same ranges.
+    and lose the same ranges.  Columns ``kept`` and ``removed`` of ``df`` are replaced.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    df = df.drop("kept", "removed")
     own = df.where("doc_id is not null")
-    marks = marked_runs(own).checkpoint()
+    marks = checkpoint_and_free(marked_runs(own))
     asked = marks.where(F.size("open") > 0).select(F.col("doc_id").alias("_id"), "open")
     windows = open_windows(own.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("_id")))
     same = Window.partitionBy("window").orderBy("doc_id", "start")

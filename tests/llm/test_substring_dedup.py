@@ -55,3 +55,8 @@ def test_odd_rows_and_empty_table(spark):
     got = sorted((str(r.doc_id), len(r.kept)) for r in without_repeats(df).collect())
     assert got == [("4", 110), ("4", 110), ("5", 0), ("None", 110), ("None", 110)]
     assert without_repeats(df.limit(0)).count() == 0
+
+
+def test_clashing_columns_are_replaced(spark):
+    df = spark.createDataFrame([(1, "a", 5, "x")], "doc_id long, text string, kept int, removed string")
+    assert [(r.doc_id, bytes(r.kept), r.removed) for r in without_repeats(df).collect()] == [(1, b"a", [])]
