@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rosterflow.llm.language_id import LONGEST, LOWER, training_texts, training_words
-from rosterflow.llm.text import byte_slices, flat_bytes, letter_bounds
+from rosterflow.llm.language_id import LONGEST, LOWER, Network, judge
+from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, letter_bounds
 
 # Sequences are counted by a hash of so many values.
 SLOTS = 1 << 16
@@ -73,10 +73,10 @@ class Familiar:
         return median - FAR * np.sqrt(between ** 2 + within ** 2 / count)
 
 
-def train_familiar(df: DataFrame) -> Familiar:
-    """Learn from the labelled rows that the language network learns from."""
-    texts, words = training_texts(df), {}
-    for r in training_words(texts):
+def train_familiar(texts: DataFrame, rows: list[Row]) -> Familiar:
+    """Learn from the labelled texts and words that the language network learns from."""
+    words: dict[str, list[bytes]] = {}
+    for r in rows:
         words.setdefault(r.lang, []).append(bytes(r.word))
     tables, within = {}, {}
     for lang, own in words.items():
@@ -102,15 +102,20 @@ def train_familiar(df: DataFrame) -> Familiar:
     return model
 
 
-def familiar_rows(df: DataFrame, model: Familiar, language: str = "lang_pred") -> DataFrame:
-    """Rows whose text is familiar for the language in column ``language``."""
-    text_at, language_at = df.columns.index("text"), df.columns.index(language)
+def familiar_rows(df: DataFrame, network: Network | None, model: Familiar) -> DataFrame:
+    """Rows whose text is familiar for the language that the network takes it to be in; texts without letters go."""
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    text_at = df.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
         for batch in batches:
             for part in byte_slices(batch):
-                found, count = model.evidence(*flat_bytes(part.column(text_at)))
-                least = [model.limit(lang, n) for lang, n in zip(part.column(language_at).to_pylist(), count)]
-                yield part.filter(pa.array(found >= np.array(least)))
-
-    return df.mapInArrow(run, df.schema)
+                flat, offsets = flat_bytes(part.column(text_at))
+                languages, _ = judge(network, hasher, flat, offsets, part.column(len(part.columns) - 1).to_numpy(zero_copy_only=False))
+                found, count = model.evidence(flat, offsets)
+                least = [model.limit(lang, n) for lang, n in zip(languages, count)]
+                kept = part.filter(pa.array(found >= np.array(least)))
+                yield pa.RecordBatch.from_arrays(kept.columns[:-1], kept.schema.names[:-1])
+
+    return df.select("*", letters.alias("_letters")).mapInArrow(run, df.schema)

@@ -166,7 +166,11 @@ def train_network(df: DataFrame) -> Network | None:
 
     The sample is bounded by ``TRAIN_DOCUMENTS`` and ``TRAIN_WORDS`` for each language.
     """
-    rows = training_words(training_texts(df))
+    return learned_network(training_words(training_texts(df)))
+
+
+def learned_network(rows: list[Row]) -> Network | None:
+    """Learn from the words of ``training_words``."""
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
@@ -180,6 +184,31 @@ def train_network(df: DataFrame) -> Network | None:
     return network
 
 
+def judge(network: Network | None, hasher: RangeHasher, flat: np.ndarray, offsets: np.ndarray,
+          found: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text; ``found`` tells which texts hold a letter."""
+    if not network or not found.any():
+        return [UNKNOWN] * len(found), np.zeros(len(found))
+    flat = LOWER[flat]
+    starts, stops, first = letter_bounds(flat, offsets, LONGEST)
+    hasher.load(flat)
+    _, where, which = np.unique(hasher.ranges(starts, stops), return_index=True, return_inverse=True)
+    begins, sizes = starts[where], (stops - starts)[where]
+    evidence = np.zeros((len(where), len(network.languages)), np.float32)
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        for at in range(0, len(own), 8192):
+            some = own[at:at + 8192]
+            evidence[some] = network.evidence(flat[begins[some][:, None] + np.arange(size)])
+    sums = np.concatenate([np.zeros((1, evidence.shape[1])), np.cumsum(evidence[which], axis=0, dtype=np.float64)])
+    total = sums[first[1:]] - sums[first[:-1]]
+    shares = np.exp(total - total.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
+    best = shares.argmax(axis=1)
+    return ([network.languages[b] if f else UNKNOWN for b, f in zip(best, found)],
+            np.where(found, shares[np.arange(len(found)), best], 0.0))
+
+
 def with_language(df: DataFrame, network: Network | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) from the whole text of every row.
 
@@ -195,27 +224,8 @@ def with_language(df: DataFrame, network: Network | None) -> DataFrame:
         hasher = RangeHasher()
         for batch in batches:
             for part in byte_slices(batch, "_text", 1 << 22):
-                flat, offsets = flat_bytes(part.column(text_at))
-                flat, found = LOWER[flat], part.column(len(names)).to_numpy(zero_copy_only=False)
-                languages, scores = [UNKNOWN] * len(part), np.zeros(len(part))
-                if network and found.any():
-                    starts, stops, first = letter_bounds(flat, offsets, LONGEST)
-                    hasher.load(flat)
-                    _, where, which = np.unique(hasher.ranges(starts, stops), return_index=True, return_inverse=True)
-                    begins, sizes = starts[where], (stops - starts)[where]
-                    evidence = np.zeros((len(where), len(network.languages)), np.float32)
-                    for size in np.unique(sizes):
-                        own = np.flatnonzero(sizes == size)
-                        for at in range(0, len(own), 8192):
-                            some = own[at:at + 8192]
-                            evidence[some] = network.evidence(flat[begins[some][:, None] + np.arange(size)])
-                    sums = np.concatenate([np.zeros((1, evidence.shape[1])), np.cumsum(evidence[which], axis=0, dtype=np.float64)])
-                    total = sums[first[1:]] - sums[first[:-1]]
-                    shares = np.exp(total - total.max(axis=1, keepdims=True))
-                    shares /= shares.sum(axis=1, keepdims=True)
-                    best = shares.argmax(axis=1)
-                    languages = [network.languages[b] if f else UNKNOWN for b, f in zip(best, found)]
-                    scores = np.where(found, shares[np.arange(len(part)), best], 0.0)
+                found = part.column(len(names)).to_numpy(zero_copy_only=False)
+                languages, scores = judge(network, hasher, *flat_bytes(part.column(text_at)), found)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                     [*names, "lang_pred", "score"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rosterflow.sources.tables import read_table
 
@@ -42,3 +44,13 @@ def test_long_texts_in_no_learned_language_go(spark, data_root):
     kept = {r.doc_id for r in corpus_pipeline.in_known_language(
         spark, docs.unionByName(spark.createDataFrame(extra, docs.schema)), tables).select("doc_id").collect()}
     assert not {90001, 90002} & kept and len(kept) >= 0.98 * docs.count()
+
+
+def test_own_columns_stay_and_repeated_rows_go(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    docs = read_table(spark, tables, "documents").select("*", F.lit("own").alias("score"), F.lit(1).alias("spans"))
+    judged = corpus_pipeline.not_toxic(spark, docs, tables)
+    assert judged.columns == docs.columns and {r.score for r in judged.select("score").collect()} == {"own"}
+    few = docs.where("doc_id < 20")
+    once = corpus_pipeline.one_of_each_group(spark, few, tables)
+    assert once.count() == corpus_pipeline.one_of_each_group(spark, few.unionByName(few), tables).count()
