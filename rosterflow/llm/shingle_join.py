@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, mixed, signed, word_bounds
 from rosterflow.operators.graph import connected_components
-from rosterflow.session import ensure_checkpoint_dir
+from rosterflow.session import checkpoint_and_free, ensure_checkpoint_dir
 from rosterflow.sources.tables import read_table
 
 WORDS = 5
@@ -123,7 +123,7 @@ def sketch_distances(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 def sketched(df: DataFrame) -> DataFrame:
     """``doc_id``, set size ``n``, a 128-bit name of the set, its bit sketch and its join keys.
 
-    Of equal sets in one slice of texts only the first gets keys.
+    Of equal sets in one slice of texts only the first gets keys; rows without an id get none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
@@ -132,9 +132,10 @@ def sketched(df: DataFrame) -> DataFrame:
                 sets, seen = shingle_sets(*flat_bytes(part.column(1)), hasher), set()
                 names = [(int(signed(s).sum()), int(np.bitwise_xor.reduce(signed(mixed(s + ODD)), initial=0))) for s in sets]
                 keys = []
-                for s, name in zip(sets, names):
-                    keys.append(None if name in seen else signed(join_keys(s)))
-                    seen.add(name)
+                for s, name, known in zip(sets, names, part.column(0).is_valid().to_pylist()):
+                    keys.append(signed(join_keys(s)) if known and name not in seen else None)
+                    if known:
+                        seen.add(name)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array([a for a, _ in names], pa.int64()),
                      pa.array([b for _, b in names], pa.int64()), pa.array(map(bit_sketch, sets), pa.binary()),
@@ -291,12 +292,12 @@ def similar_groups(df: DataFrame) -> DataFrame:
     equal = (base.where("n > 0").groupBy("name_a", "name_b").agg(F.min("doc_id").alias("node")))
     names = (base.where("n > 0").select("doc_id", "n", "name_a", "name_b").join(equal, ["name_a", "name_b"])
              .select("doc_id", "n", "node").checkpoint())
-    met = meetings(base, names.where("doc_id is not null")).checkpoint()
+    met = checkpoint_and_free(meetings(base, names.where("doc_id is not null")))
 
     # Each document against the first one that shares a key with it.
     first = met.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    near = nearer_than_sketches_exclude(first, base).checkpoint()
-    links = verified(near, sets_of(df, near)).checkpoint()
+    near = checkpoint_and_free(nearer_than_sketches_exclude(first, base))
+    links = checkpoint_and_free(verified(near, sets_of(df, near)))
 
     # All others that share a key, unless links join them already.
     joined = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -305,8 +306,8 @@ def similar_groups(df: DataFrame) -> DataFrame:
     placed = placed.join(sizes, "node").select("key", "node", "n", F.coalesce("c", "node").alias("c"))
     mixed_keys = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
     placed = placed.join(mixed_keys.select("key"), "key", "left_semi")
-    near = near_in_buckets(placed, base).checkpoint()
-    more = verified(near, sets_of(df, near)).checkpoint()
+    near = checkpoint_and_free(near_in_buckets(placed, base))
+    more = checkpoint_and_free(verified(near, sets_of(df, near)))
     every = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     components = connected_components(every)
     result = names.join(components, "node", "left").select(

@@ -74,3 +74,11 @@ def test_similar_sets_share_a_key_and_sketches_never_exceed_the_difference():
             assert set(join_keys(a)) & set(join_keys(b))
             x, y = (np.frombuffer(bit_sketch(m), np.uint8) for m in (a, b))
             assert sketch_distances(x, y[None])[0] <= len(a) - len(b)
+
+
+def test_a_row_without_id_hides_no_link(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(None, text), (2, text), (3, text), (4, text + " more")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in similar_groups(df).collect()}
+    assert got == {None: None, 2: 2, 3: 2, 4: 2}
