@@ -66,13 +66,16 @@ def scored(candidates: DataFrame, queries: DataFrame, state: tuple[str, ...], ex
     other = queries.select(F.col("size").alias("q_size"), F.col("v").alias("q_v"), F.col("id").alias("q_id"),
                            *[F.col(s).alias(f"q_{s}") for s in state])
     # The stated queries meet all vectors, as pairs of blocks.
-    pairs = candidates.crossJoin(other).where("size = q_size").select("size", "v", "id", "q_v", *names)
+    # Vector lengths are compared in the task: as a join key they would send all pairs of one length to one task.
+    pairs = candidates.crossJoin(other).select("size", "v", "id", "q_size", "q_v", *names)
     columns = [c.split()[0] for c in result.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                size, v, ids, q_v, *rest = (batch.column(i)[row].as_py() for i in range(4 + len(names)))
+                if batch["size"][row] != batch["q_size"][row]:
+                    continue
+                size, v, ids, _, q_v, *rest = (batch.column(i)[row].as_py() for i in range(5 + len(names)))
                 ids = np.frombuffer(ids, np.int64)
                 v = np.frombuffer(v, np.int64).reshape(len(ids), size).astype(exact)
                 rest = [np.frombuffer(r, np.int64) for r in rest]

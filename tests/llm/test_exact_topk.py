@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from rosterflow.llm.exact_topk import top_by_inner_product
+from rosterflow.llm.exact_topk import blocks, scored, top_by_inner_product, whole_vectors
 
 
 def brute_force(rows, queries, k):
@@ -37,3 +39,16 @@ def test_fewer_than_asked_and_empty(spark):
     got = top_by_inner_product(df, df.where("vec_id = 0"), 20).collect()
     assert [(r["rank"], r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1), (2, 2)]
     assert top_by_inner_product(df.limit(0), df, 20).count() == 0
+
+
+def test_scoring_is_spread_over_tasks(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame([(i, [i % 7 / 7, i % 5 / 5]) for i in range(400)], "vec_id long, embedding array<double>")
+        other = blocks(whole_vectors(df.where("vec_id % 20 = 0"), "vec_id", "embedding", 64))
+        use = lambda scores, ids, q_id: {"task": np.full(1, TaskContext.get().partitionId())}
+        tasks = scored(blocks(whole_vectors(df, "vec_id", "embedding", 64).repartition(6)), other, (), np.dtype(np.float64), use, "task bigint")
+        assert tasks.distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
