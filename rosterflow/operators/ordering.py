@@ -8,10 +8,13 @@ partition, and per-partition summaries (one row per partition) are combined.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -53,6 +56,23 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
             .drop("_part", "_local"))
 
 
+def _carried(rows: DataFrame, value: str) -> DataFrame:
+    """Add ``_fill``, the last non-NULL ``value`` up to each row of its partition, read in the order in which the rows stand."""
+    at, names = rows.columns.index(value), [*rows.columns, "_fill"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            own = batch.column(at)
+            both = pa.concat_arrays([pa.nulls(1, own.type) if last is None else last, own])
+            known = both.is_valid().to_numpy(zero_copy_only=False)
+            filled = both.take(pa.array(np.maximum.accumulate(np.where(known, np.arange(len(both)), 0))))
+            last = filled.slice(len(filled) - 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, filled.slice(1)], names)
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("_fill", rows.schema[value].dataType)]))
+
+
 def forward_fill(df: DataFrame, value: str, order: Sequence[Column], within: Sequence[str] = (),
                  name: str | None = None, partitions: int | None = None) -> DataFrame:
     """Replace NULL ``value`` with the nearest earlier non-NULL value in ``order``.
@@ -68,8 +88,6 @@ def forward_fill(df: DataFrame, value: str, order: Sequence[Column], within: Seq
     seq = sequence_rows(df, order, partitions).checkpoint(eager=True)
     n = seq.rdd.getNumPartitions()
     seg = ["_part"] + within
-    running = Window.partitionBy(*seg).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
-    filled = seq.withColumn("_fill", F.last(F.col(value), ignorenulls=True).over(running))
     # One row per (partition, group): the last non-NULL value inside it.
     tails = (seq.where(F.col(value).isNotNull())
              .groupBy(*seg).agg(F.max_by(F.col(value), F.col("_local")).alias("_tail")))
@@ -82,8 +100,10 @@ def forward_fill(df: DataFrame, value: str, order: Sequence[Column], within: Seq
             carries.append(carry)
             carry = last_of.get(part, carry)
         carry_col = F.element_at(F.array(*[F.lit(c).cast(dtype) for c in carries]), F.col("_part") + 1)
-        out = filled.withColumn(name, F.coalesce(F.col(value), F.col("_fill"), carry_col))
+        out = _carried(seq, value).withColumn(name, F.coalesce(F.col("_fill"), carry_col))
         return out.drop("_part", "_local", "_fill")
+    running = Window.partitionBy(*seg).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    filled = seq.withColumn("_fill", F.last(F.col(value), ignorenulls=True).over(running))
     before = (Window.partitionBy(*within).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
     starts = (seq.select(*seg).distinct()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from rosterflow.operators.ordering import forward_fill
 from rosterflow.plans import corrections, history, roster, spells
 from rosterflow.sources.tables import read_table
 
@@ -64,3 +67,10 @@ def test_day_filters_ignore_the_session_time_zone(spark, sf001):
         assert_same(spells.scan_latest_delivery(spark, sf001), sf001, spells.SCAN_LATEST_DELIVERY_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_fill_needs_no_exchange_once_rows_are_in_order(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id % 7 = 3, cast(id AS string), null) AS v")
+    filled = forward_fill(rows, "v", [F.col("id")], partitions=5)
+    assert "Exchange" not in filled._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.v for r in filled.collect()} == {n: str((n - 3) // 7 * 7 + 3) if n > 2 else None for n in range(1000)}
