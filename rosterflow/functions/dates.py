@@ -25,8 +25,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_date_literal(value: dt.date | str) -> Column:
-    """A date (or ISO text) as a DATE literal column."""
+def as_date_literal(value: dt.date | str | Column) -> Column:
+    """A date (or ISO text) as a DATE literal column; a column stays as it is."""
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)
@@ -59,7 +59,7 @@ def school_year(d: Column | str) -> Column:
     return (F.year(d) - F.when(F.month(d) < 8, 1).otherwise(0)).cast("int")
 
 
-def monitoring_year(exit_date: Column | str, as_of: dt.date | str) -> Column:
+def monitoring_year(exit_date: Column | str, as_of: dt.date | str | Column) -> Column:
     """Monitoring year after an exit: year k while ``as_of`` is before the k-th anniversary.
 
     ``Fully_Exited`` from the fourth anniversary on; NULL for a NULL exit date.

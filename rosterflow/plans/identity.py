@@ -116,43 +116,42 @@ def _name_keys(keys: Callable[[str, float], set[int]], min_similarity: float) ->
     return both
 
 
-def _similarity(a: Column, b: Column) -> Column:
-    longest = F.greatest(F.length(a), F.length(b))
-    return F.when(longest > 0, 1 - F.levenshtein(a, b) / longest)
-
-
-def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARITY) -> DataFrame:
+def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARITY, new: str | None = None) -> DataFrame:
     """Likely duplicate records despite misspelt, re-spaced, re-accented or swapped names.
 
     Candidates share the birth date and a segment of the folded full name in
     either order: a name cut into one segment more than the similarity allows
-    edits has a segment without any, so no pair is missed.  They are then scored by edit-distance
-    similarity, the better of the two name orders.
+    edits has a segment without any, so no pair is missed.  They are then scored by
+    ``name_distance``, the edits between the names in the better of the two orders, and
+    ``similarity``, one less the edits' share of the longer name.  With ``new``, a
+    boolean column, only pairs with at least one record that has it true are returned.
     """
+    is_new = F.col(new) if new else F.lit(True)
     keyed = (registry.where(F.col("birth_date").isNotNull())
-             .select("student_id", "birth_date", letters_key(F.col("given_name")).alias("g"),
+             .select("student_id", "birth_date", is_new.alias("_new"), letters_key(F.col("given_name")).alias("g"),
                      letters_key(F.col("family_name")).alias("f"))
              .withColumn("full", F.concat_ws(" ", "g", "f"))
              .withColumn("swapped", F.concat_ws(" ", "f", "g"))
              .checkpoint(eager=True))
     def side(keys, name):
-        return keyed.select(F.col("student_id").alias(name), "birth_date",
+        return keyed.select(F.col("student_id").alias(name), "birth_date", F.col("_new").alias(f"{name}_new"),
                             F.explode(_name_keys(keys, min_similarity)("full", "swapped")).alias("_key"))
 
     # Spark does not foresee how many keys a name has, and would broadcast them all.
     candidates = (side(own_segments, "_long").hint("merge").join(side(segments_within, "_short"), ["birth_date", "_key"])
-                  .where("_long <> _short")
+                  .where("_long <> _short and (_long_new or _short_new)")
                   .select(F.least("_long", "_short").alias("student_id_a"),
                           F.greatest("_long", "_short").alias("student_id_b"), "birth_date").distinct())
     left = keyed.select(F.col("student_id").alias("student_id_a"), F.col("full").alias("_fa"),
                         F.col("swapped").alias("_sa"))
     right = keyed.select(F.col("student_id").alias("student_id_b"), F.col("full").alias("_fb"))
     scored = candidates.join(left, "student_id_a").join(right, "student_id_b")
-    similarity = F.greatest(_similarity(F.col("_fa"), F.col("_fb")), _similarity(F.col("_sa"), F.col("_fb")))
-    return (scored.withColumn("similarity", similarity.cast("double"))
+    longest = F.greatest(F.length("_fa"), F.length("_fb"))
+    return (scored.withColumn("name_distance", F.least(F.levenshtein("_fa", "_fb"), F.levenshtein("_sa", "_fb")))
+            .withColumn("similarity", F.when(longest > 0, 1 - F.col("name_distance") / longest))
             .where(F.col("similarity") >= min_similarity)
             .withColumn("exact", F.col("_fa") == F.col("_fb"))
-            .select("student_id_a", "student_id_b", "birth_date", "similarity", "exact"))
+            .select("student_id_a", "student_id_b", "birth_date", "similarity", "exact", "name_distance"))
 
 
 def reassign_moves(tickets: DataFrame) -> DataFrame:

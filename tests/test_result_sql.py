@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rosterflow.plans import assessments, corrections, history, identity, reports, roster, spells
+from rosterflow.plans import assessments, codes, corrections, history, identity, monitored, reports, roster, spells
 from tests.compare import assert_same
 
 CASES = [
@@ -73,6 +73,8 @@ CASES = [
     (reports.score_summary_by_type, reports.SCORE_SUMMARY_BY_TYPE_SQL),
     (reports.unparseable_dates, reports.UNPARSEABLE_DATES_SQL),
     (identity.duplicate_student_candidates, identity.DUPLICATE_STUDENT_CANDIDATES_SQL),
+    (codes.missed_codes, codes.MISSED_CODES_SQL),
+    (monitored.monitored_learner_scores, monitored.MONITORED_LEARNER_SCORES_SQL),
 ]
 
 
@@ -83,7 +85,8 @@ def test_matches_result_sql(spark, sf001, query, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "roster_job", "history_job", "spell_job", "purge_job", "bulk_purge_job", "dedup_student_tests",
-    "score_student_matching", "assessment_qc", "unparseable_dates", "duplicate_student_candidates"}]
+    "score_student_matching", "assessment_qc", "unparseable_dates", "duplicate_student_candidates",
+    "missed_codes", "monitored_learner_scores"}]
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
