@@ -70,6 +70,15 @@ def main(argv: list[str] | None = None) -> dict:
     for a in ("--landing", "--registry", "--output", "--checkpoint", "--district"):
         p.add_argument(a, required=True)
     p.add_argument("--continuous", action="store_true")
+    p = job("import-scores", dated=False)
+    for a in ("--landing", "--registry", "--tests", "--output", "--checkpoint"):
+        p.add_argument(a, required=True)
+    p.add_argument("--continuous", action="store_true")
+    p = job("districts", dated=False)
+    p.add_argument("--as-of", type=_date, default=dt.date.today())
+    p.add_argument("--districts", required=True, help="names, separated by commas")
+    p.add_argument("--tables", required=True, help="place of a district's table, with {district} and {table}")
+    p.add_argument("--output", required=True)
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -99,7 +108,7 @@ def main(argv: list[str] | None = None) -> dict:
         from rosterflow.sources.tables import read_table
         _, per_ticket = run_bulk_reassign(read_table(spark, args.tables, "student_tests"),
                                           read_table(spark, args.tables, "correction_tickets"), args.output)
-        result = {r["ticket_id"]: r["rows_moved"] for r in per_ticket.collect()}
+        result = {"output": args.output, "rows_moved": per_ticket.groupBy().sum("rows_moved").first()[0] or 0}
     elif args.job == "bulk-purge":
         from rosterflow.operators.corrections import write_backup, write_version
         from rosterflow.plans.corrections import bulk_purge
@@ -109,7 +118,7 @@ def main(argv: list[str] | None = None) -> dict:
         write_backup(removed, f"{args.output}/backup")
         per_ticket.write.parquet(f"{args.output}/removed_per_ticket")
         write_version(kept, f"{args.output}/test_accommodations")
-        result = {r["ticket_id"]: r["removed"] for r in per_ticket.collect()}
+        result = {"output": args.output, "removed": spark.read.parquet(f"{args.output}/removed_per_ticket").groupBy().sum("removed").first()[0] or 0}
     elif args.job == "stream-assessments":
         from rosterflow.streaming.assessments import start_assessment_stream
         registry = spark.read.parquet(args.registry)
@@ -118,6 +127,17 @@ def main(argv: list[str] | None = None) -> dict:
                                         args.district, available_now=not args.continuous)
         query.awaitTermination()
         result = {"output": args.output, "last_batch": (query.lastProgress or {}).get("batchId")}
+    elif args.job == "import-scores":
+        from rosterflow.streaming.imports import start_score_import
+        query = start_score_import(spark, args.landing, spark.read.parquet(args.registry), spark.read.parquet(args.tests),
+                                   args.output, args.checkpoint, available_now=not args.continuous)
+        query.awaitTermination()
+        result = {"output": args.output, "last_batch": (query.lastProgress or {}).get("batchId")}
+    elif args.job == "districts":
+        from rosterflow.plans.districts import publish_districts
+        report, failures = publish_districts(spark, args.districts.split(","), args.tables, args.output, args.as_of)
+        result = {"report": f"{args.output}/report", "rows": report.groupBy().sum("rows").first()[0] or 0,
+                  "failed": failures.count()}
     else:
         from rosterflow.plans.corrections import Purge, run_purge
         from rosterflow.sources.tables import read_table

@@ -54,6 +54,12 @@ def strip_leading_zeros(c: Column) -> Column:
     return F.regexp_replace(c, r"^0+", "")
 
 
+def padded_id(c: Column) -> Column:
+    """A student id that lost its leading zeros or gained outer spaces, as nine digits; NULL for other text."""
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), F.lpad(trimmed, 9, "0"))
+
+
 def recode(c: Column, mapping: Mapping[str, str]) -> Column:
     """Dictionary lookup; unmapped values and NULL pass through."""
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import parse_date
-from rosterflow.functions.text import qcol, recode_level, tenant_label
+from rosterflow.functions.text import padded_id, qcol, recode_level, tenant_label
 from rosterflow.operators.joins import left_join_present_keys
 from rosterflow.plans.sql_text import parse_date_sql
 from rosterflow.session import new_run_dir
@@ -235,9 +235,7 @@ def score_student_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = read_table(spark, tables_dir, "student_registry").select("local_student_id", "student_id")
     exact = registry.select(F.col("local_student_id").alias("_exact_local"), F.col("student_id").alias("_exact_id"))
     norm = registry.select(F.col("local_student_id").alias("_norm_local"), F.col("student_id").alias("_norm_id"))
-    trimmed = F.regexp_replace(F.col("student_id"), r"^\s+|\s+$", "")
-    padded = F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), F.lpad(trimmed, 9, "0"))
-    joined = left_join_present_keys(rows.withColumn("_padded", padded), exact, "student_id", "_exact_local")
+    joined = left_join_present_keys(rows.withColumn("_padded", padded_id(F.col("student_id"))), exact, "student_id", "_exact_local")
     joined = left_join_present_keys(joined, norm, "_padded", "_norm_local")
     kind = (F.when(F.col("_exact_local").isNotNull(), "exact")
             .when(F.col("_norm_local").isNotNull(), "normalised").otherwise("none"))

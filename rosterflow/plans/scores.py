@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import parse_date
+from rosterflow.functions.text import padded_id
 from rosterflow.operators.consolidate import first_row_per_key
 from rosterflow.operators.corrections import write_version
 from rosterflow.operators.joins import left_join_present_keys
@@ -33,9 +34,7 @@ def match_students(ids: DataFrame, registry: DataFrame, id_col: str) -> DataFram
     """Add ``matched_student_id``: exact local id, else trimmed digits padded to nine."""
     exact = registry.select(F.col("local_student_id").alias("_e_local"), F.col("student_id").alias("_e_id"))
     norm = registry.select(F.col("local_student_id").alias("_n_local"), F.col("student_id").alias("_n_id"))
-    trimmed = F.regexp_replace(F.col(id_col), r"^\s+|\s+$", "")
-    padded = F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), F.lpad(trimmed, 9, "0"))
-    joined = left_join_present_keys(ids.withColumn("_padded", padded), exact, id_col, "_e_local")
+    joined = left_join_present_keys(ids.withColumn("_padded", padded_id(F.col(id_col))), exact, id_col, "_e_local")
     joined = left_join_present_keys(joined, norm, "_padded", "_n_local")
     return (joined.withColumn("matched_student_id", F.coalesce("_e_id", "_n_id"))
             .drop("_padded", "_e_local", "_e_id", "_n_local", "_n_id"))
@@ -44,7 +43,12 @@ def match_students(ids: DataFrame, registry: DataFrame, id_col: str) -> DataFram
 def import_rows(scores: DataFrame, registry: DataFrame, tests: DataFrame,
                 type_id: int = ORAL_TEST_TYPE_ID) -> tuple[DataFrame, DataFrame]:
     """(rows to append, rejected rows) for the unprocessed score files."""
-    canonical = standardise(unprocessed_rows(scores), keep=["line_no", "received_at"])
+    return new_results(standardise(unprocessed_rows(scores), keep=["line_no", "received_at"]), registry, tests, type_id)
+
+
+def new_results(canonical: DataFrame, registry: DataFrame, tests: DataFrame,
+                type_id: int = ORAL_TEST_TYPE_ID) -> tuple[DataFrame, DataFrame]:
+    """(rows that ``tests`` lacks, rejected rows) of canonical rows with ``line_no`` and ``received_at``."""
     matched = match_students(canonical, registry, "StudentLocalID")
     level = F.when(F.col("Score2Value").isin(LEVELS), F.col("Score2Value"))
     rows = matched.select(
@@ -67,14 +71,21 @@ def import_rows(scores: DataFrame, registry: DataFrame, tests: DataFrame,
     return fresh, rejected
 
 
-def merge_import(tests: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The next table version: stored rows plus the fresh rows with new ids."""
-    top = tests.agg(F.max("test_row_id").alias("m")).first()["m"] or 0
+def largest_row_id(tests: DataFrame) -> int:
+    return tests.agg(F.max("test_row_id").alias("m")).first()["m"] or 0
+
+
+def as_test_rows(fresh: DataFrame, top: int, keep: list[str] = ()) -> DataFrame:
+    """Fresh results as rows of the test table, numbered in delivery order after ``top``, plus ``keep`` columns."""
     numbered = global_position(fresh, [F.col("received_at"), F.col("SourceFile"), F.col("line_no")], "_n")
-    appended = numbered.select(
+    return numbered.select(
         (F.col("_n") + F.lit(top)).alias("test_row_id"), *COPY_COLUMNS,
-        F.col("received_at").cast("timestamp_ntz").alias("last_changed"), F.lit(IMPORTED_BY).alias("last_changed_by"))
-    return tests.unionByName(appended.select(*tests.columns))
+        F.col("received_at").cast("timestamp_ntz").alias("last_changed"), F.lit(IMPORTED_BY).alias("last_changed_by"), *keep)
+
+
+def merge_import(tests: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The next table version: stored rows plus the fresh rows with new ids."""
+    return tests.unionByName(as_test_rows(fresh, largest_row_id(tests)).select(*tests.columns))
 
 
 def score_import_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +96,3 @@ def score_import_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "score_import")
     rejected.write.parquet(f"{run}/rejected")
     return write_version(merge_import(tests, fresh), f"{run}/student_tests")
-
-
-
