@@ -9,6 +9,10 @@ refined by repeated concentration (estimate, measure all rows, keep the closest
 ones), so single strange documents do not widen what counts as usual.  Rejected
 are rows beyond a Mahalanobis distance that almost no normal row exceeds.
 
+A group's estimate is drawn towards its language's, the less rows it has the more:
+a source of a few documents is judged by its language, a large one by itself, and
+one document more hardly changes either.
+
 Estimates come from grouped aggregations over all rows.
 """
 
@@ -37,8 +41,8 @@ BULK = 0.75
 # Covariance of normal data over that of its closest three quarters, for four statistics.
 WIDEN = 1.486
 STEPS = 3
-# Groups with fewer rows are judged with all such groups of their language.
-LEAST_GROUP = 100
+# A group of so many rows counts as much as its language does.
+LANGUAGE_WEIGHT = 100
 # Chi-squared quantile 0.9999 for four statistics.
 CUTOFF = 23.5
 
@@ -147,55 +151,75 @@ def _distance(size: int) -> Column:
     return sum((s * s for s in solved[1:]), solved[0] * solved[0])
 
 
-def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], floors: Sequence[Column | float],
-                     bulk: float = BULK, steps: int = STEPS) -> DataFrame:
-    """Add ``distance``, the squared robust Mahalanobis distance of each row from the bulk of its group.
+def _entries(size: int) -> list[str]:
+    """Columns of an estimate: means ``_m`` and the lower triangle of the covariance ``_c_i_j``."""
+    return [f"_m{i}" for i in range(size)] + [f"_c_{i}_{j}" for i in range(size) for j in range(i + 1)]
 
-    ``floors`` are the smallest spreads that the entries of ``vector`` are given.
-    Null group values form groups of their own.  ``df`` is written to the
-    checkpoint folder once, as every step reads it.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    size = len(vector)
-    # One text for a pair of group values, so that nulls group and join like others.
-    group = F.to_json(F.struct(*[F.col(f"`{g}`").alias(f"g{i}") for i, g in enumerate(groups)]))
-    rows = df.select("*", group.alias("_group"), *[v.cast("double").alias(f"_x{i}") for i, v in enumerate(vector)],
-                     *[F.lit(f).cast("double").alias(f"_f{i}") for i, f in enumerate(floors)])
-    rows = rows.checkpoint()
-    medians = rows.groupBy("_group").agg(*[F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"_m{i}") for i in range(size)])
+
+def _bulk_estimate(rows: DataFrame, group: str, size: int, bulk: float, steps: int) -> DataFrame:
+    """Mean and covariance of the bulk of each ``group`` of ``rows``."""
+    medians = rows.groupBy(group).agg(*[F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"_m{i}") for i in range(size)])
     spread = [F.percentile_approx(F.abs(F.col(f"_x{i}") - F.col(f"_m{i}")), 0.5, 1000) * 1.4826 for i in range(size)]
-    model = (rows.join(medians, "_group").groupBy("_group")
+    model = (rows.join(medians, group).groupBy(group)
              .agg(*[F.first(f"_m{i}").alias(f"_m{i}") for i in range(size)],
                   *[(spread[i] ** 2 if i == j else F.lit(0.0)).alias(f"_c_{i}_{j}")
                     for i in range(size) for j in range(i + 1)])).checkpoint()
     for _ in range(steps):
-        measured = rows.join(model, "_group").select(
-            "_group", *[f"_x{i}" for i in range(size)], _distance(size).alias("_d"))
-        near = measured.groupBy("_group").agg(F.percentile_approx("_d", bulk, 1000).alias("_near"))
+        measured = rows.join(model, group).select(
+            group, *[f"_x{i}" for i in range(size)], _distance(size).alias("_d"))
+        near = measured.groupBy(group).agg(F.percentile_approx("_d", bulk, 1000).alias("_near"))
         # The closest rows spread less than the group does: widen accordingly.
-        model = (measured.join(near, "_group").where("_d <= _near").groupBy("_group")
+        model = (measured.join(near, group).where("_d <= _near").groupBy(group)
                  .agg(*[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(size)],
                       *[(WIDEN * F.coalesce(F.covar_pop(f"_x{i}", f"_x{j}"), F.lit(0.0))).alias(f"_c_{i}_{j}")
                         for i in range(size) for j in range(i + 1)])).checkpoint()
+    return model
+
+
+def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], floors: Sequence[Column | float],
+                     wider: list[str] | None = None, bulk: float = BULK, steps: int = STEPS) -> DataFrame:
+    """Add ``distance``, the squared robust Mahalanobis distance of each row from the bulk of its group.
+
+    ``floors`` are the smallest spreads that the entries of ``vector`` are given.
+    Null group values form groups of their own.  With ``wider``, some of ``groups``, each
+    group's estimate is averaged with that of the wider group around it, weighted
+    by the group's rows against ``LANGUAGE_WEIGHT``.  ``df`` is written to the
+    checkpoint folder once, as every step reads it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    size = len(vector)
+
+    def group(names: list[str]) -> Column:
+        """One text for several values, so that nulls group and join like others."""
+        return F.to_json(F.struct(*[F.col(f"`{g}`").alias(f"g{i}") for i, g in enumerate(names)]))
+
+    rows = df.select("*", group(groups).alias("_group"), *([group(wider).alias("_wider")] if wider else []),
+                     *[v.cast("double").alias(f"_x{i}") for i, v in enumerate(vector)],
+                     *[F.lit(f).cast("double").alias(f"_f{i}") for i, f in enumerate(floors)])
+    rows = rows.checkpoint()
+    model = _bulk_estimate(rows, "_group", size, bulk, steps)
+    if wider:
+        around = _bulk_estimate(rows, "_wider", size, bulk, steps).withColumnsRenamed({c: f"{c}_wider" for c in _entries(size)})
+        own = F.col("_rows") / (F.col("_rows") + LANGUAGE_WEIGHT)
+        model = (model.join(rows.groupBy("_group", "_wider").agg(F.count("*").alias("_rows")), "_group").join(around, "_wider")
+                 .select("_group", *[(own * F.col(c) + (1 - own) * F.col(f"{c}_wider")).alias(c) for c in _entries(size)]))
     return rows.join(model, "_group").select(*[f"`{c}`" for c in df.columns], _distance(size).alias("distance"))
 
 
 def judged_documents(df: DataFrame) -> DataFrame:
     """Statistics of every document with ``base_failed`` and ``kept``.
 
-    Documents that fail a fixed rule take no part in the estimates.  Small
-    groups are judged with the other small groups of their language.
+    Documents that fail a fixed rule take no part in the estimates.
     """
     ensure_checkpoint_dir(df.sparkSession)
     stats = text_statistics(df).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
-    sizes = (stats.where("not base_failed").groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source"))
-             .agg(F.count("*").alias("_count"), F.percentile_approx("n_words", 0.5, 1000).alias("_typical")))
+    lengths = (stats.where("not base_failed").groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source"))
+               .agg(F.percentile_approx("n_words", 0.5, 1000).alias("_typical")))
     usable = (stats.where("not base_failed")
-              .join(sizes, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_source", F.when(F.col("_count") >= LEAST_GROUP, F.struct("source"))))
-    judged = robust_distances(usable, _vector(), ["lang", "_source"], _resolution())
+              .join(lengths, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))))
+    judged = robust_distances(usable, _vector(), ["lang", "source"], _resolution(), wider=["lang"])
     names = stats.columns
     return (judged.select(*names, (F.col("distance") <= CUTOFF).alias("kept"), "distance")
             .unionByName(stats.where("base_failed").select(*names, F.lit(False).alias("kept"),

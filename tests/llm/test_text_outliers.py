@@ -70,3 +70,20 @@ def test_sparse_symbols_are_rejected_and_single_ones_kept(spark):
     got = judged_documents(spark.createDataFrame(prose + pipes, "doc_id long, lang string, source string, text string")).collect()
     assert not [r.doc_id for r in got if r.doc_id >= 1000 and r.kept]
     assert sum(r.kept for r in got) >= 396 and all(r.kept for r in got if r.doc_id < 1000 and r.n_symbols)
+
+
+def test_one_document_more_hardly_changes_the_verdict_on_a_source(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("etaoinsr") for _ in range(rng.randint(2, 8)))
+    prose = [(i, "en", "large", " ".join(word() for _ in range(rng.randint(60, 300)))) for i in range(400)]
+    # Made-up texts: this source sets a sign after every fourth word or so.
+    signs = [(1000 + i, "en", "small", " ".join(word() + " $" * (rng.random() < 0.25) for _ in range(rng.randint(60, 300))))
+             for i in range(101)]
+    kept = []
+    for size in (99, 100, 101):
+        df = spark.createDataFrame(prose + signs[:size], "doc_id long, lang string, source string, text string")
+        got = judged_documents(df).where("kept").groupBy("source").count().collect()
+        by_source = {r["source"]: r["count"] for r in got}
+        assert by_source["large"] >= 396
+        kept.append(by_source.get("small", 0))
+    assert max(kept) - min(kept) <= 5
