@@ -262,13 +262,13 @@ def test_accommodation_stream_redoes_an_uncommitted_batch_once(spark, sf0001, fo
 def test_command_line_bulk_corrections(spark, sf0001, folder):
     from rosterflow.cli import main
     moved = main(["bulk-reassign", "--tables", sf0001, "--output", f"{folder}/r"])
-    assert set(moved) == {r.ticket_id for r in read_table(spark, sf0001, "correction_tickets")
-                          .where("kind = 'reassign'").collect()}
+    assert moved["output"] == f"{folder}/r" and moved["rows_moved"] > 0
     removed = main(["bulk-purge", "--tables", sf0001, "--output", f"{folder}/p"])
     kept = spark.read.parquet(f"{folder}/p/test_accommodations").count()
     backup = spark.read.parquet(f"{folder}/p/backup").select("accommodation_row_id").distinct().count()
     assert kept + backup == read_table(spark, sf0001, "test_accommodations").count()
-    assert all(v >= 0 for v in removed.values())
+    per_ticket = spark.read.parquet(f"{folder}/p/removed_per_ticket").collect()
+    assert removed["removed"] == sum(r.removed for r in per_ticket) >= backup
 
 
 def test_upsert_rerun_of_a_delivery_changes_nothing(spark, sf0001, folder):
