@@ -193,16 +193,21 @@ def robust_distances(df: DataFrame, vector: list[Column], groups: list[str], flo
         """One text for several values, so that nulls group and join like others."""
         return F.to_json(F.struct(*[F.col(f"`{g}`").alias(f"g{i}") for i, g in enumerate(names)]))
 
-    rows = df.select("*", group(groups).alias("_group"), *([group(wider).alias("_wider")] if wider else []),
+    rows = df.select("*", group(groups).alias("_group"), *([F.concat(F.lit("wider "), group(wider)).alias("_wider")] if wider else []),
                      *[v.cast("double").alias(f"_x{i}") for i, v in enumerate(vector)],
                      *[F.lit(f).cast("double").alias(f"_f{i}") for i, f in enumerate(floors)])
     rows = rows.checkpoint()
-    model = _bulk_estimate(rows, "_group", size, bulk, steps)
+    levels = ["_group", "_wider"] if wider else ["_group"]
+    numbers = [f"_{part}{i}" for i in range(size) for part in "xf"]
+    # Both levels are estimated in the same passes, each row counting for its group on either.
+    model = _bulk_estimate(rows.select(F.explode(F.array(*levels)).alias("_level"), *numbers), "_level", size, bulk, steps)
     if wider:
-        around = _bulk_estimate(rows, "_wider", size, bulk, steps).withColumnsRenamed({c: f"{c}_wider" for c in _entries(size)})
+        around = model.select(F.col("_level").alias("_wider"), *[F.col(c).alias(f"{c}_wider") for c in _entries(size)])
         own = F.col("_rows") / (F.col("_rows") + LANGUAGE_WEIGHT)
-        model = (model.join(rows.groupBy("_group", "_wider").agg(F.count("*").alias("_rows")), "_group").join(around, "_wider")
-                 .select("_group", *[(own * F.col(c) + (1 - own) * F.col(f"{c}_wider")).alias(c) for c in _entries(size)]))
+        model = (rows.groupBy("_group", "_wider").agg(F.count("*").alias("_rows")).withColumnRenamed("_group", "_level")
+                 .join(model, "_level").join(around, "_wider")
+                 .select("_level", *[(own * F.col(c) + (1 - own) * F.col(f"{c}_wider")).alias(c) for c in _entries(size)]))
+    model = model.withColumnRenamed("_level", "_group")
     return rows.join(model, "_group").select(*[f"`{c}`" for c in df.columns], _distance(size).alias("distance"))
 
 
