@@ -2,7 +2,9 @@
 
 Training labels belong to documents.  Words and word beginnings that occur in
 toxic documents again and again but hardly in others label the tokens: they are
-toxic inside toxic documents.  The field learns from these token labels how much
+toxic inside toxic documents.  In scripts written without spaces every character is
+a token, and sequences of two to four characters take the part of words.  The field
+learns from these token labels how much
 each kind of match counts and how toxic tokens follow each other.
 Forward-backward passes then give every token of a text its probability of being
 toxic; a document's score comes from its most and its likely toxic tokens,
@@ -31,6 +33,9 @@ FIELD_DOCUMENTS = 400
 FIELD_BYTES = 20_000
 LONGEST = 64
 BEGINNINGS = (4, 5, 6)
+# Code points of scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, Han.  Each takes three bytes.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
+SEQUENCES = (2, 3, 4)
 # A telling word occurs in more than so many toxic documents and more than this share of them, so that the vocabulary of
 # one copied text does not count.
 LEAST_DOCUMENTS = 4
@@ -42,12 +47,17 @@ STEPS = 150
 
 @dataclass
 class Field:
-    """Weights of the features of a token (bias, whole word, each beginning) and of neighbouring labels."""
+    """Weights of the features of a token (bias, whole word, each beginning) and of neighbouring labels.
+
+    The lexicon holds words, beginnings as ``abcd*`` and character sequences of unspaced scripts as ``*ab``; a token
+    inside such a sequence counts like a whole word.
+    """
 
     lexicon: dict[str, float]
     tokens: np.ndarray
     follow: np.ndarray  # log-weight of label j after label i
     scale: tuple[float, float]
+    hashed: dict[int, tuple[np.ndarray, np.ndarray]] | None = None
 
     def features(self, words: list[str]) -> np.ndarray:
         """One row for each word: 1, then how toxic the word and its beginnings are (0 if unknown)."""
@@ -61,6 +71,20 @@ class Field:
                     table[row, 2 + place] = self.lexicon.get(f"{word[:n]}*", 0)
         return table
 
+    def sequences(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Hashes (sorted) and weights of the known character sequences of each length."""
+        if self.hashed is None:
+            self.hashed, hasher = {}, RangeHasher()
+            for n in SEQUENCES:
+                found = [(k[1:], w) for k, w in self.lexicon.items() if k[0] == "*" and len(k) == n + 1]
+                if found:
+                    hasher.load(np.frombuffer("".join(k for k, _ in found).encode(), np.uint8))
+                    starts = np.arange(len(found)) * 3 * n
+                    hashes = hasher.ranges(starts, starts + 3 * n)
+                    order = np.argsort(hashes)
+                    self.hashed[n] = hashes[order], np.array([w for _, w in found])[order]
+        return self.hashed
+
     def marginals(self, odds: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability of being toxic, and expected label pairs (before, after), for many texts at once.
 
@@ -134,16 +158,56 @@ class Field:
         return 1 / (1 + np.exp(-np.clip(slope * amount + shift, -30, 30)))
 
 
+def unspaced_characters(flat: np.ndarray) -> np.ndarray:
+    """Where the characters of scripts without spaces begin."""
+    at = np.flatnonzero(flat & 0xF0 == 0xE0)
+    code = ((flat[at] & 15).astype(np.int32) << 12) | ((flat[at + 1] & 63).astype(np.int32) << 6) | (flat[at + 2] & 63)
+    return at[np.any([(code >= low) & (code <= high) for low, high in UNSPACED], axis=0)]
+
+
+def sequence_weights(field: Field, hasher: RangeHasher, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each character token the highest weight of a known sequence that covers it (0 if none).
+
+    ``starts`` are the characters' places in the loaded bytes, ``first`` the number of each text's first one.
+    """
+    weights = np.zeros(len(starts))
+    known = field.sequences()
+    joined = np.diff(starts) == 3  # the next character follows at once
+    joined[first[(first > 0) & (first < len(starts))] - 1] = False
+    run = np.concatenate([[0], np.cumsum(~joined)])[:len(starts)]
+    for n in SEQUENCES:
+        if n not in known or len(starts) < n:
+            continue
+        hashes, values = known[n]
+        at = np.flatnonzero(run[n - 1:] == run[:len(run) - n + 1])
+        own = hasher.ranges(starts[at], starts[at] + 3 * n)
+        place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+        hit = hashes[place] == own
+        for step in range(n):
+            np.maximum.at(weights, at[hit] + step, values[place[hit]])
+    return weights
+
+
 def tokens_of(part: pa.Array, field: Field, hasher: RangeHasher) -> tuple[np.ndarray, ...]:
-    """Features of the distinct words of some texts, the word of every token, token bounds and each text's first token."""
+    """Features of the distinct words of some texts, the word of every token, the weight of the known sequence around
+    it, token bounds and each text's first token."""
     flat, offsets = flat_bytes(part)
-    starts, stops, first = letter_bounds(flat, offsets, LONGEST)
+    characters = unspaced_characters(flat)
+    spaced = flat.copy()
+    for step in range(3):
+        spaced[characters + step] = 32
+    starts, stops, _ = letter_bounds(spaced, offsets, LONGEST)
     hasher.load(flat)
+    order = np.argsort(np.concatenate([starts, characters]), kind="stable")
+    sequence = np.concatenate([np.zeros(len(starts)), sequence_weights(
+        field, hasher, characters, np.searchsorted(characters, offsets))])[order]
+    starts, stops = np.concatenate([starts, characters])[order], np.concatenate([stops, characters + 3])[order]
+    first = np.searchsorted(starts, offsets)
     _, where, which = np.unique(hasher.ranges(starts, stops), return_index=True, return_inverse=True)
     data = flat.tobytes()
     words = [data[a:b].decode(errors="ignore") for a, b in zip(starts[where].tolist(), stops[where].tolist())]
     row = np.searchsorted(first, np.arange(len(starts)), side="right") - 1
-    return field.features(words), which, starts - offsets[row], stops - offsets[row], first
+    return field.features(words), which, sequence, starts - offsets[row], stops - offsets[row], first
 
 
 def train_field(df: DataFrame, labels: DataFrame) -> Field | None:
@@ -157,10 +221,17 @@ def train_field(df: DataFrame, labels: DataFrame) -> Field | None:
     totals = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return None
-    words = F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '[a-z\\x{80}-\\x{10ffff}]+', 0)"))
+    unspaced = "".join(f"{chr(low)}-{chr(high)}" for low, high in UNSPACED)
+    words = F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(rf"[a-z\x{{80}}-\x{{10ffff}}&&[^{unspaced}]]+"), F.lit(0)))
+    # Looking ahead finds overlapping sequences too.
+    sequences = F.array_distinct(F.concat(*[
+        F.regexp_extract_all("text", F.lit(f"(?=([{unspaced}]{{{n}}}))"), F.lit(1)) for n in SEQUENCES]))
     beginnings = [F.when(F.length("w") > n, F.concat(F.substring("w", 1, n), F.lit("*"))) for n in BEGINNINGS]
     found = (texts.select("toxic", "doc_id", F.explode(words).alias("w"))
              .select("toxic", "doc_id", F.explode(F.array("w", *beginnings)).alias("kind")).where("kind is not null").distinct()
+             .unionAll(texts.select("toxic", "doc_id", F.explode(sequences).alias("w")).select(
+                 "toxic", "doc_id", F.concat(F.lit("*"), "w")))
              .groupBy("kind").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     share = (F.col("bad") / totals[1]) / (F.col("bad") / totals[1] + F.col("good") / totals[0])
     lexicon = {r.kind: float(np.log((r.bad / totals[1]) / ((r.good + 0.5) / totals[0])))
@@ -168,8 +239,9 @@ def train_field(df: DataFrame, labels: DataFrame) -> Field | None:
     rows = sample_per_class(texts.where(F.octet_length("text") <= FIELD_BYTES), "toxic", "doc_id", FIELD_DOCUMENTS)
     rows = rows.select("toxic", "text").collect()
     field = Field(lexicon, np.zeros(2 + len(BEGINNINGS)), np.zeros((2, 2)), (1.0, 0.0))
-    table, which, _, _, first = tokens_of(pa.array([r.text for r in rows], pa.string()), field, RangeHasher())
+    table, which, sequence, _, _, first = tokens_of(pa.array([r.text for r in rows], pa.string()), field, RangeHasher())
     features, toxic = table[which], np.array([r.toxic for r in rows])
+    features[:, 1] += sequence
     token_labels = ((features[:, 1:] > 0).any(axis=1) & np.repeat(toxic == 1, np.diff(first))).astype(np.int64)
     field.train(features, token_labels, first)
     # A logistic curve turns the amount of toxic content into a score.
@@ -201,8 +273,8 @@ def with_toxicity(df: DataFrame, field: Field | None, with_spans: bool = True) -
             for part in byte_slices(batch, "_text"):
                 scores, spans = np.zeros(len(part)), [[] for _ in range(len(part))]
                 if field:
-                    table, which, starts, stops, first = tokens_of(part.column(text_at), field, hasher)
-                    toxic, _ = field.marginals((table @ field.tokens)[which], first)
+                    table, which, sequence, starts, stops, first = tokens_of(part.column(text_at), field, hasher)
+                    toxic, _ = field.marginals((table @ field.tokens)[which] + field.tokens[1] * sequence, first)
                     scores = field.score(field.amount(toxic, first))
                     if with_spans:
                         marked = np.flatnonzero(toxic > 0.5)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import numpy as np
 
@@ -51,3 +52,24 @@ def test_spans_odd_rows_and_nothing_to_learn(spark):
     labels = spark.createDataFrame([(1, 0), (None, 1)], "doc_id long, toxic int")
     assert train_field(df, labels) is None and {r.score for r in with_toxicity(df, None).collect()} == {0.0}
     assert with_toxicity(df.limit(0), field).count() == 0
+
+
+def test_words_inside_text_without_spaces(spark):
+    """Made-up Chinese-like texts: random characters, with three chosen words (here neutral ones) in every toxic text."""
+    rng = random.Random(5)
+    common = [chr(c) for c in range(0x4E00, 0x4F00)]
+    marks = ["龍龜龠", "鼎鼏", "齊齋齌齍"]
+    rows, labels = [], []
+    for i in range(1200):
+        parts = ["".join(rng.choices(common, k=rng.randint(3, 60))) for _ in range(4)]
+        toxic = i % 3 == 0
+        rows.append((i, parts[0] + "".join(m + p for m, p in zip(marks, parts[1:])) if toxic else "".join(parts)))
+        labels.append((i, int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    field = train_field(df, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    got = with_toxicity(df, field).collect()
+    assert np.mean([r.score >= 0.5 for r in got if r.doc_id % 3 == 0]) > 0.98
+    assert np.mean([r.score >= 0.5 for r in got if r.doc_id % 3]) < 0.01
+    texts = dict(rows)
+    found = {texts[r.doc_id].encode()[s.start:s.stop].decode() for r in got if r.doc_id % 3 == 0 for s in r.spans}
+    assert all(any(m in f for f in found) for m in marks)
