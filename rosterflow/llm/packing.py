@@ -8,8 +8,11 @@ with a cut from a further one, so windows come out full.  Windows of one size
 are dealt into step groups of equal token counts, for training steps of even
 cost.
 
-Every task packs the rows it reads; nothing is shuffled.  A task holds at most
-``WAITING`` tokens that wait for a window, plus one slice of texts.
+Every task packs the rows it reads; no text is shuffled.  A task holds at most
+``WAITING`` tokens that wait for a window, plus one slice of texts.  Step groups
+run across tasks: each task numbers its windows of a size, and a small table of
+their counts tells where its numbers begin, so only the last group of each size
+is not full.
 """
 
 from __future__ import annotations
@@ -23,9 +26,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, word_bounds
+from rosterflow.operators.corrections import write_version
+from rosterflow.session import new_run_dir
 from rosterflow.sources.tables import read_table
 
 TIERS = (256, 512, 1024, 2048)
@@ -201,7 +207,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] =
     token.  ``start`` is the piece's place in its document, ``offset`` its place
     in the sequence of ``sequence_length`` tokens, ``ids_crc32`` the checksum of
     its ids as little-endian unsigned 32-bit integers, ``step_group`` the training
-    step.  ``ids`` holds the token ids, unless ``with_ids`` is off.  Rows with
+    step: sequences of one length, ``GROUP_TOKENS`` tokens in all.  ``ids`` holds the token ids, unless ``with_ids`` is off.  Rows with
     equal or null ids are packed each for itself; other columns are ignored.
     """
     schema = PIECE if with_ids else pa.schema(list(PIECE)[:-1])
@@ -209,19 +215,17 @@ def pack_documents(df: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, base = WordEncoder(tokenizer_path), Packer(tiers), TaskContext.get().partitionId() << 32
         rows: list[list] = [[] for _ in schema]
-        sequences, groups, in_group = 0, 0, {}
+        sequences, of_size = 0, {}
 
         def write(found: Iterator[tuple[int, list]]) -> None:
-            nonlocal sequences, groups
+            nonlocal sequences
             for size, pieces in found:
-                group, tokens = in_group.get(size, (0, GROUP_TOKENS))
-                if tokens >= GROUP_TOKENS:
-                    group, tokens, groups = groups, 0, groups + 1
-                in_group[size] = group, tokens + size
+                number = of_size.get(size, 0)
+                of_size[size] = number + 1
                 offset = 0
                 for (key, total), place, ids in pieces:
                     row = (key, place, len(ids), zlib.crc32(np.ascontiguousarray(ids, "<u4")), total,
-                           base + sequences, offset, size, base + group, ids.astype(np.int32) if with_ids else None)
+                           base + sequences, offset, size, number, ids.astype(np.int32) if with_ids else None)
                     for column, value in zip(rows, row):
                         column.append(value)
                     offset += len(ids)
@@ -249,7 +253,25 @@ def pack_documents(df: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] =
 
     fields = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, " \
              "offset bigint, sequence_length bigint, step_group bigint"
-    return df.select("doc_id", "text").mapInArrow(run, fields + (", ids array<int>" if with_ids else ""))
+    return in_step_groups(df.select("doc_id", "text").mapInArrow(run, fields + (", ids array<int>" if with_ids else "")))
+
+
+def in_step_groups(pieces: DataFrame) -> DataFrame:
+    """Turn ``step_group`` from a sequence's number among its task's sequences of one length into its training step.
+
+    The pieces are written first, so that counts and numbers come from the same packing.  The counts have a row for
+    each task and length; written too, they are broadcast only if Spark finds them small.
+    """
+    folder = new_run_dir(pieces.sparkSession, "packing")
+    pieces = write_version(pieces, f"{folder}/pieces")
+    task = F.shiftright("sequence_id", 32).alias("_task")
+    before = F.sum("count").over(Window.partitionBy("sequence_length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    counts = write_version(pieces.where("offset = 0").groupBy(task, "sequence_length").count().select(
+        "_task", "sequence_length", F.coalesce(before, F.lit(0)).alias("_before")), f"{folder}/counts")
+    # Steps of one length are numbered from 0; the length in the low bits keeps those of different lengths apart.
+    step = F.floor((F.col("_before") + F.col("step_group")) * F.col("sequence_length") / GROUP_TOKENS)
+    return (pieces.withColumn("_task", task).join(counts, ["_task", "sequence_length"])
+            .withColumn("step_group", F.shiftleft(step, 24) + F.col("sequence_length")).select(*pieces.columns))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from rosterflow.llm.packing import TIERS, Packer, pack_documents
+from rosterflow.llm.packing import GROUP_TOKENS, TIERS, Packer, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -45,6 +45,20 @@ def test_pieces_give_back_every_document(spark):
         assert total == own[0].sequence_length <= 2048 and total & (total - 1) == 0
 
 
+def test_step_groups_are_full_across_tasks(spark):
+    """Made-up texts in many tasks: all groups but the last of each length hold the same number of tokens."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(["one", "two", "three"], k=rng.randint(1, 3000)))) for i in range(900)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(16)
+    steps = {}
+    for p in pack_documents(df, PATH, with_ids=False).collect():
+        own = steps.setdefault(p.step_group, [p.sequence_length, 0])
+        assert own[0] == p.sequence_length
+        own[1] += p.length
+    partial = [size for size, tokens in steps.values() if tokens != GROUP_TOKENS]
+    assert len(partial) == len(set(partial)) and len(steps) > 2 * len(partial)
+
+
 def test_short_documents_stay_in_short_windows():
     packer, rng = Packer(), random.Random(1)
     made = [s for n in range(4000) for s in packer.add(n, np.zeros(rng.randint(1, 3000), np.uint32))]
