@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 
+from rosterflow.llm.learning import held_out
 from rosterflow.llm.site_quality import document_quality, judged_by_site
 
 
@@ -29,3 +31,17 @@ def test_sites_shrink_to_the_level_above(spark):
     assert score[200] < score[400] <= score[401] and abs(score[401] - 0.5) < 0.05 and score[402] == score[401]
     assert {r.score for r in judged_by_site(df, labels.limit(0), "host", "path").collect()} == {0.5}
     assert judged_by_site(df.limit(0), labels, "host", "path").count() == 0
+
+
+def test_words_of_the_text_count(spark):
+    """Made-up texts of one site and equal statistics: only their words tell good from bad."""
+    rng = random.Random(4)
+    common = [f"w{i:03d}" for i in range(300)]
+    rows = []
+    for i in range(1500):
+        own = [f"{'good' if i % 2 else 'poor'}{rng.randint(0, 5)}" for _ in range(4)]
+        rows.append((i, " ".join(rng.sample(common, 40) + own), "site", "p"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(r[0], r[0] % 2) for r in rows], "doc_id long, quality int")
+    got = judged_by_site(df, labels, "host", "path").where(held_out()).collect()
+    assert len(got) > 200 and np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in got]) > 0.97
