@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterflow.llm.language_id import LONGEST, LOWER, Network, judge
-from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, letter_bounds
+from rosterflow.llm.text import SHORT_SLICE_BYTES, RangeHasher, byte_slices, flat_bytes, letter_bounds
 
 # Sequences are counted by a hash of so many values.
 SLOTS = 1 << 16
@@ -89,7 +89,7 @@ def train_familiar(texts: DataFrame, rows: list[Row]) -> Familiar:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=SHORT_SLICE_BYTES):
                 found, count = model.evidence(*flat_bytes(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found), pa.array(count > 0)], ["lang", "found", "any"])
 
@@ -110,7 +110,7 @@ def familiar_rows(df: DataFrame, network: Network | None, model: Familiar) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=SHORT_SLICE_BYTES):
                 flat, offsets = flat_bytes(part.column(text_at))
                 languages, _ = judge(network, hasher, flat, offsets, part.column(len(part.columns) - 1).to_numpy(zero_copy_only=False))
                 found, count = model.evidence(flat, offsets)

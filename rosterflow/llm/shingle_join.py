@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, mixed, signed, word_bounds
+from rosterflow.llm.text import SHORT_SLICE_BYTES, RangeHasher, byte_slices, flat_bytes, mixed, signed, word_bounds
 from rosterflow.operators.graph import connected_components
 from rosterflow.session import checkpoint_and_free, ensure_checkpoint_dir
 from rosterflow.sources.tables import read_table
@@ -128,7 +128,7 @@ def sketched(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=2 * SHORT_SLICE_BYTES):
                 sets, seen = shingle_sets(*flat_bytes(part.column(1)), hasher), set()
                 names = [(int(signed(s).sum()), int(np.bitwise_xor.reduce(signed(mixed(s + ODD)), initial=0))) for s in sets]
                 keys = []
@@ -150,7 +150,7 @@ def member_sets(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=2 * SHORT_SLICE_BYTES):
                 sets = shingle_sets(*flat_bytes(part.column(1)), hasher)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "members"])

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, mixed, signed
+from rosterflow.llm.text import SHORT_SLICE_BYTES, RangeHasher, byte_slices, flat_bytes, mixed, signed
 from rosterflow.session import checkpoint_and_free
 from rosterflow.sources.tables import read_table
 
@@ -112,7 +112,7 @@ def sampled_runs(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=2 * SHORT_SLICE_BYTES):
                 flat, offsets = flat_bytes(part.column(1))
                 first, last, _, suffix, content, left, right = runs(flat, offsets, hasher)
                 row = np.searchsorted(offsets, first, side="right") - 1
@@ -171,7 +171,7 @@ def open_windows(df: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=2 * SHORT_SLICE_BYTES):
                 flat, offsets = flat_bytes(part.column(1))
                 first, last, suffix, *_ = runs(flat, offsets, hasher)
                 lists = part.column(2)
@@ -232,7 +232,7 @@ def without_repeats(df: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=2 * SHORT_SLICE_BYTES):
                 kept, removed = [], []
                 for text, *packed in zip(part.column(text_at), part.column(len(schema) - 2), part.column(len(schema) - 1)):
                     data = np.frombuffer((text.as_py() or "").encode(), np.uint8)

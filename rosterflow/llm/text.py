@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
+# For steps that hold many values for every byte, and gain less from long slices.
+SHORT_SLICE_BYTES = 1 << 19
 
 # Words are maximal runs of bytes other than blank, tab, line feed, vertical tab, form feed and return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -69,7 +71,7 @@ class RangeHasher:
 
     def load(self, flat: np.ndarray) -> None:
         if len(flat) > len(self.powers):
-            size = max(len(flat), SLICE_BYTES)
+            size = 1 << len(flat).bit_length()
             self.powers = np.cumprod(np.full(size, BASE, np.uint64))
             self.inverses = np.cumprod(np.full(size, self.inverse, np.uint64))
         self.sums = np.zeros(len(flat) + 1, np.uint64)

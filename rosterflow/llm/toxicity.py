@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.learning import held_out, sample_per_class
-from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, letter_bounds
+from rosterflow.llm.text import SHORT_SLICE_BYTES, RangeHasher, byte_slices, flat_bytes, letter_bounds
 from rosterflow.session import ensure_checkpoint_dir
 from rosterflow.sources.tables import read_table
 
@@ -270,7 +270,7 @@ def with_toxicity(df: DataFrame, field: Field | None, with_spans: bool = True) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in byte_slices(batch, "_text"):
+            for part in byte_slices(batch, "_text", SHORT_SLICE_BYTES):
                 scores, spans = np.zeros(len(part)), [[] for _ in range(len(part))]
                 if field:
                     table, which, sequence, starts, stops, first = tokens_of(part.column(text_at), field, hasher)
