@@ -23,11 +23,10 @@ from rosterflow.functions import rules
 from rosterflow.functions.dates import parse_date, parse_date_strictly, unreadable_date
 from rosterflow.functions.text import DEFAULT_NULL_TOKENS, SPELL_NULL_TOKENS, nullify_tokens
 from rosterflow.operators.columns import rename_columns
-from rosterflow.operators.consolidate import last_row_per_key
 from rosterflow.operators.ordering import forward_fill
+from rosterflow.operators.parts import read_parts, upsert_parts
 from rosterflow.session import new_run_dir
 from rosterflow.sources.delivery import latest_delivery, scan_csv
-from rosterflow.sources.files import list_names
 from rosterflow.sources.sinks import processed_name, read_csv_extract, write_csv_extract
 from rosterflow.sources.tables import read_table
 from rosterflow.plans.sql_text import monitoring_year_sql, parse_date_sql, tokens_sql
@@ -139,25 +138,17 @@ def run_spell_job(spark: SparkSession, landing_pattern: str, as_of: dt.date, dis
     return path
 
 
-def upsert_current_status(spark: SparkSession, table_dir: str, delivery: DataFrame) -> str:
-    """Merge one classified delivery into the current-status table; returns the new version path.
+def upsert_current_status(spark: SparkSession, table_dir: str, delivery: DataFrame) -> DataFrame:
+    """Merge one classified delivery into the current-status table; returns the table as it is then.
 
-    The table is a series of immutable versions ``<table_dir>/v=<n>``.  For each
-    student the row of the newest delivery wins (file_modified, then
+    For each student the row of the newest delivery wins (file_modified, then
     source_file), so re-applying a delivery, or applying an older one late,
-    leaves the table as it was.
+    leaves the table as it was.  Only the parts that hold the delivery's students
+    are written again.
     """
-    versions = [n for n in list_names(spark, table_dir) if n.startswith("v=")]
-    latest = max(versions, key=lambda n: int(n[2:])) if versions else None
     incoming = delivery.select(*SPELL_JOB_COLUMNS, "source_file", "file_modified")
-    if latest:
-        current = spark.read.parquet(f"{table_dir}/{latest}")
-        incoming = current.unionByName(incoming)
-    merged = last_row_per_key(incoming, KEY, F.struct("file_modified", "source_file"))
-    number = int(latest[2:]) + 1 if latest else 1
-    path = f"{table_dir}/v={number:06d}"
-    merged.write.mode("errorifexists").parquet(path)
-    return path
+    upsert_parts(spark, table_dir, incoming, KEY, F.struct("file_modified", "source_file"))
+    return read_parts(spark, table_dir)
 
 
 # ---------------------------------------------------------------- queries
@@ -244,10 +235,10 @@ def spell_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = new_run_dir(spark, "spell_current_status")
     classified = classify_each_delivery(deliveries).checkpoint(eager=True)
     order = [r["source_file"] for r in delivery_order(deliveries).orderBy("delivery_no").collect()]
-    path = None
+    current = classified.select(*SPELL_JOB_COLUMNS, "source_file", "file_modified")  # without deliveries: no rows
     for name in order:
-        path = upsert_current_status(spark, table_dir, classified.where(F.col("source_file") == name))
-    return spark.read.parquet(path).drop("file_modified")
+        current = upsert_current_status(spark, table_dir, classified.where(F.col("source_file") == name))
+    return current.drop("file_modified")
 
 
 def status_change_between_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,13 +246,12 @@ def status_change_between_deliveries(spark: SparkSession, tables_dir: str) -> Da
     deliveries = _deliveries(spark, tables_dir)
     classified = classify_each_delivery(deliveries).join(
         delivery_order(deliveries).drop("file_modified"), "source_file")
-    later = classified.select(KEY, F.col("delivery_no"), F.col("source_file").alias("file_to"),
-                              F.col("spell_status").alias("status_to"))
-    earlier = classified.select(KEY, (F.col("delivery_no") + 1).alias("delivery_no"),
-                                F.col("source_file").alias("file_from"), F.col("spell_status").alias("status_from"))
-    pairs = earlier.join(later, [KEY, "delivery_no"])
-    return (pairs.where(~F.col("status_from").eqNullSafe(F.col("status_to")))
-            .select("file_from", "file_to", KEY, "status_from", "status_to"))
+    before = F.lag(F.struct("delivery_no", "source_file", "spell_status")).over(Window.partitionBy(KEY).orderBy("delivery_no"))
+    changed = (classified.where(F.col(KEY).isNotNull()).withColumn("before", before)
+               .where((F.col("before.delivery_no") == F.col("delivery_no") - 1)
+                      & ~F.col("before.spell_status").eqNullSafe(F.col("spell_status"))))
+    return changed.select(F.col("before.source_file").alias("file_from"), F.col("source_file").alias("file_to"), KEY,
+                          F.col("before.spell_status").alias("status_from"), F.col("spell_status").alias("status_to"))
 
 
 def spell_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:

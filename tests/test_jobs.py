@@ -277,12 +277,12 @@ def test_upsert_rerun_of_a_delivery_changes_nothing(spark, sf0001, folder):
     order = [r.source_file for r in spells.delivery_order(deliveries).orderBy("delivery_no").collect()]
     table = f"{folder}/current"
     for name in order:
-        path = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == name))
-    before = multiset(spark.read.parquet(path).collect())
+        current = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == name))
+    before = multiset(current.collect())
     again = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == order[-1]))
-    assert multiset(spark.read.parquet(again).collect()) == before
+    assert multiset(again.collect()) == before
     older = spells.upsert_current_status(spark, table, classified.where(F.col("source_file") == order[0]))
-    assert multiset(spark.read.parquet(older).collect()) == before
+    assert multiset(older.collect()) == before
 
 
 def test_roster_job_from_the_delivered_archive(spark, sf0001, folder):
