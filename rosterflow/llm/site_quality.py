@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.language_id import LOWER
 from rosterflow.llm.learning import held_out, sample_per_class
-from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, mixed, word_bounds
+from rosterflow.llm.text import SHORT_SLICE_BYTES, RangeHasher, byte_slices, flat_bytes, mixed, word_bounds
 from rosterflow.llm.text_outliers import statistics
 from rosterflow.session import ensure_checkpoint_dir
 from rosterflow.sources.tables import read_table
@@ -64,6 +64,16 @@ def text_features(texts: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.
             np.concatenate([value, np.full(STATISTICS * rows, 1 / np.sqrt(STATISTICS))]))
 
 
+def sample_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of many texts, found slice by slice: the working memory of a slice is many times its text."""
+    hasher, done, found = RangeHasher(), 0, []
+    for part in byte_slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), limit=SHORT_SLICE_BYTES):
+        row, slot, value = text_features(part.column(0), hasher)
+        found.append((row + done, slot, value))
+        done += len(part)
+    return tuple(np.concatenate(each) for each in zip(*found))
+
+
 def good_chance(weights: np.ndarray, row: np.ndarray, slot: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
     """The classifier's probability of good quality, if both labels were equally frequent."""
     return 1 / (1 + np.exp(-np.clip(np.bincount(row, value * weights[slot], rows), -30, 30)))
@@ -74,7 +84,7 @@ def train_text(texts: list[str], good: np.ndarray) -> np.ndarray:
     weights = np.zeros(SLOTS + STATISTICS * (BINS + 1))
     if len(np.unique(good)) < 2:
         return weights
-    row, slot, value = text_features(pa.array(texts, pa.string()), RangeHasher())
+    row, slot, value = sample_features(texts)
     each = np.where(good == 1, len(good) / good.sum(), len(good) / (1 - good).sum()) / 2
     total = np.zeros_like(weights)
     for _ in range(STEPS):

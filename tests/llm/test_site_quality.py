@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 
 from rosterflow.llm.learning import held_out
-from rosterflow.llm.site_quality import document_quality, judged_by_site
+from rosterflow.llm.site_quality import document_quality, judged_by_site, train_text
 
 
 def test_held_out_documents(spark, data_root):
@@ -45,3 +46,14 @@ def test_words_of_the_text_count(spark):
     labels = spark.createDataFrame([(r[0], r[0] % 2) for r in rows], "doc_id long, quality int")
     got = judged_by_site(df, labels, "host", "path").where(held_out()).collect()
     assert len(got) > 200 and np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in got]) > 0.97
+
+
+def test_learning_takes_memory_for_a_slice_of_the_sample():
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(rng.choices(words, k=2000)) for _ in range(600)]
+    tracemalloc.start()
+    weights = train_text(texts, np.arange(600) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.any() and peak < 20 * sum(map(len, texts))
