@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.text import RangeHasher, byte_slices, flat_bytes, word_bounds
+from rosterflow.llm.text import SHORT_SLICE_BYTES, RangeHasher, byte_slices, flat_bytes, word_bounds
 from rosterflow.operators.corrections import write_version
 from rosterflow.session import new_run_dir
 from rosterflow.sources.tables import read_table
@@ -37,7 +37,8 @@ from rosterflow.sources.tables import read_table
 TIERS = (256, 512, 1024, 2048)
 GROUP_TOKENS = 1 << 15
 WAITING = 1 << 20
-REMEMBERED = 500_000
+# Each remembered word takes about a kilobyte of a worker's memory.
+REMEMBERED = 100_000
 END_OF_DOCUMENT = 1
 
 
@@ -238,7 +239,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] =
             return out
 
         for batch in batches:
-            for part in byte_slices(batch):
+            for part in byte_slices(batch, limit=SHORT_SLICE_BYTES):
                 flat, offsets = flat_bytes(part.column(1))
                 ids, ends = encoder.encode(flat, offsets)
                 start = 0

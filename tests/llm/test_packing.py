@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from rosterflow.llm.packing import GROUP_TOKENS, TIERS, Packer, pack_documents
+from rosterflow.llm.packing import GROUP_TOKENS, TIERS, Packer, WordEncoder, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -70,3 +71,15 @@ def test_short_documents_stay_in_short_windows():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_known_words_take_bounded_memory():
+    encoder = WordEncoder(PATH)
+    tracemalloc.start()
+    for first in range(0, 240_000, 40_000):
+        text = " ".join(f"w{n}" for n in range(first, first + 40_000)).encode()
+        encoder.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    encoder.hasher = None
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 25_000_000
