@@ -28,6 +28,9 @@ from rosterflow.sources.zipped import scan_zip_members
 AS_OF = dt.date(2026, 7, 1)
 STUDENT_ROLE = "student"
 EXTRACT_STEM = "OneRoster_Students_processed_"
+# One task reads an archive; its rows are dealt to so many before they are sorted.  With up to 200, Spark writes
+# them straight to the shuffle files instead of collecting them in memory.
+ARCHIVE_PARTS = 64
 
 
 def with_roster_status(supplement: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def run_roster_job(spark: SparkSession, demographics_path: str, supplement_path:
 def roster_from_archive(spark: SparkSession, archive_path: str, supplement_path: str, as_of: dt.date) -> DataFrame:
     """The classified roster of an export as it is sent: a ZIP archive with ``demographics.csv`` and ``users.csv``, and the supplement."""
     def member(name: str) -> DataFrame:
-        rows = scan_zip_members(spark, archive_path, [name])
+        rows = scan_zip_members(spark, archive_path, [name]).repartition(ARCHIVE_PARTS, "row_in_member")
         return stored_names(rows.drop("archive", "member").withColumnRenamed("row_in_member", "line_no"))
 
     supp = stored_names(scan_csv(spark, supplement_path))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import zipfile
+
 from pyspark.sql import functions as F
 
 from rosterflow.operators.ordering import forward_fill
@@ -74,3 +77,16 @@ def test_fill_needs_no_exchange_once_rows_are_in_order(spark):
     filled = forward_fill(rows, "v", [F.col("id")], partitions=5)
     assert "Exchange" not in filled._jdf.queryExecution().executedPlan().toString()
     assert {r.id: r.v for r in filled.collect()} == {n: str((n - 3) // 7 * 7 + 3) if n > 2 else None for n in range(1000)}
+
+
+def test_rows_of_an_archive_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "export.zip", "w") as out:
+        out.writestr("demographics.csv", "sourcedId,given_name\n7,Bo\n")
+        out.writestr("users.csv", "sourcedId,role,grades\n7,student,01\n")
+    (tmp_path / "supplement.csv").write_text("PER_ID,LEP_STATUS,PARENT_PERMISSION_CODE,HOME_LANGUAGE,STUDENT_LANGUAGE,"
+                                             "DATE_ENROLLED_DISTRICT,IEP\n7,1,A,Spanish,Spanish,2026-06-01,Yes\n")
+    df = roster.roster_from_archive(spark, str(tmp_path / "export.zip"), str(tmp_path / "supplement.csv"), dt.date(2026, 7, 1))
+    lines = plan(df).split("\n")
+    reads = [n for n, line in enumerate(lines) if "MapInPandas" in line]
+    above = [next(line for line in reversed(lines[:n]) if "Sort " in line or "Exchange " in line) for n in reads]
+    assert len(reads) == 2 and all("Exchange " in line for line in above)
