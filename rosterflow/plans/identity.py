@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import StringType
 
 from rosterflow.operators.graph import connected_components, follow_moves
 from rosterflow.sources.tables import read_table
@@ -83,37 +83,102 @@ def _segments(size: int, edits: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def own_segments(name: str, min_similarity: float) -> set[int]:
-    """Keys of the segments of ``name``, for pairs in which it is the longer name or as long as the other."""
-    size = len(name)
-    return {zlib.crc32(f"{size} {i} {name[a:b]}".encode()) for i, (a, b) in
-            enumerate(_segments(size, _most_edits(size, min_similarity)))}
+def own_segments(size: int, min_similarity: float) -> list[tuple[int, int, int, int]]:
+    """Segments of a name of ``size`` letters, for pairs in which it is the longer name or as long as the other.
+
+    Each is (length of the longer name, number, start, stop).
+    """
+    return [(size, i, a, b) for i, (a, b) in enumerate(_segments(size, _most_edits(size, min_similarity)))]
 
 
-def segments_within(name: str, min_similarity: float) -> set[int]:
-    """Keys of all segments that a name as long as ``name`` or longer can share with it.
+def segments_within(size: int, min_similarity: float) -> list[tuple[int, int, int, int]]:
+    """All segments that a name of ``size`` letters can share with one as long or longer.
 
-    One of the other's segments has no edit.  It stands in ``name`` shifted by
+    One of the other's segments has no edit.  It stands in the shorter name shifted by
     the edits before it, and those behind it make up the rest of the
     difference in length.
     """
-    found, size = set(), len(name)
     longest = int(size / min_similarity + 1e-9) if min_similarity > 0 else size
+    found = []
     for other in range(size, longest + 1):
         edits, shorter = _most_edits(other, min_similarity), other - size
         for i, (a, b) in enumerate(_segments(other, edits)):
-            for shift in range(-edits, edits + 1):
-                if abs(shift) + abs(shift - shorter) <= edits and a - shift >= 0 and b - shift <= size:
-                    found.add(zlib.crc32(f"{other} {i} {name[a - shift:b - shift]}".encode()))
+            found += [(other, i, a - shift, b - shift) for shift in range(-edits, edits + 1)
+                      if abs(shift) + abs(shift - shorter) <= edits and a - shift >= 0 and b - shift <= size]
     return found
 
 
-def _name_keys(keys: Callable[[str, float], set[int]], min_similarity: float) -> Callable[[Column, Column], Column]:
-    """Keys of a name in both orders."""
-    @pandas_udf(ArrayType(LongType()))
-    def both(full: pd.Series, swapped: pd.Series) -> pd.Series:
-        return pd.Series([list(keys(f, min_similarity) | keys(s, min_similarity)) for f, s in zip(full, swapped)], dtype=object)
-    return both
+# Records of one birth date are compared in blocks of about so many.
+BLOCK_RECORDS = 5000
+# Pairs looked at in one step.
+STEP_PAIRS = 1 << 20
+CELL = ["_day", "_low", "_high"]
+
+
+def _segment_keys(letters: dict[int, tuple[np.ndarray, list[np.ndarray]]], cell: np.ndarray, min_similarity: float,
+                  segments: Callable[[int, float], list[tuple[int, int, int, int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of cell and segment, and the record, for every segment of all names in both orders."""
+    keys, records, odd = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.uint64(0x9E3779B97F4A7C15)
+    for size, (rows, forms) in letters.items():
+        wanted = np.array(segments(size, min_similarity))
+        parts, which = np.unique(wanted[:, 2:], axis=0, return_inverse=True)
+        tags = (wanted[:, 0] * 65536 + wanted[:, 1]).astype(np.uint64) * odd
+        for form in forms:
+            hashes = np.empty((len(parts), len(rows)), np.uint64)
+            for number, (start, stop) in enumerate(parts.tolist()):
+                key = cell[rows] * odd
+                for place in range(start, stop):
+                    key = (key ^ (key >> np.uint64(29))) * odd + form[:, place]
+                hashes[number] = key ^ (key >> np.uint64(29))
+            keys.append((hashes[which.ravel()] ^ tags[:, None]).ravel())
+            records.append(np.tile(rows, len(wanted)))
+    return np.concatenate(keys), np.concatenate(records)
+
+
+def _close_names(rows: pd.DataFrame, min_similarity: float) -> Iterator[pd.DataFrame]:
+    """Pairs of records of one cell that share a segment and have nearly the same letters."""
+    rows = rows[rows["full"].str.len() > 0].reset_index(drop=True)
+    n, sizes, places = len(rows), rows["full"].str.len().to_numpy(np.int64), rows[CELL].to_numpy()
+    cell = np.cumsum(np.concatenate([[0], (places[1:] != places[:-1]).any(axis=1)])[:n]).astype(np.uint64)
+    letters, counts = {}, np.zeros((n, 32), np.int16)
+    for size in np.unique(sizes):
+        of_size = np.flatnonzero(sizes == size)
+        forms = [np.frombuffer("".join(rows[c].to_numpy()[of_size]).encode("utf-32-le"), np.uint32).reshape(-1, size).astype(np.uint64)
+                 for c in ("full", "swapped")]
+        letters[int(size)] = of_size, forms
+        for place in range(size):
+            counts[of_size, (forms[0][:, place] % np.uint64(32)).astype(np.int64)] += 1
+    short_key, short = _segment_keys(letters, cell, min_similarity, segments_within)
+    order = np.argsort(short_key)
+    short_key, short = short_key[order], short[order]
+    long_key, long = _segment_keys(letters, cell, min_similarity, own_segments)
+    order = np.argsort(long, kind="stable")
+    long_key, long = long_key[order], long[order]
+    first = np.searchsorted(short_key, long_key)
+    found = np.searchsorted(short_key, long_key, side="right") - first
+    ids, new, part = (rows[c].to_numpy() for c in ("student_id", "_new", "_part"))
+    across = places[:, 1] != places[:, 2]
+    edits = np.array([_most_edits(size, min_similarity) for size in range(int(sizes.max(initial=0)) + 1)])
+    total, start = np.cumsum(found), 0
+    while start < len(long):
+        # All segments of a record in one step, so that no pair is found in two.
+        stop = np.searchsorted(total, (total[start - 1] if start else 0) + STEP_PAIRS)
+        stop = np.searchsorted(long, long[min(stop, len(long) - 1)], side="right")
+        each = found[start:stop]
+        at = np.arange(each.sum()) + np.repeat(first[start:stop] - (np.cumsum(each) - each), each)
+        pairs = np.unique(np.repeat(long[start:stop], each) * n + short[at])
+        x, y = pairs // n, pairs % n
+        kept = (((sizes[x] > sizes[y]) | ((sizes[x] == sizes[y]) & (x < y))) & (ids[x] != ids[y]) & (new[x] | new[y])
+                & (~across[x] | (part[x] != part[y])))
+        x, y = x[kept], y[kept]
+        more = counts[x] - counts[y]
+        kept = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1)) <= edits[sizes[x]]
+        x, y = x[kept], y[kept]
+        x, y = np.where(ids[x] < ids[y], x, y), np.where(ids[x] < ids[y], y, x)
+        a, b = rows.take(x), rows.take(y)
+        yield pd.DataFrame({"student_id_a": a["student_id"].to_numpy(), "student_id_b": b["student_id"].to_numpy(), "_day": a["_day"].to_numpy(),
+                            "_fa": a["full"].to_numpy(), "_sa": a["swapped"].to_numpy(), "_fb": b["full"].to_numpy()})
+        start = stop
 
 
 def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARITY, new: str | None = None) -> DataFrame:
@@ -125,33 +190,45 @@ def fuzzy_pairs(registry: DataFrame, min_similarity: float = FUZZY_MIN_SIMILARIT
     ``name_distance``, the edits between the names in the better of the two orders, and
     ``similarity``, one less the edits' share of the longer name.  With ``new``, a
     boolean column, only pairs with at least one record that has it true are returned.
+
+    Records are shuffled by birth date, and their segments compared where they arrive.
+    The records of a frequent date are split into blocks, and each two blocks meet in a cell of their own.
     """
-    is_new = F.col(new) if new else F.lit(True)
-    keyed = (registry.where(F.col("birth_date").isNotNull())
-             .select("student_id", "birth_date", is_new.alias("_new"), letters_key(F.col("given_name")).alias("g"),
-                     letters_key(F.col("family_name")).alias("f"))
-             .withColumn("full", F.concat_ws(" ", "g", "f"))
-             .withColumn("swapped", F.concat_ws(" ", "f", "g"))
+    is_new = F.coalesce(F.col(new), F.lit(False)) if new else F.lit(True)
+    keyed = (registry.where(F.col("birth_date").isNotNull() & F.col("student_id").isNotNull())
+             .select(F.col("student_id").cast("long"), F.unix_date("birth_date").alias("_day"), is_new.alias("_new"),
+                     letters_key(F.col("given_name")).alias("g"), letters_key(F.col("family_name")).alias("f"))
+             .select("student_id", "_day", "_new", F.concat_ws(" ", "g", "f").alias("full"), F.concat_ws(" ", "f", "g").alias("swapped"))
              .checkpoint(eager=True))
-    def side(keys, name):
-        return keyed.select(F.col("student_id").alias(name), "birth_date", F.col("_new").alias(f"{name}_new"),
-                            F.explode(_name_keys(keys, min_similarity)("full", "swapped")).alias("_key"))
-
-    # Spark does not foresee how many keys a name has, and would broadcast them all.
-    candidates = (side(own_segments, "_long").hint("merge").join(side(segments_within, "_short"), ["birth_date", "_key"])
-                  .where("_long <> _short and (_long_new or _short_new)")
-                  .select(F.least("_long", "_short").alias("student_id_a"),
-                          F.greatest("_long", "_short").alias("student_id_b"), "birth_date").distinct())
-    left = keyed.select(F.col("student_id").alias("student_id_a"), F.col("full").alias("_fa"),
-                        F.col("swapped").alias("_sa"))
-    right = keyed.select(F.col("student_id").alias("student_id_b"), F.col("full").alias("_fb"))
-    scored = candidates.join(left, "student_id_a").join(right, "student_id_b")
+    # At most one row for each BLOCK_RECORDS records.
+    frequent = keyed.groupBy("_day").count().where(F.col("count") > BLOCK_RECORDS).select(
+        "_day", F.ceil(F.col("count") / BLOCK_RECORDS).alias("_blocks"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    cells = (keyed.join(F.broadcast(frequent), "_day", "left").withColumn("_part", F.pmod(F.xxhash64("student_id"), blocks))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select(*keyed.columns, "_part", F.least("_part", "_other").alias("_low"), F.greatest("_part", "_other").alias("_high")))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            open_cell = (held[CELL] == held[CELL].iloc[-1]).all(axis=1) if len(held) else pd.Series(dtype=bool)
+            if not open_cell.all():
+                yield from _close_names(held[~open_cell], min_similarity)
+                held = held[open_cell]
+        if held is not None:
+            yield from _close_names(held, min_similarity)
+
+    # A fixed number, as Spark would merge partitions of few bytes, whatever work they are.
+    tasks = int(registry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = cells.repartition(tasks, *CELL).sortWithinPartitions(*CELL).mapInPandas(
+        find, "student_id_a long, student_id_b long, _day int, _fa string, _sa string, _fb string")
     longest = F.greatest(F.length("_fa"), F.length("_fb"))
     return (scored.withColumn("name_distance", F.least(F.levenshtein("_fa", "_fb"), F.levenshtein("_sa", "_fb")))
-            .withColumn("similarity", F.when(longest > 0, 1 - F.col("name_distance") / longest))
+            .withColumn("similarity", 1 - F.col("name_distance") / longest)
             .where(F.col("similarity") >= min_similarity)
-            .withColumn("exact", F.col("_fa") == F.col("_fb"))
-            .select("student_id_a", "student_id_b", "birth_date", "similarity", "exact", "name_distance"))
+            .select("student_id_a", "student_id_b", F.date_from_unix_date("_day").alias("birth_date"), "similarity",
+                    (F.col("_fa") == F.col("_fb")).alias("exact"), "name_distance"))
 
 
 def reassign_moves(tickets: DataFrame) -> DataFrame:

@@ -80,6 +80,20 @@ def test_fuzzy_pairs_miss_none_above_the_threshold(spark):
     assert {(0, 1), (2, 3)} <= expected and set(got) == expected and len(got) == len(expected)
 
 
+def test_fuzzy_pairs_shuffle_records_once_and_split_frequent_dates(spark, monkeypatch):
+    # Made-up registry records of one birth date.
+    rng = random.Random(6)
+    names = [("".join(rng.choices("aeln", k=4)), "".join(rng.choices("aeln", k=5))) for _ in range(300)]
+    reg = spark.createDataFrame([(i, g, f, dt.date(2012, 5, 1)) for i, (g, f) in enumerate(names)],
+                                "student_id long, given_name string, family_name string, birth_date date")
+    whole = identity.fuzzy_pairs(reg)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(_day") <= 2
+    monkeypatch.setattr(identity, "BLOCK_RECORDS", 40)
+    split = identity.fuzzy_pairs(reg).collect()
+    assert len(split) > 50 and sorted(split) == sorted(whole.collect())
+
+
 def test_score_import_appends_only_new_rows(spark, sf001):
     tests = read_table(spark, sf001, "student_tests")
     fresh, rejected = scores.import_rows(read_table(spark, sf001, "score_deliveries"),
