@@ -18,10 +18,10 @@ is not full.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from array import array
 from bisect import bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +37,63 @@ from rosterflow.sources.tables import read_table
 TIERS = (256, 512, 1024, 2048)
 GROUP_TOKENS = 1 << 15
 WAITING = 1 << 20
-# Each remembered word takes about a kilobyte of a worker's memory.
-REMEMBERED = 100_000
+# Known words and their parts: 16 bytes of a worker's memory for each slot and 2 to 4 for each remembered id, twice.
+SLOT_BITS = 19
+REMEMBERED = 1 << 22
 END_OF_DOCUMENT = 1
 
 
+class KnownRanges:
+    """Ids of byte ranges seen before, found by hash.
+
+    A hash has one slot, where a later range may displace an earlier one.
+    """
+
+    def __init__(self, id_type: np.dtype) -> None:
+        self.id_type = id_type
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.begins, self.sizes = np.zeros(1 << SLOT_BITS, np.int32), np.zeros(1 << SLOT_BITS, np.int32)
+        self.pool, self.used = np.empty(1 << 16, self.id_type), 0
+
+    def keep(self, ids: np.ndarray) -> int:
+        """Append ids to the pool and return their place."""
+        begin, self.used = self.used, self.used + len(ids)
+        if self.used > len(self.pool):
+            self.pool = np.concatenate([self.pool[:begin], np.empty(max(begin // 2, len(ids)), self.id_type)])
+        self.pool[begin:self.used] = ids
+        return begin
+
+    def encode(self, flat: np.ndarray, starts: np.ndarray, stops: np.ndarray, hasher: RangeHasher,
+               learn: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ranges one after another, and how many each has; ``learn`` gives the same for unknown ones."""
+        if self.used > REMEMBERED:
+            self.forget()
+        hasher.load(flat)
+        hashes, where, which = np.unique(hasher.ranges(starts, stops), return_index=True, return_inverse=True)
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        begins, sizes = self.begins[slots], self.sizes[slots]
+        new = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(new):
+            data = flat.tobytes()
+            unknown = [data[a:b] for a, b in zip(starts[where[new]].tolist(), stops[where[new]].tolist())]
+            ids, sizes[new] = learn(unknown)
+            begins[new] = self.keep(ids) + np.cumsum(sizes[new]) - sizes[new]
+            self.hashes[slots[new]], self.begins[slots[new]], self.sizes[slots[new]] = hashes[new], begins[new], sizes[new]
+        each = sizes[which].astype(np.int64)
+        ends = np.cumsum(each)
+        return self.pool[np.arange(each.sum()) + np.repeat(begins[which] - (ends - each), each)], each
+
+
 class WordEncoder:
     """Encodes many texts at once with a tokenizer that drops white space and never joins across it.
 
-    The distinct words of a slice are encoded once and their ids copied to
-    every place.  Words of plain Latin letters, digits and signs are cut by the
-    tokenizer's own split pattern and go straight to its merge model; all
-    others (other scripts, combining marks, special tokens) go through the
-    whole tokenizer.
+    Only words not known yet are encoded.  Words of plain Latin letters, digits
+    and signs are cut by the tokenizer's own split pattern, and parts not known
+    yet go straight to its merge model; all others (other scripts, combining
+    marks, special tokens) go through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -57,66 +101,59 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_file(path)
-        self.model = self.whole.model
-        # The tokenizer's split pattern, with line feeds kept to tell words apart.
-        self.parts = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
+        self.merges = Tokenizer(self.whole.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        # Whether a token ends a part: the last one of each part does, and no other.
+        vocab = self.whole.get_vocab()
+        self.closing = np.zeros(max(vocab.values()) + 1, bool)
+        self.closing[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         # Characters that every Unicode version treats alike; the dotted capital I has a lower case of two characters.
         self.plain = regex.compile(r"[\n!-~¡-įı-ž]*").fullmatch
         to_visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         # The visible form of each character's bytes, as the merge model expects it.
         self.visible = {c: to_visible(chr(c))[0][0] for c in [*range(0x21, 0x7F), *range(0xA1, 0x180)]}
+        # The tokenizer's split pattern for these characters, with line feeds kept to tell words apart.
+        letters, numbers = ("".join(regex.findall(kind, "".join(map(chr, self.visible)))) for kind in (r"\p{L}", r"\p{N}"))
+        self.parts = re.compile(rf"\n|'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\s{letters}{numbers}]+").findall
         self.hasher = RangeHasher()
-        self.forget()
+        id_type = np.min_scalar_type(len(self.closing) - 1)
+        self.known_words, self.known_parts = KnownRanges(id_type), KnownRanges(id_type)
 
-    def forget(self) -> None:
-        self.words: dict[bytes, int] = {}  # number of each known word
-        self.pieces: dict[str, list[int]] = {}
-        self.pool = array("I")  # ids of all known words
-        self.ends = array("q", [0])
-
-    def learn(self, words: list[bytes]) -> None:
-        """Number new words and append their ids to the pool."""
+    def learn_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         text = b"\n".join(words).decode()
-        if "<|" in text or not self.plain(text):
-            odd = [w for w in words if b"<|" in w or not self.plain(w.decode())]
-            for word in odd:
-                self.words[word] = len(self.ends) - 1
-                self.pool.extend(self.whole.encode(word.decode(), add_special_tokens=False).ids)
-                self.ends.append(len(self.pool))
-            words = [w for w in words if w not in self.words]
-            text = b"\n".join(words).decode()
-        if not words:
-            return
-        self.words.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
-        pieces, pool, ends = self.pieces, self.pool, self.ends
-        for part in self.parts(text.lower()):
-            if part == "\n":
-                ends.append(len(pool))
-                continue
-            known = pieces.get(part)
-            if known is None:
-                known = pieces[part] = [t.id for t in self.model.tokenize(part.translate(self.visible))]
-            pool.extend(known)
-        ends.append(len(pool))
+        if "<|" not in text and self.plain(text):
+            return self.plain_words(text)
+        odd = np.array([b"<|" in w or not self.plain(w.decode()) for w in words])
+        found = [self.whole.encode(w.decode(), add_special_tokens=False).ids for w, o in zip(words, odd) if o]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[odd] = [len(ids) for ids in found]
+        plain = np.zeros(0, np.uint32)
+        if not odd.all():
+            plain, sizes[~odd] = self.plain_words(b"\n".join(w for w, o in zip(words, odd) if not o).decode())
+        ids = np.empty(sizes.sum(), np.uint32)
+        from_odd = np.repeat(odd, sizes)
+        ids[from_odd], ids[~from_odd] = [i for own in found for i in own], plain
+        return ids, sizes
+
+    def plain_words(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words on the lines of ``text``, and how many each has."""
+        flat = np.frombuffer(" ".join(self.parts(text.lower())).encode(), np.uint8)
+        starts, stops, _ = word_bounds(flat, np.array([0, len(flat)]))
+        ids, each = self.known_parts.encode(flat, starts, stops, self.hasher, self.learn_parts)
+        ends = np.concatenate([[0], np.cumsum(each)])
+        last = np.searchsorted(starts, np.append(np.flatnonzero(flat == 10), len(flat)))
+        return ids, np.diff(ends[last], prepend=0)
+
+    def learn_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        text = b" ".join(parts).decode().translate(self.visible)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.closing[ids]), prepend=-1)
 
     def encode(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the end of each text's ids."""
         starts, stops, first = word_bounds(flat, offsets)
-        self.hasher.load(flat)
-        _, where, which = np.unique(self.hasher.ranges(starts, stops), return_index=True, return_inverse=True)
-        if len(self.words) > REMEMBERED:
-            self.forget()
-        data = flat.tobytes()
-        words = [data[a:b] for a, b in zip(starts[where].tolist(), stops[where].tolist())]
-        if new := [w for w in words if w not in self.words]:
-            self.learn(new)
-        number = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))[which]
-        bounds = np.array(self.ends)
-        begins, each = bounds[number], bounds[number + 1] - bounds[number]
-        ends = np.cumsum(each)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = np.array(self.pool, np.uint32)[np.arange(total) + np.repeat(begins - (ends - each), each)]
-        return ids, np.concatenate([[0], ends])[first[1:]]
+        ids, each = self.known_words.encode(flat, starts, stops, self.hasher, self.learn_words)
+        return ids.astype(np.uint32), np.concatenate([[0], np.cumsum(each)])[first[1:]]
 
 
 class Packer:

@@ -83,3 +83,17 @@ def test_known_words_take_bounded_memory():
     held = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
     assert held < 25_000_000
+
+
+def test_words_stay_known_over_many_others():
+    """Made-up words: after 150,000 distinct ones, few of the first 50,000 are split again, and their ids are the same."""
+    encoder, split = WordEncoder(PATH), []
+    parts = encoder.parts
+    encoder.parts = lambda text: split.append(text.count("\n") + 1) or parts(text)
+    ids = []
+    for first in (0, 50_000, 100_000, 0):
+        split.clear()
+        text = " ".join(f"w{n}" for n in range(first, first + 50_000)).encode()
+        ids.append(encoder.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0])
+    assert sum(split) < 15_000
+    assert np.array_equal(ids[0], ids[3])
